@@ -17,7 +17,7 @@ from sensorlake.schemas import INT32_MAX, INT32_MIN
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A finite decimal number, plain or with an exponent; no blanks inside.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_time(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.text_casts import parse_time
+from sensorlake.functions.text_casts import text_to_time
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import warehouse as W
@@ -63,7 +63,7 @@ def load_count(spark: SparkSession, folder: str) -> DataFrame:
 def union_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded broker readings and cast landed lines, aligned by name."""
     msgs = D.decode_readings(tables.sensor_messages(spark, folder).select("msg_offset", "payload"))
-    broker = msgs.select("msg_offset", parse_time(F.col("timestamp")).alias("timestamp"),
+    broker = msgs.select("msg_offset", text_to_time(F.col("timestamp")).alias("timestamp"),
                          "sensor_id", "temperature", "humidity")
     landed = C.cast_readings(lines(spark, folder))
     out = C.union_readings(broker, landed)
@@ -152,3 +152,125 @@ def lag_features(spark: SparkSession, folder: str, lags: int = 3) -> DataFrame:
         *[F.col(f"humidity_lag_{k}").alias(f"hum_lag_{k}") for k in range(1, lags + 1)],
     )
     return renamed.select("timestamp", "sensor_id", "temperature", "humidity", *names)
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the jobs above return; tests compare the two.
+
+NUMBER_PATTERN_SQL = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _strict_time(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN TRY_STRPTIME({x}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _finite_double(x: str) -> str:
+    t = f"trim({x})"
+    return (f"CASE WHEN regexp_full_match({t}, {NUMBER_PATTERN_SQL}) AND isfinite(TRY_CAST({t} AS DOUBLE)) "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def _whole_int(x: str) -> str:
+    t = f"trim({x})"
+    d = f"TRY_CAST({t} AS DOUBLE)"
+    return (f"CASE WHEN regexp_full_match({t}, {NUMBER_PATTERN_SQL}) AND {d} = floor({d}) "
+            f"AND {d} BETWEEN -2147483648 AND 2147483647 THEN CAST({d} AS INTEGER) END")
+
+
+CURATED_CTE = f"""
+cast_lines AS (
+  SELECT source_file, {_strict_time('trim("timestamp")')} AS "timestamp",
+    {_whole_int('sensor_id')} AS sensor_id,
+    {_finite_double('temperature')} AS temperature,
+    {_finite_double('humidity')} AS humidity
+  FROM landed_readings
+),
+ranged AS (
+  SELECT "timestamp", sensor_id, temperature, humidity,
+    CASE WHEN temperature < 0 OR temperature > 40 THEN 1 ELSE 0 END AS temp_anomaly,
+    CASE WHEN humidity < 10 OR humidity > 90 THEN 1 ELSE 0 END AS humidity_anomaly
+  FROM cast_lines
+  WHERE "timestamp" IS NOT NULL AND sensor_id IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL
+),
+curated AS (
+  SELECT *, CASE WHEN temp_anomaly = 1 OR humidity_anomaly = 1 THEN 'Anomaly' ELSE 'Normal' END AS anomaly_flag,
+    CAST(100 - 50 * (temp_anomaly + humidity_anomaly) AS INTEGER) AS data_quality_score,
+    CAST(year("timestamp") * 10000 + month("timestamp") * 100 + day("timestamp") AS INTEGER) AS date_id
+  FROM ranged
+)"""
+
+CURATED_SELECT = 'SELECT "timestamp", sensor_id, temperature, humidity, anomaly_flag, data_quality_score'
+
+CAST_LINES_SQL = "WITH " + CURATED_CTE + """
+SELECT source_file, "timestamp", sensor_id, temperature, humidity FROM cast_lines"""
+
+RANGE_FLAGS_SQL = "WITH " + CURATED_CTE + """
+SELECT "timestamp", sensor_id, temperature, humidity, temp_anomaly, humidity_anomaly FROM curated"""
+
+ANOMALY_LABELS_SQL = "WITH " + CURATED_CTE + """
+SELECT "timestamp", sensor_id, temperature, humidity, anomaly_flag FROM curated"""
+
+QUALITY_SCORES_SQL = "WITH " + CURATED_CTE + """
+SELECT "timestamp", sensor_id, temperature, humidity, data_quality_score FROM curated"""
+
+CURATED_READINGS_SQL = "WITH " + CURATED_CTE + "\n" + CURATED_SELECT + " FROM curated"
+
+TIME_ORDERED_CURATED_SQL = CURATED_READINGS_SQL + ' ORDER BY "timestamp", sensor_id, temperature, humidity'
+
+LOAD_COUNTS_SQL = "WITH " + CURATED_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS loaded_rows,
+  CAST(count(*) FILTER (WHERE "timestamp" IS NOT NULL AND sensor_id IS NOT NULL
+                         AND temperature IS NOT NULL AND humidity IS NOT NULL) AS BIGINT) AS curated_rows,
+  CAST(count(DISTINCT source_file) AS BIGINT) AS files
+FROM cast_lines"""
+
+FIRST_READING_PER_DAY_SQL = "WITH " + CURATED_CTE + """
+SELECT date_id, "timestamp", sensor_id, temperature, humidity, anomaly_flag, data_quality_score
+FROM (SELECT *, row_number() OVER (PARTITION BY date_id ORDER BY "timestamp", sensor_id, temperature, humidity) AS rn
+      FROM curated) WHERE rn = 1"""
+
+DATE_DIMENSION_SQL = "WITH " + CURATED_CTE + """
+SELECT date_id, CAST(first AS DATE) AS date_value, CAST(year(first) AS INTEGER) AS year,
+  CAST(month(first) AS INTEGER) AS month, CAST(day(first) AS INTEGER) AS day, dayname(first) AS day_name,
+  CAST(hour(first) AS INTEGER) AS hour
+FROM (SELECT date_id, min("timestamp") AS first FROM curated GROUP BY date_id)"""
+
+READING_IDS_SQL = "WITH " + CURATED_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", sensor_id, temperature, humidity) AS BIGINT) AS reading_id,
+  "timestamp", sensor_id, temperature, humidity, anomaly_flag, data_quality_score FROM curated"""
+
+DAILY_SENSOR_SUMMARY_SQL = "WITH " + CURATED_CTE + """
+SELECT sensor_id, date_id, CAST(count(*) AS BIGINT) AS readings,
+  avg(temperature) AS avg_temperature, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+  avg(humidity) AS avg_humidity, min(humidity) AS min_humidity, max(humidity) AS max_humidity,
+  CAST(count(*) FILTER (WHERE anomaly_flag = 'Anomaly') AS BIGINT) AS anomalies,
+  avg(data_quality_score) AS avg_quality
+FROM curated GROUP BY sensor_id, date_id"""
+
+DAILY_KPIS_SQL = "WITH " + CURATED_CTE + """
+SELECT date_id, CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT sensor_id) AS BIGINT) AS active_sensors,
+  avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity,
+  count(*) FILTER (WHERE anomaly_flag = 'Anomaly') / count(*) AS anomaly_rate,
+  CAST(count(*) FILTER (WHERE data_quality_score = 0) AS BIGINT) AS double_breaches
+FROM curated GROUP BY date_id"""
+
+HOURLY_MEANS_SQL = "WITH " + CURATED_CTE + """
+SELECT sensor_id, date_trunc('hour', "timestamp") AS hour_start, CAST(count(*) AS BIGINT) AS readings,
+  avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity
+FROM curated GROUP BY sensor_id, date_trunc('hour', "timestamp")"""
+
+TRAINING_FEATURES_SQL = "WITH " + CURATED_CTE + """
+SELECT "timestamp", sensor_id, temperature, humidity, anomaly_flag, data_quality_score,
+  CAST(hour("timestamp") AS INTEGER) AS hour, CAST(day("timestamp") AS INTEGER) AS day_of_month,
+  CAST(isodow("timestamp") AS INTEGER) AS day_of_week,
+  CASE WHEN anomaly_flag = 'Anomaly' THEN 1 ELSE 0 END AS label
+FROM curated"""
+
+LAG_FEATURES_SQL = "WITH " + CURATED_CTE + """
+SELECT "timestamp", sensor_id, temperature, humidity,
+  lag(temperature, 1) OVER w AS temp_lag_1, lag(temperature, 2) OVER w AS temp_lag_2,
+  lag(temperature, 3) OVER w AS temp_lag_3, lag(humidity, 1) OVER w AS hum_lag_1,
+  lag(humidity, 2) OVER w AS hum_lag_2, lag(humidity, 3) OVER w AS hum_lag_3
+FROM curated WINDOW w AS (PARTITION BY sensor_id ORDER BY "timestamp", temperature, humidity)"""
