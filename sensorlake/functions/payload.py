@@ -39,7 +39,7 @@ def time_text(raw_time: Column) -> Column:
 
 def parsed_row(parsed: Column) -> Column:
     """A one-element array holding the decoded fields of an already parsed
-    payload (a column holding ``payload_struct``), plus ``is_object``.
+    payload (a column holding ``payload_struct``).
 
     Exploding this array with ``inline`` yields exactly one row per record.
     The ``Generate`` node it creates is a barrier: Catalyst cannot push later
@@ -52,20 +52,24 @@ def parsed_row(parsed: Column) -> Column:
         parsed["temperature"].alias("temperature"),
         parsed["humidity"].alias("humidity"),
         parsed["timestamp"].alias("raw_time"),
-        F.lit(True).alias("is_object"),
     )).otherwise(F.struct(
         null.cast("int").alias("sensor_id"),
         null.cast("double").alias("temperature"),
         null.cast("double").alias("humidity"),
         null.cast("variant").alias("raw_time"),
-        F.lit(False).alias("is_object"),
     ))
     return F.array(fields)
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload is valid UTF-8 text holding a JSON object."""
-    return payload_struct(payload).isNotNull()
+    """True when the payload is valid UTF-8 text holding a JSON object.
+
+    ``from_json`` with a struct schema yields a struct of nulls, not a null,
+    for arrays and scalars, so the check parses into a string map instead:
+    every JSON value converts to text, so only a syntax error or a root that
+    is not an object gives null.
+    """
+    return F.coalesce(F.from_json(payload_text(payload), "MAP<STRING, STRING>").isNotNull(), F.lit(False))
 
 
 def encode_payload(sensor_id: Column, temperature: Column, humidity: Column,

@@ -87,3 +87,131 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return Q.drop_redeliveries(tables.sensor_messages(spark, folder))
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the jobs above return; tests compare the two.
+
+from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE, STRICT_TIME_SQL  # noqa: E402
+
+TIMED_CTE = DECODED_CTE + """,
+timed AS (SELECT *, """ + STRICT_TIME_SQL.format(x='"timestamp"') + """ AS event_time,
+  epoch_us(broker_time) - epoch_us(""" + STRICT_TIME_SQL.format(x='"timestamp"') + """) AS lag_us
+  FROM decoded)"""
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {c} END"
+
+
+HOURLY_SENSOR_STATS_SQL = "WITH " + TIMED_CTE + f"""
+SELECT sensor_id, date_trunc('hour', event_time) AS window_start,
+  date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end, CAST(count(*) AS BIGINT) AS records,
+  avg({_finite('temperature')}) AS avg_temperature, min({_finite('temperature')}) AS min_temperature,
+  max({_finite('temperature')}) AS max_temperature, avg({_finite('humidity')}) AS avg_humidity,
+  min({_finite('humidity')}) AS min_humidity, max({_finite('humidity')}) AS max_humidity
+FROM timed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+GROUP BY sensor_id, date_trunc('hour', event_time)"""
+
+DAILY_ALERT_TREND_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + """
+SELECT event_date, alert_type, records, records / sum(records) OVER (PARTITION BY event_date) AS share
+FROM (SELECT CAST(event_time AS DATE) AS event_date, alert_type, CAST(count(*) AS BIGINT) AS records
+      FROM classified GROUP BY ALL)"""
+
+ALERT_TYPE_PIVOT_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + """
+SELECT sensor_id,
+  CAST(count(*) FILTER (WHERE alert_type = 'NORMAL') AS BIGINT) AS normal,
+  CAST(count(*) FILTER (WHERE alert_type = 'HIGH_TEMP') AS BIGINT) AS high_temp,
+  CAST(count(*) FILTER (WHERE alert_type = 'LOW_TEMP') AS BIGINT) AS low_temp,
+  CAST(count(*) FILTER (WHERE alert_type = 'HIGH_HUMIDITY') AS BIGINT) AS high_humidity,
+  CAST(count(*) FILTER (WHERE alert_type = 'LOW_HUMIDITY') AS BIGINT) AS low_humidity,
+  CAST(count(*) AS BIGINT) AS total
+FROM classified GROUP BY sensor_id"""
+
+TOP_ALERTING_SENSORS_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + """
+SELECT CAST(rank AS INTEGER) AS rank, sensor_id, alerts, records, alerts / records AS alert_rate
+FROM (SELECT *, row_number() OVER (ORDER BY alerts DESC, sensor_id) AS rank
+      FROM (SELECT sensor_id, CAST(count(*) FILTER (WHERE anomaly_flag = 'ALERT') AS BIGINT) AS alerts,
+                   CAST(count(*) AS BIGINT) AS records
+            FROM classified WHERE sensor_id IS NOT NULL GROUP BY sensor_id))
+WHERE rank <= 10"""
+
+ALERT_EPISODES_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time, msg_offset)
+          - row_number() OVER (PARTITION BY sensor_id, anomaly_flag ORDER BY event_time, msg_offset) AS run
+  FROM classified WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT sensor_id, arg_min(msg_offset, (event_time, msg_offset)) AS first_offset,
+  min(event_time) AS start_time, max(event_time) AS end_time, CAST(count(*) AS BIGINT) AS readings,
+  max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_temperature,
+  min(CASE WHEN NOT isnan(humidity) THEN humidity END) AS min_humidity
+FROM ordered WHERE anomaly_flag = 'ALERT' GROUP BY sensor_id, run"""
+
+SENSOR_HEALTH_SQL = "WITH " + TIMED_CTE + """
+SELECT sensor_id, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE temperature IS NULL OR isnan(temperature) OR humidity IS NULL OR isnan(humidity)
+                        OR event_time IS NULL) AS BIGINT) AS incomplete,
+  CAST(count(*) FILTER (WHERE lag_us > 600000000) AS BIGINT) AS late,
+  min(broker_time) AS first_seen, max(broker_time) AS last_seen,
+  CAST(trunc(max(lag_us) / 1000000.0) AS BIGINT) AS max_lag_seconds,
+  sensor_id IN (SELECT sensor_id FROM sensors) AS registered
+FROM timed WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
+
+LATE_ARRIVALS_SQL = "WITH " + TIMED_CTE + """
+SELECT CAST(broker_time AS DATE) AS broker_date, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE event_time IS NULL) AS BIGINT) AS untimed,
+  CAST(count(*) FILTER (WHERE lag_us <= 600000000) AS BIGINT) AS on_time,
+  CAST(count(*) FILTER (WHERE lag_us > 600000000 AND lag_us <= 86400000000) AS BIGINT) AS late,
+  CAST(count(*) FILTER (WHERE lag_us > 86400000000) AS BIGINT) AS very_late,
+  CAST(trunc(max(lag_us) / 1000000.0) AS BIGINT) AS max_lag_seconds
+FROM timed GROUP BY CAST(broker_time AS DATE)"""
+
+_LANDING_TIME = STRICT_TIME_SQL.format(x='trim("timestamp")')
+
+PAYLOAD_ISSUES_SQL = "WITH " + DECODED_CTE + f""",
+issues AS (
+  SELECT payload IS NULL AS null_payload, payload IS NOT NULL AND NOT is_object AS not_object,
+    is_object AND sensor_id IS NULL AS no_sensor_id, is_object AND temperature IS NULL AS no_temperature,
+    is_object AND humidity IS NULL AS no_humidity, is_object AND "timestamp" IS NULL AS no_timestamp,
+    is_object AND (COALESCE(isnan(temperature), false) OR COALESCE(isnan(humidity), false)) AS nan_measure,
+    is_object AND "timestamp" IS NOT NULL AND {_LANDING_TIME} IS NULL AS bad_time
+  FROM decoded
+),
+counted AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE null_payload) AS null_payload,
+    count(*) FILTER (WHERE not_object) AS not_object, count(*) FILTER (WHERE no_sensor_id) AS no_sensor_id,
+    count(*) FILTER (WHERE no_temperature) AS no_temperature, count(*) FILTER (WHERE no_humidity) AS no_humidity,
+    count(*) FILTER (WHERE no_timestamp) AS no_timestamp, count(*) FILTER (WHERE nan_measure) AS nan_measure,
+    count(*) FILTER (WHERE bad_time) AS bad_time,
+    count(*) FILTER (WHERE NOT (null_payload OR not_object OR no_sensor_id OR no_temperature OR no_humidity
+                                OR no_timestamp OR nan_measure OR bad_time)) AS valid
+  FROM issues
+)
+SELECT issue, CAST(records AS BIGINT) AS records, CASE WHEN total > 0 THEN records / total ELSE 0.0 END AS share
+FROM (UNPIVOT counted ON null_payload, not_object, no_sensor_id, no_temperature, no_humidity, no_timestamp,
+      nan_measure, bad_time, valid INTO NAME issue VALUE records)"""
+
+QUARANTINE_SQL = "WITH " + DECODED_CTE + f"""
+SELECT msg_offset, payload, reason FROM (
+  SELECT msg_offset, payload,
+    CASE WHEN payload IS NULL THEN 'null_payload' WHEN NOT is_object THEN 'not_object'
+         WHEN sensor_id IS NULL THEN 'no_sensor_id'
+         WHEN temperature IS NULL OR isnan(temperature) THEN 'no_temperature'
+         WHEN humidity IS NULL OR isnan(humidity) THEN 'no_humidity'
+         WHEN {_LANDING_TIME} IS NULL THEN 'bad_time' END AS reason
+  FROM decoded) WHERE reason IS NOT NULL"""
+
+REDELIVERY_DEDUP_SQL = """
+SELECT msg_offset, topic_partition, broker_time, payload FROM (
+  SELECT *, lag(broker_time) OVER (PARTITION BY payload ORDER BY broker_time, msg_offset) AS prev
+  FROM sensor_messages WHERE payload IS NOT NULL)
+WHERE prev IS NULL OR epoch_us(broker_time) - epoch_us(prev) > 600000000
+UNION ALL
+SELECT msg_offset, topic_partition, broker_time, payload FROM sensor_messages WHERE payload IS NULL"""
+
+FREQUENT_SENSORS_SQL = "WITH " + DECODED_CTE + """
+SELECT sensor_id, records, records / sum(records) OVER () AS share FROM (
+  SELECT sensor_id, CAST(count(*) AS BIGINT) AS records FROM decoded WHERE sensor_id IS NOT NULL GROUP BY sensor_id)
+QUALIFY records >= 0.01 * sum(records) OVER ()"""
