@@ -274,3 +274,16 @@ SELECT "timestamp", sensor_id, temperature, humidity,
   lag(temperature, 3) OVER w AS temp_lag_3, lag(humidity, 1) OVER w AS hum_lag_1,
   lag(humidity, 2) OVER w AS hum_lag_2, lag(humidity, 3) OVER w AS hum_lag_3
 FROM curated WINDOW w AS (PARTITION BY sensor_id ORDER BY "timestamp", temperature, humidity)"""
+
+
+
+def _union_readings_sql() -> str:
+    from sensorlake.plans.alerting import DECODED_CTE
+    return "WITH " + CURATED_CTE + "," + DECODED_CTE + f"""
+SELECT msg_offset, CAST(NULL AS VARCHAR) AS source_file, {_strict_time('trim("timestamp")')} AS "timestamp",
+  sensor_id, temperature, humidity FROM decoded
+UNION ALL
+SELECT CAST(NULL AS BIGINT), source_file, "timestamp", sensor_id, temperature, humidity FROM cast_lines"""
+
+
+UNION_READINGS_SQL = _union_readings_sql()

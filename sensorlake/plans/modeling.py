@@ -121,3 +121,39 @@ def publish_readings(spark: SparkSession, folder: str, servers: str | None = Non
     if servers:
         kafka_sink(values, servers, topic)
     return values
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the jobs above return; tests compare the two.
+
+from sensorlake.plans.alerting import DECODED_CTE  # noqa: E402
+from sensorlake.plans.curation import CURATED_CTE  # noqa: E402
+
+AR1_FORECAST_SQL = "WITH " + CURATED_CTE + """,
+hourly AS (SELECT sensor_id, date_trunc('hour', "timestamp") AS h, avg(temperature) AS x FROM curated GROUP BY ALL),
+pairs AS (SELECT a.sensor_id, a.x, b.x AS x_prev FROM hourly a JOIN hourly b
+          ON a.sensor_id = b.sensor_id AND a.h = b.h + INTERVAL 1 HOUR),
+fit AS (SELECT sensor_id, regr_intercept(x, x_prev) AS intercept, regr_slope(x, x_prev) AS slope
+        FROM pairs GROUP BY sensor_id HAVING count(*) >= 3 AND count(DISTINCT x_prev) >= 2),
+last AS (SELECT sensor_id, arg_max(x, h) AS x, max(h) AS h FROM hourly GROUP BY sensor_id),
+steps AS (
+  SELECT f.sensor_id, 1 AS step, l.h + INTERVAL 1 HOUR AS hour_start, f.intercept + f.slope * l.x AS forecast,
+    f.intercept, f.slope FROM fit f JOIN last l USING (sensor_id)
+  UNION ALL
+  SELECT sensor_id, step + 1, hour_start + INTERVAL 1 HOUR, intercept + slope * forecast, intercept, slope
+  FROM steps WHERE step < 24
+)
+SELECT sensor_id, CAST(step AS INTEGER) AS step, hour_start, forecast, intercept, slope FROM steps"""
+
+# Recursive CTEs are evaluated iteratively in DuckDB.
+AR1_FORECAST_SQL = AR1_FORECAST_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+
+OUTLIER_FLAGS_SQL = "WITH " + CURATED_CTE + "," + DECODED_CTE + """,
+bounds AS (SELECT quantile_cont(temperature, 0.01) AS t_lo, quantile_cont(temperature, 0.99) AS t_hi,
+                  quantile_cont(humidity, 0.01) AS h_lo, quantile_cont(humidity, 0.99) AS h_hi
+           FROM curated WHERE anomaly_flag = 'Normal')
+SELECT msg_offset, temperature, humidity,
+  CASE WHEN temperature BETWEEN t_lo AND t_hi AND humidity BETWEEN h_lo AND h_hi THEN 1 ELSE -1 END AS inlier
+FROM decoded, bounds
+WHERE temperature IS NOT NULL AND NOT isnan(temperature) AND humidity IS NOT NULL AND NOT isnan(humidity)"""
