@@ -4,15 +4,13 @@ checkpoint paths, and returns the finished or running query."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorlake import schemas as S
 from sensorlake.functions.text_casts import parse_time
@@ -185,50 +183,64 @@ DEDUP_STATE = T.StructType([
 ])
 
 
-def _dedup_bucket(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                  window_us: int) -> Iterator[pd.DataFrame]:
-    """Drop redeliveries among one hash bucket's records of a micro-batch.
+# Bucket of records without a payload: they are never redeliveries. A real
+# key value rather than a null grouping key.
+NULL_PAYLOAD_BUCKET = -1
+
+
+def dedup_state_function(window_us: int, columns: list[str]):
+    """Build the state function of ``dedup_stream``.
+
+    The function is a closure that refers only to numpy and pandas, so it is
+    shipped to Python workers by value and needs no import of this package
+    there.
 
-    A record is a redelivery when the previous record with the same payload
-    bytes (kept or not) is at most the window earlier; the previous record of
-    a payload's first row in this batch comes from the state. The work is a
-    vectorised group-wise shift over the batch, not a loop over records.
-    Entries older than the window behind the watermark are evicted.
+    Per hash bucket and micro-batch it drops redeliveries: a record is one
+    when the previous record with the same payload bytes (kept or not) is at
+    most the window earlier; the previous record of a payload's first row in
+    the batch comes from the state. The work is a vectorised group-wise
+    shift over the batch, not a loop over records. Entries older than the
+    window behind the watermark are evicted.
     """
-    (bucket,) = key
-    frames = [b for b in batches if len(b)]
-    seen: dict[bytes, int] = {}
-    if state.exists:
-        payloads, last_us = state.get
-        seen = dict(zip(payloads, last_us))
-    if state.hasTimedOut and not frames:
-        state.remove()
-        return
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    if bucket is None:
-        yield pdf
-        return
-    pdf = pdf.sort_values(["broker_time", "msg_offset"], kind="stable").reset_index(drop=True)
-    t = pdf["broker_time"].to_numpy().astype("datetime64[us]").astype("int64")
-    # Every payload of a non-null bucket is non-null; Arrow hands empty
-    # byte strings to pandas as None, so None here stands for b"".
-    keys = pdf["payload"].map(lambda b: b"" if b is None else bytes(b))
-    prev = pd.Series(t).groupby(keys).shift(1)
-    first = prev.isna()
-    prev[first] = keys[first].map(lambda k: seen.get(k, np.nan))
-    keep = prev.isna().to_numpy() | ((t - prev.to_numpy()) > window_us)
-    yield pdf[keep]
-    latest = pd.Series(t).groupby(keys).max()
-    seen.update(zip(latest.index, latest.to_numpy().tolist()))
-    horizon = state.getCurrentWatermarkMs() * 1000 - window_us
-    seen = {k: v for k, v in seen.items() if v >= horizon}
-    if seen:
-        state.update((list(seen.keys()), list(seen.values())))
-        state.setTimeoutTimestamp(max(seen.values()) // 1000 + window_us // 1000 + 1)
-    else:
-        state.remove()
+    null_bucket = NULL_PAYLOAD_BUCKET
+
+    def fn(key, batches, state):
+        (bucket,) = key
+        frames = [b[columns] for b in batches if len(b)]
+        seen = {}
+        if state.exists:
+            payloads, last_us = state.get
+            seen = dict(zip(payloads, last_us))
+        if not frames:
+            if state.hasTimedOut:
+                state.remove()
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if bucket == null_bucket:
+            yield pdf
+            return
+        pdf = pdf.sort_values(["broker_time", "msg_offset"], kind="stable").reset_index(drop=True)
+        t = pdf["broker_time"].to_numpy().astype("datetime64[us]").astype("int64")
+        # Every payload of a non-null bucket is non-null; Arrow hands empty
+        # byte strings to pandas as None, so None here stands for b"".
+        keys = pdf["payload"].map(lambda b: b"" if b is None else bytes(b))
+        prev = pd.Series(t, dtype="float64").groupby(keys).shift(1)
+        first = prev.isna()
+        prev[first] = keys[first].map(lambda k: seen.get(k, np.nan))
+        gap = t - prev.to_numpy()
+        keep = np.isnan(gap) | (gap > window_us)
+        yield pdf[keep]
+        latest = pd.Series(t).groupby(keys).max()
+        seen.update(zip(latest.index, (int(v) for v in latest.to_numpy())))
+        horizon = state.getCurrentWatermarkMs() * 1000 - window_us
+        seen = {k: v for k, v in seen.items() if v >= horizon}
+        if seen:
+            state.update((list(seen.keys()), list(seen.values())))
+            state.setTimeoutTimestamp(max(seen.values()) // 1000 + window_us // 1000 + 1)
+        else:
+            state.remove()
+
+    return fn
 
 
 def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds: int = 600,
@@ -249,12 +261,10 @@ def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds:
     cols = records.columns
     schema = T.StructType([records.schema[c] for c in cols])
     keyed = records.withColumn(
-        "_bucket", F.when(F.col("payload").isNotNull(), F.pmod(F.xxhash64("payload"), F.lit(n))))
-
-    def fn(key, batches, state):
-        for pdf in _dedup_bucket(key, (b[cols] for b in batches), state, window_us):
-            yield pdf[cols]
+        "_bucket", F.when(F.col("payload").isNotNull(), F.pmod(F.xxhash64("payload"), F.lit(n)))
+        .otherwise(F.lit(NULL_PAYLOAD_BUCKET)))
 
+    fn = dedup_state_function(window_us, cols)
     kept = (keyed.withWatermark("broker_time", f"{window_seconds} seconds")
             .groupBy("_bucket")
             .applyInPandasWithState(fn, schema, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout))
