@@ -78,23 +78,34 @@ class ResidualRegressor:
 
     @staticmethod
     def _means(train: DataFrame) -> tuple[DataFrame, float]:
+        """Per-sensor mean training temperature (one row per sensor) and the
+        overall mean."""
         means = train.groupBy("sensor_id").agg(F.avg("temperature").alias("sensor_mean"))
         overall = train.agg(F.avg("temperature")).first()[0]
         return means, float(overall if overall is not None else 0.0)
 
     @classmethod
-    def fit(cls, train: DataFrame, features: list[str], reg_params=(0.0, 0.1, 1.0, 10.0, 1e6),
-            validation_days: int = 3) -> ResidualRegressor:
-        fill = {c: v for c, v in train.agg(*[F.avg(c).alias(c) for c in features]).first().asDict().items()}
-        fill = {c: float(v) if v is not None else 0.0 for c, v in fill.items()}
-        fit_part, val_part = time_split(train, validation_days)
-        best, best_rmse = None, None
-        for reg in reg_params:
-            cand = cls._fit_once(fit_part, features, fill, reg)
-            rmse = cand.rmse(val_part)
-            if rmse is not None and (best_rmse is None or rmse < best_rmse):
-                best, best_rmse = reg, rmse
-        return cls._fit_once(train, features, fill, best if best is not None else reg_params[-1])
+    def fit(cls, train: DataFrame, features: list[str], reg_params=(0.0, 1.0, 1e6),
+            validation_days: int = 3, ts: str = "timestamp") -> ResidualRegressor:
+        """Choose the ridge strength on the last ``validation_days`` of
+        ``train``, then refit on all of it. The training rows are cached for
+        the candidate fits, which each take one pass (normal equations)."""
+        train = train.select(ts, "sensor_id", "temperature", *features).persist()
+        try:
+            fill = train.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
+            fill = {c: float(v) if v is not None else 0.0 for c, v in fill.items()}
+            fit_part, val_part = time_split(train, validation_days, ts)
+            best, best_rmse = None, None
+            for reg in reg_params:
+                cand = cls._fit_once(fit_part, features, fill, reg)
+                rmse = cand.rmse(val_part)
+                if rmse is not None and (best_rmse is None or rmse < best_rmse):
+                    best, best_rmse = reg, rmse
+            final = cls._fit_once(train, features, fill, best if best is not None else reg_params[-1])
+            final.sensor_means = final.sensor_means.checkpoint(eager=True)
+            return final
+        finally:
+            train.unpersist()
 
     @classmethod
     def _fit_once(cls, train: DataFrame, features: list[str], fill: dict[str, float],
@@ -105,7 +116,7 @@ class ResidualRegressor:
             *features, (F.col("temperature") - F.col("sensor_mean")).alias("residual"))
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         lr = LinearRegression(featuresCol="features", labelCol="residual", regParam=reg, elasticNetParam=0.0,
-                              standardization=True)
+                              standardization=True, solver="normal")
         shell.model = Pipeline(stages=[assembler, lr]).fit(prepared)
         return shell
 

@@ -86,6 +86,32 @@ def split_quarantine(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantine
 
 
+def split_table(decoded: DataFrame) -> DataFrame:
+    """Both sides of the quarantine split as one table with a ``side``
+    column (``readings`` or ``quarantine``), for a single-pass write.
+    Usable rows carry the decoded and timed reading; quarantined rows carry
+    the original payload and the reason."""
+    tagged = decoded.select("*", quarantine_reason(decoded))
+    usable = F.col("reason").isNull()
+    return tagged.select(
+        "msg_offset",
+        F.when(usable, "readings").otherwise("quarantine").alias("side"),
+        *[F.when(usable, F.col(c)).alias(c) for c in ("sensor_id", "temperature", "humidity", "timestamp")],
+        F.when(usable, text_to_time(F.col("timestamp"))).alias("event_time"),
+        F.when(~usable, F.col("payload")).alias("payload"),
+        "reason",
+    )
+
+
+def read_split(spark, root: str) -> tuple[DataFrame, DataFrame]:
+    """(readings, quarantine) read back from a table written by ``split_table``."""
+    t = spark.read.parquet(root)
+    readings = t.where(F.col("side") == "readings").select(
+        "msg_offset", "sensor_id", "temperature", "humidity", "timestamp", "event_time")
+    quarantine = t.where(F.col("side") == "quarantine").select("msg_offset", "payload", "reason")
+    return readings, quarantine
+
+
 def redelivery_flags(messages: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Records with a non-null payload, all columns kept, plus
     ``is_redelivery``: the previous record with the same payload bytes (by

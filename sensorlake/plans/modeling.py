@@ -26,7 +26,7 @@ LAG_FEATURES = [f"temp_lag_{k}" for k in (1, 2, 3)] + [f"hum_lag_{k}" for k in (
 def fit_anomaly_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Train on curated rows before the held-out week, save the model, log
     held-out accuracy, and return the held-out predictions."""
-    feats = curation.training_features(spark, folder)
+    feats = curation.training_features(spark, folder).checkpoint(eager=True)
     train, held = M.time_split(feats)
     model = M.fit_anomaly_classifier(train)
     model.write().overwrite().save(model_path or work_dir(spark, "anomaly-classifier"))
@@ -65,7 +65,7 @@ def forecast_readings(spark: SparkSession, folder: str, horizon: int = 24) -> Da
 
 def train_scoring_models(spark: SparkSession, folder: str, root: str) -> None:
     """Fit both scoring models on all curated rows and save them under ``root``."""
-    feats = curation.training_features(spark, folder)
+    feats = curation.training_features(spark, folder).checkpoint(eager=True)
     M.fit_anomaly_classifier(feats).write().overwrite().save(f"{root}/classifier")
     M.ResidualRegressor.fit(feats, M.TIME_FEATURES).save(f"{root}/regressor")
 

@@ -75,14 +75,15 @@ def payload_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Split records into usable readings and a quarantine, write both, and
-    return the quarantine."""
+    """Split records into usable readings and a quarantine in one pass and
+    return the quarantine. Both sides are written as partitions of one
+    table (``side=readings`` and ``side=quarantine``), so the records are
+    read and decoded once."""
     from sensorlake.session import work_dir
-    usable, quarantine = Q.split_quarantine(_decoded_with_payload(spark, folder))
     root = work_dir(spark, "quarantine")
-    usable.write.mode("overwrite").parquet(f"{root}/readings")
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    Q.split_table(_decoded_with_payload(spark, folder)).write.partitionBy("side").parquet(root)
+    readings, quarantine = Q.read_split(spark, root)
+    return quarantine
 
 
 def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,10 +94,13 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     cur = C.curated_readings(landed.select("sensor_id", "temperature", "humidity", "timestamp"),
-                             keep_flags=True)
-    files.csv_export(C.sort_by_time(cur.select(*S.CURATED_COLUMNS)), wh.path("curated_readings_csv"))
-    wh.overwrite("dim_date", W.dim_date(cur))
-    wh.overwrite("fact_sensor_readings", fact_from_curated(cur, now), partition_by="date_id")
+                             keep_flags=True).persist()
+    try:
+        files.csv_export(C.sort_by_time(cur.select(*S.CURATED_COLUMNS)), wh.path("curated_readings_csv"))
+        wh.overwrite("dim_date", W.dim_date(cur))
+        wh.overwrite("fact_sensor_readings", fact_from_curated(cur, now), partition_by="date_id")
+    finally:
+        cur.unpersist()
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
 
 
