@@ -112,27 +112,37 @@ def read_split(spark, root: str) -> tuple[DataFrame, DataFrame]:
     return readings, quarantine
 
 
+def payload_digest(payload: Column) -> Column:
+    """32-byte SHA-256 digest of the payload bytes: a narrow, fixed-size key
+    for grouping identical payloads (distinct device payloads do not collide
+    in practice), so shuffles and state carry the digest, not the bytes."""
+    return F.unhex(F.sha2(payload, 256))
+
+
 def redelivery_flags(messages: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Records with a non-null payload, all columns kept, plus
     ``is_redelivery``: the previous record with the same payload bytes (by
     broker_time, then msg_offset) is at most ``window_seconds`` earlier.
 
-    Records are grouped by (payload, time bucket of ``window_seconds``), so a
-    payload repeated all over the topic (a heartbeat, an empty object) is
-    split across buckets rather than piled into one task. Only the previous
-    bucket can hold a predecessor within the window, so each bucket's first
-    record is checked against the last record of the bucket before it,
-    taken from a one-row-per-bucket aggregate.
+    Records are grouped by (payload digest, time bucket of
+    ``window_seconds``), so a payload repeated all over the topic (a
+    heartbeat, an empty object) is split across buckets rather than piled
+    into one task. Only the previous bucket can hold a predecessor within
+    the window, so each bucket's first record is checked against the last
+    broker time of the bucket before it, from a one-row-per-bucket aggregate
+    of digests. The records cross one shuffle; the aggregate and its join
+    carry only digests and times.
     """
     w_us = window_seconds * 1_000_000
     cols = messages.columns
     keyed = messages.where(F.col("payload").isNotNull()).select(
-        *cols, F.floor(F.unix_micros("broker_time") / F.lit(w_us)).alias("_bucket"))
-    order = Window.partitionBy("payload", "_bucket").orderBy("broker_time", "msg_offset")
+        *cols, payload_digest(F.col("payload")).alias("_digest"),
+        F.floor(F.unix_micros("broker_time") / F.lit(w_us)).alias("_bucket"))
+    order = Window.partitionBy("_digest", "_bucket").orderBy("broker_time", "msg_offset")
     with_prev = keyed.select("*", F.lag("broker_time").over(order).alias("_prev"))
-    last = (keyed.groupBy("payload", "_bucket").agg(F.max("broker_time").alias("_last"))
-            .select("payload", (F.col("_bucket") + 1).alias("_bucket"), "_last"))
-    joined = with_prev.join(last, ["payload", "_bucket"], "left")
+    last = (keyed.groupBy("_digest", "_bucket").agg(F.max("broker_time").alias("_last"))
+            .select("_digest", (F.col("_bucket") + 1).alias("_bucket"), "_last"))
+    joined = with_prev.join(last, ["_digest", "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_last"))
     gap = F.unix_micros("broker_time") - F.unix_micros(prev)
     return joined.select(*cols, (prev.isNotNull() & (gap <= F.lit(w_us))).alias("is_redelivery"))

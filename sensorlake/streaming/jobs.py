@@ -18,6 +18,7 @@ from sensorlake.operators import alerts as A
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import reports as RP
+from sensorlake.operators.quality import payload_digest
 from sensorlake.sources.files import CSV_WRITE_OPTIONS
 from sensorlake.streaming import sinks
 from sensorlake.streaming.control import drain, run_until_idle
@@ -175,10 +176,10 @@ def read_current_state(spark, path: str) -> DataFrame:
     return best.select("sensor_id", *[F.col("_r")[c].alias(c) for c in CURRENT_STATE_COLUMNS[1:]])
 
 
-# Dedup state per hash bucket: the payloads seen within the window and the
-# broker time (µs) each was last seen at.
+# Dedup state per hash bucket: digests of the payloads seen within the
+# window and the broker time (µs) each was last seen at.
 DEDUP_STATE = T.StructType([
-    T.StructField("payloads", T.ArrayType(T.BinaryType())),
+    T.StructField("digests", T.ArrayType(T.BinaryType())),
     T.StructField("last_us", T.ArrayType(T.LongType())),
 ])
 
@@ -206,7 +207,7 @@ def dedup_state_function(window_us: int, columns: list[str]):
 
     def fn(key, batches, state):
         (bucket,) = key
-        frames = [b[columns] for b in batches if len(b)]
+        frames = [b[columns + ["_digest"]] for b in batches if len(b)]
         seen = {}
         if state.exists:
             payloads, last_us = state.get
@@ -217,19 +218,17 @@ def dedup_state_function(window_us: int, columns: list[str]):
             return
         pdf = pd.concat(frames, ignore_index=True)
         if bucket == null_bucket:
-            yield pdf
+            yield pdf[columns]
             return
         pdf = pdf.sort_values(["broker_time", "msg_offset"], kind="stable").reset_index(drop=True)
         t = pdf["broker_time"].to_numpy().astype("datetime64[us]").astype("int64")
-        # Every payload of a non-null bucket is non-null; Arrow hands empty
-        # byte strings to pandas as None, so None here stands for b"".
-        keys = pdf["payload"].map(lambda b: b"" if b is None else bytes(b))
+        keys = pdf["_digest"].map(bytes)
         prev = pd.Series(t, dtype="float64").groupby(keys).shift(1)
         first = prev.isna()
         prev[first] = keys[first].map(lambda k: seen.get(k, np.nan))
         gap = t - prev.to_numpy()
         keep = np.isnan(gap) | (gap > window_us)
-        yield pdf[keep]
+        yield pdf.loc[keep, columns]
         latest = pd.Series(t).groupby(keys).max()
         seen.update(zip(latest.index, (int(v) for v in latest.to_numpy())))
         horizon = state.getCurrentWatermarkMs() * 1000 - window_us
@@ -248,11 +247,11 @@ def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds:
     """Drop redeliveries: a record repeating a payload seen at most
     ``window_seconds`` of broker time earlier; null payloads pass.
 
-    Records are grouped into ``buckets`` hash buckets of the payload bytes
-    (default: twice the shuffle partitions), so each state call handles a
-    whole bucket at once while a heavily repeated payload still compares
-    exactly. State holds only payloads seen within the window behind the
-    broker-time watermark, so it stays bounded by the window, not by the
+    Records are grouped into ``buckets`` hash buckets of their payload's
+    SHA-256 digest (default: twice the shuffle partitions), so each state
+    call handles a whole bucket at once and a heavily repeated payload costs
+    one state entry. State holds the digests seen within the window behind
+    the broker-time watermark, so it stays bounded by the window, not by the
     topic's history.
     """
     spark = records.sparkSession
@@ -260,9 +259,11 @@ def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds:
     window_us = window_seconds * 1_000_000
     cols = records.columns
     schema = T.StructType([records.schema[c] for c in cols])
-    keyed = records.withColumn(
-        "_bucket", F.when(F.col("payload").isNotNull(), F.pmod(F.xxhash64("payload"), F.lit(n)))
-        .otherwise(F.lit(NULL_PAYLOAD_BUCKET)))
+    digest = payload_digest(F.col("payload"))
+    keyed = records.select(
+        *cols, digest.alias("_digest"),
+        F.when(F.col("payload").isNotNull(), F.pmod(F.xxhash64(digest), F.lit(n)))
+        .otherwise(F.lit(NULL_PAYLOAD_BUCKET)).alias("_bucket"))
 
     fn = dedup_state_function(window_us, cols)
     kept = (keyed.withWatermark("broker_time", f"{window_seconds} seconds")
