@@ -29,6 +29,43 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Seed rows of the warehouse's original DDL: three sensors and three locations.
+SEED_SENSORS = [
+    (1, "Sensor 1", "Temperature", "DHT22", "Active"),
+    (2, "Sensor 2", "Humidity", "BME680", "Active"),
+    (3, "Sensor 3", "Mixed", "DHT22+BME680", "Active"),
+]
+SEED_LOCATIONS = [
+    (1, "Building A - Floor 3", "Building A", 3, "301"),
+    (2, "Building B - Floor 2", "Building B", 2, "201"),
+    (3, "Building C - Floor 1", "Building C", 1, "101"),
+]
+
+
+def seed_dim_sensor(spark, rows: list[tuple] | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """dim_sensor seed rows; ``creation_date`` defaults to the load time."""
+    df = spark.createDataFrame(rows or SEED_SENSORS,
+                               "sensor_id int, sensor_name string, sensor_type string, model string, status string")
+    created = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    return df.select("*", created.alias("creation_date"))
+
+
+def seed_dim_location(spark, rows: list[tuple] | None = None) -> DataFrame:
+    """dim_location seed rows."""
+    return spark.createDataFrame(rows or SEED_LOCATIONS,
+                                 "location_id int, location_name string, building string, floor int, room string")
+
+
+def split_orphans(fact: DataFrame, dim_sensor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(facts whose sensor is in dim_sensor or null, facts with an unknown
+    sensor). The dimension is reduced to its ids and joined with a left
+    semi / anti join; adaptive execution broadcasts it when it is small."""
+    ids = dim_sensor.select("sensor_id").distinct()
+    known = fact.where(F.col("sensor_id").isNull()).unionByName(fact.join(ids, "sensor_id", "left_semi"))
+    orphans = fact.join(ids, "sensor_id", "left_anti").where(F.col("sensor_id").isNotNull())
+    return known, orphans
+
+
 def dim_date(curated: DataFrame) -> DataFrame:
     """One row per UTC date holding a curated reading, with its parts and the
     hour of that day's earliest reading. Partial aggregation keeps the

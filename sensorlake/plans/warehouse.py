@@ -84,21 +84,42 @@ def fact_from_curated(cur: DataFrame, now: dt.datetime | None = None,
     return W.fact_readings(numbered, now=now, sensor_locations=sensor_locations)
 
 
+class OrphanFactsError(RuntimeError):
+    """Raised by a refresh with ``on_orphan='fail'`` when facts name unknown sensors."""
+
+
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
-                      now: dt.datetime | None = None) -> DataFrame:
+                      now: dt.datetime | None = None, dim_sensor: DataFrame | None = None,
+                      on_orphan: str = "keep") -> DataFrame:
     """Full refresh from landed lines: curated export, dim_date and the fact.
 
     The curated table is written first, in time order, so it exists even if
     a later load fails. Every output is overwritten; a rerun replaces, never
     appends. Returns the fact as loaded.
+
+    With ``dim_sensor`` given, facts whose sensor it lacks are kept
+    (``on_orphan='keep'``, reported by ``fk_orphans``), moved to a
+    ``fact_orphans`` table (``'quarantine'``), or stop the load before the
+    fact is written (``'fail'``).
     """
+    if on_orphan not in ("keep", "quarantine", "fail"):
+        raise ValueError("on_orphan must be 'keep', 'quarantine' or 'fail'")
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     cur = C.curated_readings(landed.select("sensor_id", "temperature", "humidity", "timestamp"),
                              keep_flags=True).persist()
     try:
         files.csv_export(C.sort_by_time(cur.select(*S.CURATED_COLUMNS)), wh.path("curated_readings_csv"))
         wh.overwrite("dim_date", W.dim_date(cur))
-        wh.overwrite("fact_sensor_readings", fact_from_curated(cur, now), partition_by="date_id")
+        fact = fact_from_curated(cur, now)
+        if dim_sensor is not None and on_orphan != "keep":
+            fact = fact.checkpoint(eager=True)
+            fact, orphans = W.split_orphans(fact, dim_sensor)
+            if on_orphan == "fail":
+                if not orphans.isEmpty():
+                    raise OrphanFactsError("facts name sensors missing from dim_sensor; see fk_orphans")
+            else:
+                wh.overwrite("fact_orphans", orphans)
+        wh.overwrite("fact_sensor_readings", fact, partition_by="date_id")
     finally:
         cur.unpersist()
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)

@@ -38,6 +38,15 @@ def print_batch(df: DataFrame, batch_id: int, rows: int | None = 20) -> None:
     df.show(n, truncate=False)
 
 
+def console_sink(df: DataFrame, checkpoint: str, rows: int = 20):
+    """Start a console query printing each micro-batch untruncated.
+
+    The console sink sends printed rows through the driver; ``rows`` bounds
+    them per batch."""
+    return (df.writeStream.format("console").option("truncate", "false")
+            .option("numRows", str(rows)).option("checkpointLocation", checkpoint).start())
+
+
 def latest_per_key(spark: SparkSession, root: str, key: str, schema_cols: list[str]) -> DataFrame:
     """Merge-on-read view of an upsert log: per key, the row of the highest
     batch id. Each batch folder holds the updated rows of that batch."""
