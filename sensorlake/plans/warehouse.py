@@ -51,7 +51,7 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the database and its four tables if absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         for name, cols in DDL.items():
             part = " PARTITIONED BY (date_id)" if name == "fact_sensor_readings" else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({cols}) USING parquet"
@@ -125,11 +125,24 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
 
 
-def batch_etl_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def landed_lines(spark: SparkSession, folder: str, landing: str | None = None,
+                 fallback: str | None = None) -> DataFrame:
+    """Landed lines: the ``landed_readings`` table of ``folder``, or, with
+    ``landing``, the headered CSV parts of a landing folder read by header
+    name (the fallback file when the folder holds none), tagged with their
+    file name."""
+    if landing is None:
+        return tables.landed_readings(spark, folder)
+    parts = files.csv_scan(spark, landing, S.LANDING_CSV, fallback=fallback)
+    return parts.select(F.input_file_name().alias("source_file"), *S.LANDING_CSV.fieldNames())
+
+
+def batch_etl_refresh(spark: SparkSession, folder: str, landing: str | None = None,
+                      fallback: str | None = None) -> DataFrame:
     """Clean all landed lines, rebuild dim_date and the fact, export the
     curated file and the fact snapshot; returns the loaded fact."""
     wh = _new_warehouse(spark)
-    fact = refresh_warehouse(spark, wh, tables.landed_readings(spark, folder))
+    fact = refresh_warehouse(spark, wh, landed_lines(spark, folder, landing, fallback))
     dim_s, _ = W.split_dim_sensor(tables.sensors(spark, folder))
     wh.overwrite("fk_orphans", W.fk_orphans(fact, {"sensor_id": dim_s}))
     files.csv_export(fact.select(*S.FACT_SNAPSHOT_COLUMNS), wh.path("fact_snapshot_csv"))
