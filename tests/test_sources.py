@@ -46,8 +46,8 @@ def test_seed_rows(spark):
     assert [r.room for r in W.seed_dim_location(spark).orderBy("location_id").collect()] == ["301", "201", "101"]
 
 
-def test_refresh_from_landing_folder(spark):
+def test_refresh_from_landing_folder(spark, sf0001):
     root = work_dir(spark, "landing")
     spark.createDataFrame(LINES, S.LANDING_CSV).write.option("header", True).csv(f"{root}/parts")
-    fact = PW.batch_etl_refresh(spark, "unused", landing=f"{root}/parts")
+    fact = PW.batch_etl_refresh(spark, sf0001, landing=f"{root}/parts")
     assert sorted(r.reading_id for r in fact.collect()) == [1, 2]
