@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import rules as R
-from sensorlake.operators.sequence import dense_positions
+from sensorlake.operators.sequence import dense_positions, lagged_values
 
 ALERT_TYPES = [r.alert_type for r in R.RULES]
 
@@ -192,3 +192,36 @@ def frequent_sensors(decoded: DataFrame, min_share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("records")).scalar()
     return counts.where(F.col("records") >= total * F.lit(min_share)).select(
         "sensor_id", "records", (F.col("records") / total).alias("share"))
+
+
+def sensor_silences(timed: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
+    """Per sensor, every silence longer than ``min_gap_seconds`` between
+    consecutive device times: the reading before it, the one after it and
+    the gap. Records are ordered by (event_time, msg_offset) within each
+    sensor; positions come from a range sort and the previous record is
+    joined back on position, so a hot sensor is not one task."""
+    r = timed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "sensor_id", "event_time", "msg_offset")
+    pos = dense_positions(r, ["sensor_id", "event_time", "msg_offset"], name="_pos")
+    with_prev = lagged_values(pos, "_pos", "sensor_id", ["event_time", "msg_offset"], 1)
+    gap = F.unix_micros("event_time") - F.unix_micros("event_time_lag_1")
+    out = with_prev.where(gap > F.lit(min_gap_seconds * 1_000_000))
+    return out.select("sensor_id", F.col("event_time_lag_1").alias("silent_from"),
+                      F.col("event_time").alias("heard_again"),
+                      F.col("msg_offset").alias("msg_offset"),
+                      (gap / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"))
+
+
+def daily_issue_trend(decoded_with_time: DataFrame) -> DataFrame:
+    """Per broker day and payload issue, the records with that issue and
+    their share of the day's records; zero counts included. Issues are
+    those of ``payload_validation_report``."""
+    from sensorlake.operators.quality import ISSUES, issue_columns
+    flagged = decoded_with_time.select(F.to_date("broker_time").alias("broker_date"),
+                                       *issue_columns(decoded_with_time))
+    counts = flagged.groupBy("broker_date").agg(
+        F.count(F.lit(1)).alias("_total"), *[F.count_if(F.col(i)).alias(i) for i in ISSUES])
+    stacked = counts.select("broker_date", "_total", F.expr("stack({n}, {pairs}) as (issue, records)".format(
+        n=len(ISSUES), pairs=", ".join(f"'{i}', `{i}`" for i in ISSUES))))
+    return stacked.select("broker_date", "issue", F.col("records").cast("bigint"),
+                          (F.col("records") / F.col("_total")).alias("share"))

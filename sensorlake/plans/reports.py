@@ -86,6 +86,18 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine
 
 
+def sensor_silences(spark: SparkSession, folder: str, min_gap_seconds: int = 3600) -> DataFrame:
+    """Silences of more than ``min_gap_seconds`` in each sensor's device time."""
+    return RP.sensor_silences(timed(spark, folder), min_gap_seconds)
+
+
+def daily_issue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each payload issue per broker day."""
+    msgs = tables.sensor_messages(spark, folder).select("msg_offset", "broker_time", "payload")
+    dec = D.decode_readings(msgs, keep=["msg_offset", "broker_time", "payload"], with_object_flag=True)
+    return RP.daily_issue_trend(dec)
+
+
 def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return Q.drop_redeliveries(tables.sensor_messages(spark, folder))
 
@@ -216,3 +228,35 @@ FREQUENT_SENSORS_SQL = "WITH " + DECODED_CTE + """
 SELECT sensor_id, records, records / sum(records) OVER () AS share FROM (
   SELECT sensor_id, CAST(count(*) AS BIGINT) AS records FROM decoded WHERE sensor_id IS NOT NULL GROUP BY sensor_id)
 QUALIFY records >= 0.01 * sum(records) OVER ()"""
+
+SENSOR_SILENCES_SQL = "WITH " + TIMED_CTE + """
+SELECT sensor_id, silent_from, heard_again, msg_offset,
+  CAST(trunc((epoch_us(heard_again) - epoch_us(silent_from)) / 1000000.0) AS BIGINT) AS gap_seconds
+FROM (SELECT sensor_id, msg_offset, event_time AS heard_again,
+        lag(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time, msg_offset) AS silent_from
+      FROM timed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL)
+WHERE epoch_us(heard_again) - epoch_us(silent_from) > 3600000000"""
+
+DAILY_ISSUE_TREND_SQL = "WITH " + DECODED_CTE + f""",
+issues AS (
+  SELECT CAST(broker_time AS DATE) AS broker_date,
+    payload IS NULL AS null_payload, payload IS NOT NULL AND NOT is_object AS not_object,
+    is_object AND sensor_id IS NULL AS no_sensor_id, is_object AND temperature IS NULL AS no_temperature,
+    is_object AND humidity IS NULL AS no_humidity, is_object AND "timestamp" IS NULL AS no_timestamp,
+    is_object AND (COALESCE(isnan(temperature), false) OR COALESCE(isnan(humidity), false)) AS nan_measure,
+    is_object AND "timestamp" IS NOT NULL AND {_LANDING_TIME} IS NULL AS bad_time
+  FROM decoded
+),
+counted AS (
+  SELECT broker_date, count(*) AS total, count(*) FILTER (WHERE null_payload) AS null_payload,
+    count(*) FILTER (WHERE not_object) AS not_object, count(*) FILTER (WHERE no_sensor_id) AS no_sensor_id,
+    count(*) FILTER (WHERE no_temperature) AS no_temperature, count(*) FILTER (WHERE no_humidity) AS no_humidity,
+    count(*) FILTER (WHERE no_timestamp) AS no_timestamp, count(*) FILTER (WHERE nan_measure) AS nan_measure,
+    count(*) FILTER (WHERE bad_time) AS bad_time,
+    count(*) FILTER (WHERE NOT (null_payload OR not_object OR no_sensor_id OR no_temperature OR no_humidity
+                                OR no_timestamp OR nan_measure OR bad_time)) AS valid
+  FROM issues GROUP BY broker_date
+)
+SELECT broker_date, issue, CAST(records AS BIGINT) AS records, records / total AS share
+FROM (UNPIVOT counted ON null_payload, not_object, no_sensor_id, no_temperature, no_humidity, no_timestamp,
+      nan_measure, bad_time, valid INTO NAME issue VALUE records)"""

@@ -17,6 +17,8 @@ CASES = [
     (P.quarantine_bad_messages, P.QUARANTINE_SQL),
     (P.dedup_redelivered_messages, P.REDELIVERY_DEDUP_SQL),
     (P.frequent_sensors, P.FREQUENT_SENSORS_SQL),
+    (P.sensor_silences, P.SENSOR_SILENCES_SQL),
+    (P.daily_issue_trend, P.DAILY_ISSUE_TREND_SQL),
 ]
 
 
