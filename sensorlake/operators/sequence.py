@@ -26,13 +26,16 @@ def dense_positions(df: DataFrame, order: list[str | Column], name: str = "posit
     consecutive positions in an unspecified order.
 
     The result is backed by a reliable checkpoint, so it is computed once and
-    survives the loss of executors.
+    survives the loss of executors. ``partitions`` fixes the range
+    partition count; by default the planner chooses it.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    fixed = ordered.checkpoint(eager=True)
+    # Without an explicit count the range shuffle starts from the session's
+    # (initial) partition number and adaptive execution coalesces it to the
+    # advisory partition size, so partitions scale with the data.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    fixed = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     indexed = fixed.select("*", F.spark_partition_id().alias("_pid"),
                            F.monotonically_increasing_id().alias("_mid"))
     counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

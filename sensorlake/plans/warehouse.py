@@ -249,10 +249,13 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
-def read_fact_ranges(wh: Warehouse, partitions: int) -> DataFrame:
-    """Read the fact back as ``partitions`` parallel reading_id ranges."""
+def read_fact_ranges(wh: Warehouse, partitions: int | None = None) -> DataFrame:
+    """Read the fact back as parallel reading_id ranges (``partitions`` of
+    them, or as many as the planner chooses)."""
     fact = wh.read("fact_sensor_readings")
-    return fact.repartitionByRange(partitions, "reading_id")
+    if partitions:
+        return fact.repartitionByRange(partitions, "reading_id")
+    return fact.repartitionByRange("reading_id")
 
 
 def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,8 +264,7 @@ def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     read back."""
     wh = _new_warehouse(spark)
     refresh_warehouse(spark, wh, tables.landed_readings(spark, folder))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    snap = read_fact_ranges(wh, n).select(*S.FACT_SNAPSHOT_COLUMNS)
+    snap = read_fact_ranges(wh).select(*S.FACT_SNAPSHOT_COLUMNS)
     out = wh.path("fact_snapshot_csv")
     files.csv_export(snap, out)
     return files.csv_read_back(spark, out, SNAPSHOT_SCHEMA)
