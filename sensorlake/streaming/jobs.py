@@ -4,13 +4,10 @@ checkpoint paths, and returns the finished or running query."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorlake import schemas as S
 from sensorlake.functions.text_casts import parse_time
@@ -18,7 +15,7 @@ from sensorlake.operators import alerts as A
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import reports as RP
-from sensorlake.operators.quality import payload_digest
+from sensorlake.operators.quality import last_seen, redelivery_flags
 from sensorlake.sources.files import CSV_WRITE_OPTIONS
 from sensorlake.streaming import sinks
 from sensorlake.streaming.control import drain, run_until_idle
@@ -176,101 +173,52 @@ def read_current_state(spark, path: str) -> DataFrame:
     return best.select("sensor_id", *[F.col("_r")[c].alias(c) for c in CURRENT_STATE_COLUMNS[1:]])
 
 
-# Dedup state per hash bucket: digests of the payloads seen within the
-# window and the broker time (µs) each was last seen at.
-DEDUP_STATE = T.StructType([
-    T.StructField("digests", T.ArrayType(T.BinaryType())),
-    T.StructField("last_us", T.ArrayType(T.LongType())),
-])
-
-
-# Bucket of records without a payload: they are never redeliveries. A real
-# key value rather than a null grouping key.
-NULL_PAYLOAD_BUCKET = -1
-
-
-def dedup_state_function(window_us: int, columns: list[str]):
-    """Build the state function of ``dedup_stream``.
-
-    The function is a closure that refers only to numpy and pandas, so it is
-    shipped to Python workers by value and needs no import of this package
-    there.
-
-    Per hash bucket and micro-batch it drops redeliveries: a record is one
-    when the previous record with the same payload bytes (kept or not) is at
-    most the window earlier; the previous record of a payload's first row in
-    the batch comes from the state. The work is a vectorised group-wise
-    shift over the batch, not a loop over records. Entries older than the
-    window behind the watermark are evicted.
-    """
-    null_bucket = NULL_PAYLOAD_BUCKET
-
-    def fn(key, batches, state):
-        (bucket,) = key
-        frames = [b[columns + ["_digest"]] for b in batches if len(b)]
-        seen = {}
-        if state.exists:
-            payloads, last_us = state.get
-            seen = dict(zip(payloads, last_us))
-        if not frames:
-            if state.hasTimedOut:
-                state.remove()
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if bucket == null_bucket:
-            yield pdf[columns]
-            return
-        pdf = pdf.sort_values(["broker_time", "msg_offset"], kind="stable").reset_index(drop=True)
-        t = pdf["broker_time"].to_numpy().astype("datetime64[us]").astype("int64")
-        keys = pdf["_digest"].map(bytes)
-        prev = pd.Series(t, dtype="float64").groupby(keys).shift(1)
-        first = prev.isna()
-        prev[first] = keys[first].map(lambda k: seen.get(k, np.nan))
-        gap = t - prev.to_numpy()
-        keep = np.isnan(gap) | (gap > window_us)
-        yield pdf.loc[keep, columns]
-        latest = pd.Series(t).groupby(keys).max()
-        seen.update(zip(latest.index, (int(v) for v in latest.to_numpy())))
-        horizon = state.getCurrentWatermarkMs() * 1000 - window_us
-        seen = {k: v for k, v in seen.items() if v >= horizon}
-        if seen:
-            state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(max(seen.values()) // 1000 + window_us // 1000 + 1)
-        else:
-            state.remove()
-
-    return fn
+def _read_state(spark, root: str, before: int) -> DataFrame | None:
+    """The dedup state written by the latest batch before ``before``."""
+    try:
+        slots = spark.read.parquet(root)
+    except Exception:
+        return None
+    ids = [r[0] for r in slots.where(F.col("batch") < before).select("batch").distinct().collect()]
+    if not ids:
+        return None
+    return slots.where(F.col("batch") == max(ids)).select("_digest", "_known_last")
 
 
 def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds: int = 600,
-                 buckets: int | None = None, timeout: float | None = None) -> StreamingQuery:
+                 timeout: float | None = None) -> StreamingQuery:
     """Drop redeliveries: a record repeating a payload seen at most
     ``window_seconds`` of broker time earlier; null payloads pass.
 
-    Records are grouped into ``buckets`` hash buckets of their payload's
-    SHA-256 digest (default: twice the shuffle partitions), so each state
-    call handles a whole bucket at once and a heavily repeated payload costs
-    one state entry. State holds the digests seen within the window behind
-    the broker-time watermark, so it stays bounded by the window, not by the
-    topic's history.
+    Each micro-batch runs the batch operator (``quality.redelivery_flags``)
+    seeded with the last broker time of every payload digest seen within the
+    horizon in earlier batches. That state is a small table of digests and
+    times kept in two alternating slots, each tagged with its batch id: a
+    replayed batch reads the same earlier slot and overwrites its own
+    outputs, so the result neither drops nor repeats records. The state
+    holds only digests seen within twice the window of the newest broker
+    time, so it is bounded by the window, not by the topic's history.
     """
-    spark = records.sparkSession
-    n = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    window_us = window_seconds * 1_000_000
     cols = records.columns
-    schema = T.StructType([records.schema[c] for c in cols])
-    digest = payload_digest(F.col("payload"))
-    keyed = records.select(
-        *cols, digest.alias("_digest"),
-        F.when(F.col("payload").isNotNull(), F.pmod(F.xxhash64(digest), F.lit(n)))
-        .otherwise(F.lit(NULL_PAYLOAD_BUCKET)).alias("_bucket"))
-
-    fn = dedup_state_function(window_us, cols)
-    kept = (keyed.withWatermark("broker_time", f"{window_seconds} seconds")
-            .groupBy("_bucket")
-            .applyInPandasWithState(fn, schema, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    w = kept.writeStream.format("parquet").option("path", path).outputMode("append")
-    return drain(w, checkpoint, timeout)
+    root = path.rstrip("/")
+    state_root = f"{root}_state"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = _read_state(spark, state_root, batch_id)
+        flagged = redelivery_flags(batch, window_seconds, known).persist()
+        try:
+            kept = flagged.where(~F.col("is_redelivery")).select(*cols).unionByName(
+                batch.where(F.col("payload").isNull()).select(*cols))
+            sinks.write_parquet_batch(kept, root, batch_id)
+            if not flagged.isEmpty():
+                state = last_seen(flagged, known, 2 * window_seconds)
+                (state.select("*", F.lit(batch_id).alias("batch")).write.mode("overwrite")
+                 .parquet(f"{state_root}/slot={batch_id % 2}"))
+        finally:
+            flagged.unpersist()
+
+    return drain(records.writeStream.foreachBatch(write), checkpoint, timeout)
 
 
 def alert_loop(records: DataFrame, path: str, checkpoint: str, idle_seconds: float | None = 60.0,

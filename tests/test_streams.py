@@ -129,7 +129,7 @@ def test_stream_dedup_matches_batch_across_batches(spark, src):
     write_batch(spark, src, "b2", rows2)
     out, cp = work_dir(spark, "dedup"), work_dir(spark, "cp")
     jobs.dedup_stream(stream_of(spark, src), out, cp)
-    got = sorted(r.msg_offset for r in spark.read.schema(S.SENSOR_MESSAGES).parquet(out).collect())
+    got = sorted(r.msg_offset for r in spark.read.parquet(out).collect())
     batch = Q.drop_redeliveries(spark.createDataFrame(rows1 + rows2, S.SENSOR_MESSAGES))
     want = sorted(r.msg_offset for r in batch.collect())
     assert got == want == [0, 2, 4, 5, 7, 9]
