@@ -353,121 +353,22 @@ def max_reading_id(spark: SparkSession, wh: Warehouse) -> int:
     return int(fact.agg(F.coalesce(F.max("reading_id"), F.lit(0))).first()[0])
 
 
-def incremental_warehouse_load(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
-    """Load the landing files in ``runs`` successive runs (files split by a
-    hash of their name), then run once more over everything, which must add
-    nothing; returns the committed fact."""
+def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landing files week by week in the order they arrived (a
+    file's arrival is the newest device time it holds), then run once more
+    over every file, which must add nothing; returns the committed fact.
+
+    Each run only reads the lines of files it has not loaded, so repeated
+    runs add each file once."""
+    from sensorlake.functions.text_casts import text_to_time
     wh = _new_warehouse(spark)
     landed = tables.landed_readings(spark, folder)
-    part = F.pmod(F.xxhash64("source_file"), F.lit(runs))
-    for i in range(runs):
-        incremental_load(spark, wh, landed.where(part == i))
+    arrivals = landed.groupBy("source_file").agg(
+        F.date_trunc("week", F.max(text_to_time(F.col("timestamp")))).alias("week"))
+    weeks = [r.week for r in arrivals.where(F.col("week").isNotNull()).select("week").distinct()
+             .orderBy("week").collect()]
+    for week in weeks:
+        files_of_week = arrivals.where(F.col("week") == F.lit(week)).select("source_file")
+        incremental_load(spark, wh, landed.join(files_of_week, "source_file", "left_semi"))
     incremental_load(spark, wh, landed)
     return committed_fact(spark, wh)
-
-
-
-# ------------------------------------------------------------------ SQL
-# DuckDB statements over the tables (registered as views under their names)
-# that state what the jobs above return; tests compare the two.
-
-from sensorlake.plans.curation import CURATED_CTE  # noqa: E402
-
-CURRENT_REGISTRATION_CTE = """
-current_reg AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY
-      creation_date DESC NULLS LAST, status DESC NULLS LAST, sensor_name DESC NULLS LAST,
-      sensor_type DESC NULLS LAST, model DESC NULLS LAST, location_id DESC NULLS LAST) AS rn
-    FROM sensors) WHERE rn = 1
-),
-dim_sensor AS (
-  SELECT CAST(sensor_id AS INTEGER) AS sensor_id, sensor_name, sensor_type, model, status, creation_date
-  FROM current_reg
-  WHERE sensor_id BETWEEN -2147483648 AND 2147483647 AND COALESCE(length(sensor_name), 0) <= 50
-    AND COALESCE(length(sensor_type), 0) <= 50 AND COALESCE(length(model), 0) <= 50
-    AND COALESCE(length(status), 0) <= 20
-),
-dim_location AS (
-  SELECT CAST(location_id AS INTEGER) AS location_id, location_name, building, CAST(floor AS INTEGER) AS floor, room
-  FROM locations
-  WHERE location_id BETWEEN -2147483648 AND 2147483647 AND COALESCE(length(location_name), 0) <= 100
-    AND COALESCE(length(building), 0) <= 50 AND COALESCE(length(room), 0) <= 50
-    AND location_id IN (SELECT location_id FROM locations GROUP BY location_id HAVING count(*) = 1)
-)"""
-
-FACT_CTE = CURATED_CTE + "," + CURRENT_REGISTRATION_CTE + """,
-fact AS (
-  SELECT CAST(row_number() OVER (ORDER BY c."timestamp", c.sensor_id, c.temperature, c.humidity) AS BIGINT)
-           AS reading_id,
-    c.sensor_id, c.date_id, TRY_CAST(r.location_id AS INTEGER) AS location_id, c.temperature, c.humidity,
-    c.temp_anomaly, c.humidity_anomaly, c.anomaly_flag, c.data_quality_score
-  FROM curated c LEFT JOIN current_reg r ON c.sensor_id = r.sensor_id
-),
-dim_date AS (SELECT DISTINCT date_id, CAST("timestamp" AS DATE) AS date_value FROM curated),
-dim_date_full AS (
-  SELECT date_id, CAST(first AS DATE) AS date_value, dayname(first) AS day_name
-  FROM (SELECT date_id, min("timestamp") AS first FROM curated GROUP BY date_id)
-)"""
-
-DIM_SENSOR_SQL = "WITH " + CURRENT_REGISTRATION_CTE + """
-SELECT sensor_id, sensor_name, sensor_type, model, status, creation_date FROM dim_sensor"""
-
-DIM_LOCATION_SQL = "WITH " + CURRENT_REGISTRATION_CTE + """
-SELECT location_id, location_name, building, floor, room FROM dim_location"""
-
-
-def _violations(table: str, key: str, limits: dict[str, int]) -> str:
-    long_parts = " UNION ALL ".join(
-        f"SELECT 'too_long:{c}' AS rule, CAST({key} AS BIGINT) AS key_value FROM {table} WHERE length({c}) > {n}"
-        for c, n in limits.items())
-    return f"""
-SELECT '{table}' AS table_name, rule, CASE WHEN rule = 'null_key' THEN NULL ELSE key_value END AS key_value,
-  CAST(count(*) AS BIGINT) AS offending_rows FROM (
-  SELECT 'null_key' AS rule, NULL::BIGINT AS key_value FROM {table} WHERE {key} IS NULL
-  UNION ALL SELECT 'key_out_of_range', CAST({key} AS BIGINT) FROM {table}
-    WHERE {key} NOT BETWEEN -2147483648 AND 2147483647
-  UNION ALL {long_parts}) GROUP BY ALL
-UNION ALL
-SELECT '{table}', 'duplicate_key', CAST({key} AS BIGINT), CAST(count(*) AS BIGINT) FROM {table}
-WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
-
-
-CONSTRAINT_VIOLATIONS_SQL = (
-    _violations("sensors", "sensor_id", S.DIM_SENSOR_LIMITS) + "\nUNION ALL"
-    + _violations("locations", "location_id", S.DIM_LOCATION_LIMITS))
-
-FK_ORPHANS_SQL = "WITH " + FACT_CTE + """
-SELECT 'sensor_id' AS fk, CAST(sensor_id AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS fact_rows FROM fact
-WHERE sensor_id IS NOT NULL AND sensor_id NOT IN (SELECT sensor_id FROM dim_sensor) GROUP BY sensor_id
-UNION ALL
-SELECT 'date_id', CAST(date_id AS BIGINT), CAST(count(*) AS BIGINT) FROM fact
-WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dim_date) GROUP BY date_id
-UNION ALL
-SELECT 'location_id', CAST(location_id AS BIGINT), CAST(count(*) AS BIGINT) FROM fact
-WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM dim_location) GROUP BY location_id"""
-
-STAR_ROWS_CTE = FACT_CTE + """,
-star AS (
-  SELECT f.reading_id, f.sensor_id, f.date_id, f.location_id, f.temperature, f.humidity, f.anomaly_flag,
-    f.data_quality_score, s.sensor_name, s.sensor_type, s.model, s.status, d.date_value, d.day_name,
-    l.location_name, l.building, l.floor, l.room
-  FROM fact f LEFT JOIN dim_sensor s ON f.sensor_id = s.sensor_id
-  LEFT JOIN dim_date_full d ON f.date_id = d.date_id
-  LEFT JOIN dim_location l ON f.location_id = l.location_id
-)"""
-
-STAR_ROWS_SQL = "WITH " + STAR_ROWS_CTE + "\nSELECT * FROM star"
-
-ANOMALY_RATE_BY_LOCATION_SQL = "WITH " + STAR_ROWS_CTE + """
-SELECT CASE grouping(building, floor) WHEN 0 THEN 'floor' WHEN 1 THEN 'building' ELSE 'all' END AS level,
-  building, floor, CAST(count(*) AS BIGINT) AS readings,
-  CAST(count(*) FILTER (WHERE anomaly_flag = 'Anomaly') AS BIGINT) AS anomalies,
-  count(*) FILTER (WHERE anomaly_flag = 'Anomaly') / count(*) AS anomaly_rate
-FROM star GROUP BY ROLLUP (building, floor)"""
-
-ANOMALY_RATE_BY_MODEL_SQL = "WITH " + STAR_ROWS_CTE + """
-SELECT sensor_type, model, CAST(count(DISTINCT sensor_id) AS BIGINT) AS sensors, CAST(count(*) AS BIGINT) AS readings,
-  CAST(count(*) FILTER (WHERE anomaly_flag = 'Anomaly') AS BIGINT) AS anomalies,
-  count(*) FILTER (WHERE anomaly_flag = 'Anomaly') / count(*) AS anomaly_rate,
-  avg(data_quality_score) AS avg_quality
-FROM star GROUP BY sensor_type, model"""

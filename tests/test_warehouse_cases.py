@@ -117,3 +117,12 @@ def test_incremental_equals_full(spark):
     assert fact.select("reading_id").distinct().count() == fact.count()
     hours = {r.date_id: r.hour for r in PW.committed_dim_date(spark, wh).collect()}
     assert hours[20240229] == 7
+
+
+def test_weekly_runs_equal_full_refresh(spark, sf0001):
+    cols = [c for c in S.FACT_COLUMNS if c not in ("reading_id", "ingestion_time")]
+    inc = PW.incremental_warehouse_load(spark, sf0001)
+    full = PW.batch_etl_refresh(spark, sf0001)
+    assert inc.select(cols).exceptAll(full.select(cols)).isEmpty()
+    assert full.select(cols).exceptAll(inc.select(cols)).isEmpty()
+    assert inc.select("reading_id").distinct().count() == inc.count()
