@@ -1,7 +1,7 @@
 """Strict casts of text fields, as landed CSV lines and device times need.
 
 Spark's own casts accept ``NaN``, ``inf``, trailing type suffixes and other
-forms that the landing contract treats as dirt, so each cast first checks the
+forms that the landing format treats as dirt, so each cast first checks the
 text against a plain decimal pattern and then uses a ``try_`` cast, which
 returns null instead of failing under ANSI mode.
 """
