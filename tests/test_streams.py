@@ -145,3 +145,27 @@ def test_current_state_ignores_older_records(spark, src):
     jobs.current_state(stream_of(spark, src), out, cp)
     r = jobs.read_current_state(spark, out).collect()
     assert [(x.sensor_id, x.msg_offset, x.temperature) for x in r] == [(1, 0, 30.0)]
+
+
+def test_alert_loop_snapshot_keeps_rows_across_restart(spark, src):
+    write_batch(spark, src, "b1", rows_at(0, 10, T0))
+    out, cp = work_dir(spark, "loop"), work_dir(spark, "cp")
+    jobs.alert_loop(stream_of(spark, src), out, cp, idle_seconds=None, console_rows=0)
+    write_batch(spark, src, "b2", rows_at(10, 5, T0) + [(15, 0, T0, b"[]")])
+    jobs.alert_loop(stream_of(spark, src), out, cp, idle_seconds=None, console_rows=0)
+    snap = spark.read.parquet(out)
+    assert snap.count() == 16
+    odd = snap.where("sensor_id = 0").first()
+    assert (odd.temperature, odd.humidity, odd.alert_type) == (0.0, 0.0, "LOW_HUMIDITY")
+
+
+def test_running_stats_resume_without_double_counting(spark, src):
+    write_batch(spark, src, "b1", rows_at(0, 10, T0))
+    out, cp = work_dir(spark, "stats"), work_dir(spark, "cp")
+    jobs.running_stats(stream_of(spark, src), out, cp)
+    jobs.running_stats(stream_of(spark, src), out, cp)
+    write_batch(spark, src, "b2", rows_at(10, 10, T0))
+    jobs.running_stats(stream_of(spark, src), out, cp)
+    from sensorlake.streaming.sinks import latest_per_key
+    got = latest_per_key(spark, out, "sensor_id", ["sensor_id", "records"]).collect()
+    assert [(r.sensor_id, r.records) for r in got] == [(1, 20)]
