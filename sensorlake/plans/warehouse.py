@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,8 @@ from sensorlake.plans import curation
 from sensorlake.session import work_dir
 from sensorlake.sources import files, tables
 
+log = logging.getLogger(__name__)
+
 DATABASE = "sensor_dw"
 
 # Warehouse DDL: column types and limits as the dimensions declare them.
@@ -104,6 +108,8 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
     """
     if on_orphan not in ("keep", "quarantine", "fail"):
         raise ValueError("on_orphan must be 'keep', 'quarantine' or 'fail'")
+    loaded = Observation("landed lines")
+    landed = landed.observe(loaded, F.count(F.lit(1)).alias("loaded_rows"))
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     cur = C.curated_readings(landed.select("sensor_id", "temperature", "humidity", "timestamp"),
                              keep_flags=True).persist()
@@ -120,6 +126,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
             else:
                 wh.overwrite("fact_orphans", orphans)
         wh.overwrite("fact_sensor_readings", fact, partition_by="date_id")
+        log.info("refresh loaded %s landed lines", loaded.get.get("loaded_rows"))
     finally:
         cur.unpersist()
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
