@@ -188,3 +188,10 @@ SELECT CAST(count(*) AS BIGINT) AS total_records,
   CAST(count(*) FILTER (WHERE anomaly_flag = 'ALERT') AS BIGINT) AS alert_records,
   CAST(count(*) FILTER (WHERE anomaly_flag = 'OK') AS BIGINT) AS ok_records
 FROM classified"""
+
+# The alert records of ALERT status without ingestion_time, which is a
+# processing time and not stated by SQL.
+BREACH_RECORDS_SQL = _with(DECODED_CTE, FLAGS_CTE) + f"""
+SELECT event_time, sensor_id, temperature, humidity, temp_high, temp_low, hum_high, hum_low, anomaly_flag,
+  alert_type, {MESSAGE_ALL_SQL} AS alert_message
+FROM classified WHERE anomaly_flag = 'ALERT'"""
