@@ -295,14 +295,15 @@ def incremental_load(spark: SparkSession, wh: Warehouse, landed: DataFrame,
     base = max_reading_id(spark, wh)
     numbered = dense_positions(cur, S.CURATED_ORDER, name="_pos")
     numbered = numbered.select("*", (F.col("_pos") + F.lit(base)).alias("reading_id")).drop("_pos")
+    top = numbered.agg(F.max("reading_id")).first()[0] or base
     fact = W.fact_readings(numbered, now=now)
     fact.write.mode("overwrite").partitionBy("date_id").parquet(wh.path(f"fact_batches/run={run}"))
     new_days = W.dim_date(cur)
     old_days = committed_dim_date(spark, wh)
     days = new_days if old_days is None else _merge_days(old_days, new_days)
     days.write.mode("overwrite").parquet(wh.path(f"dim_date_versions/run={run}"))
-    new_files.select("source_file", F.lit(run).alias("run")).write.mode("overwrite").parquet(
-        wh.path(f"manifest/run={run}"))
+    new_files.select("source_file", F.lit(run).alias("run"), F.lit(top).cast("bigint").alias("max_reading_id")) \
+        .write.mode("overwrite").parquet(wh.path(f"manifest/run={run}"))
     return run
 
 
@@ -347,10 +348,13 @@ def committed_dim_date(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
 
 
 def max_reading_id(spark: SparkSession, wh: Warehouse) -> int:
-    fact = committed_fact(spark, wh)
-    if fact is None:
+    """The highest reading_id given so far, from the run manifests (each
+    records its run's highest id), so no run scans the fact."""
+    try:
+        m = spark.read.parquet(wh.path("manifest"))
+    except Exception:
         return 0
-    return int(fact.agg(F.coalesce(F.max("reading_id"), F.lit(0))).first()[0])
+    return int(m.agg(F.coalesce(F.max("max_reading_id"), F.lit(0))).first()[0])
 
 
 def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
