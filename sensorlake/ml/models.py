@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -215,6 +214,3 @@ def flag_outliers(readings: DataFrame, bounds: DataFrame, keep: list[str] | None
     return readings.select(*keep, "temperature", "humidity",
                            F.when(inside, 1).otherwise(-1).alias("inlier"))
 
-
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -8,7 +8,6 @@ become ``OK``/``NORMAL`` rows rather than being dropped.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,6 +158,3 @@ def alert_summary(records: DataFrame) -> DataFrame:
         F.count_if(F.col("anomaly_flag") == R.STATUS_OK).cast("bigint").alias("ok_records"),
     )
 
-
-def any_flag(cols: list[str] = FLAGS) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c) == 1 for c in cols])

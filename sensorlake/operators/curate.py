@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sensorlake import rules as R
 from sensorlake.functions.text_casts import text_to_double, text_to_int, text_to_time
-from sensorlake.schemas import CURATED_COLUMNS
 
 
 def cast_readings(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -104,5 +103,3 @@ def date_id_column(ts: str = "timestamp") -> Column:
     """yyyymmdd of a timestamp as an integer."""
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
 
-
-CURATED = CURATED_COLUMNS
