@@ -19,8 +19,12 @@ CSV_WRITE_OPTIONS = {
     "escapeQuotes": "true",
 }
 
+# Reader options matching the writer. ``multiLine`` keeps quoted fields
+# with line breaks whole; parallelism comes from the many part files a
+# landing or alert folder holds.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "enforceSchema": "false",
     "timestampFormat": TIME_FORMAT,
     "ignoreLeadingWhiteSpace": "false",

@@ -51,3 +51,16 @@ def test_refresh_from_landing_folder(spark, sf0001):
     spark.createDataFrame(LINES, S.LANDING_CSV).write.option("header", True).csv(f"{root}/parts")
     fact = PW.batch_etl_refresh(spark, sf0001, landing=f"{root}/parts")
     assert sorted(r.reading_id for r in fact.collect()) == [1, 2]
+
+
+def test_csv_round_trip_keeps_text(spark):
+    # Odd device time texts, made up for the test.
+    rows = [(1, 25.4, float("nan"), "line\nbreak"), (2, None, 1.5, ' "quoted", and  blanks  '),
+            (3, 1e-7, -0.0, "")]
+    df = spark.createDataFrame(rows, S.READING)
+    out = work_dir(spark, "csv")
+    files.csv_export(df, out)
+    back = files.csv_read_back(spark, out, S.READING).orderBy("sensor_id").collect()
+    assert back[0].timestamp == "line\nbreak" and back[0].humidity != back[0].humidity
+    assert back[1].timestamp == ' "quoted", and  blanks  ' and back[1].temperature is None
+    assert back[2].temperature == 1e-7 and back[2].timestamp in ("", None)
