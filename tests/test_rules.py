@@ -3,6 +3,9 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorlake.operators import alerts as A
 from sensorlake.operators import curate as C
@@ -94,3 +97,21 @@ def test_alert_summary_on_empty(spark):
 def test_custom_limits(spark):
     df = spark.createDataFrame([(35.0, 50.0)], "temperature double, humidity double")
     assert A.threshold_flags(df, {"temp_high": 30.0}).first().temp_high == 1
+
+
+measures = st.one_of(st.sampled_from([0.0, 40.0, 10.0, 90.0, -0.01, 40.01, 9.99, 90.01]),
+                     st.floats(min_value=-300, max_value=1000, allow_nan=False))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(measures, measures), min_size=1, max_size=30))
+def test_alert_label_and_score_coincide(spark, pairs):
+    df = spark.createDataFrame([(i, t, h, "2026-03-05 10:00:00") for i, (t, h) in enumerate(pairs)],
+                               "sensor_id int, temperature double, humidity double, timestamp string")
+    status = {r.sensor_id: r.anomaly_flag for r in A.alert_records(df).collect()}
+    cur = C.curate(df.withColumn("timestamp", F.col("timestamp").cast("timestamp")))
+    rows = cur.collect()
+    assert len(rows) == len(pairs)
+    for r in rows:
+        alert = status[r.sensor_id] == "ALERT"
+        assert alert == (r.anomaly_flag == "Anomaly") == (r.data_quality_score < 100)
