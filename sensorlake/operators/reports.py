@@ -225,3 +225,32 @@ def daily_issue_trend(decoded_with_time: DataFrame) -> DataFrame:
         n=len(ISSUES), pairs=", ".join(f"'{i}', `{i}`" for i in ISSUES))))
     return stacked.select("broker_date", "issue", F.col("records").cast("bigint"),
                           (F.col("records") / F.col("_total")).alias("share"))
+
+
+def sensor_drift_report(timed: DataFrame, baseline_days: int = 7) -> DataFrame:
+    """Per sensor and device day, mean temperature and humidity beside the
+    mean over the sensor's previous ``baseline_days`` days, and the drift
+    between them, to catch calibration drift.
+
+    Readings are first reduced to one row per sensor and day (sums and
+    counts of finite values); the trailing baseline is a range window over
+    those daily rows, so the window never sees raw readings and a hot
+    sensor contributes one row per day.
+    """
+    t, h = _finite("temperature"), _finite("humidity")
+    daily = timed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).groupBy(
+        "sensor_id", F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(t).alias("_t_sum"), F.count(t).alias("_t_n"),
+        F.sum(h).alias("_h_sum"), F.count(h).alias("_h_n"))
+    day_no = F.unix_date("event_date")
+    trailing = (Window.partitionBy("sensor_id").orderBy(day_no)
+                .rangeBetween(-baseline_days, -1))
+    base_t = F.sum("_t_sum").over(trailing) / F.sum("_t_n").over(trailing)
+    base_h = F.sum("_h_sum").over(trailing) / F.sum("_h_n").over(trailing)
+    out = daily.select(
+        "sensor_id", "event_date", "records",
+        (F.col("_t_sum") / F.col("_t_n")).alias("avg_temperature"), base_t.alias("baseline_temperature"),
+        (F.col("_h_sum") / F.col("_h_n")).alias("avg_humidity"), base_h.alias("baseline_humidity"))
+    return out.select("*", (F.col("avg_temperature") - F.col("baseline_temperature")).alias("temperature_drift"),
+                      (F.col("avg_humidity") - F.col("baseline_humidity")).alias("humidity_drift"))

@@ -91,6 +91,11 @@ def sensor_silences(spark: SparkSession, folder: str, min_gap_seconds: int = 360
     return RP.sensor_silences(timed(spark, folder), min_gap_seconds)
 
 
+def sensor_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily means per sensor against their trailing 7-day baseline."""
+    return RP.sensor_drift_report(timed(spark, folder))
+
+
 def daily_issue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each payload issue per broker day."""
     msgs = tables.sensor_messages(spark, folder).select("msg_offset", "broker_time", "payload")
@@ -260,3 +265,24 @@ counted AS (
 SELECT broker_date, issue, CAST(records AS BIGINT) AS records, records / total AS share
 FROM (UNPIVOT counted ON null_payload, not_object, no_sensor_id, no_temperature, no_humidity, no_timestamp,
       nan_measure, bad_time, valid INTO NAME issue VALUE records)"""
+
+SENSOR_DRIFT_SQL = "WITH " + TIMED_CTE + """,
+daily AS (
+  SELECT sensor_id, CAST(event_time AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS records,
+    sum(CASE WHEN NOT isnan(temperature) THEN temperature END) AS t_sum,
+    count(CASE WHEN NOT isnan(temperature) THEN temperature END) AS t_n,
+    sum(CASE WHEN NOT isnan(humidity) THEN humidity END) AS h_sum,
+    count(CASE WHEN NOT isnan(humidity) THEN humidity END) AS h_n
+  FROM timed WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+),
+based AS (
+  SELECT *, t_sum / t_n AS avg_temperature, h_sum / h_n AS avg_humidity,
+    sum(t_sum) OVER w / sum(t_n) OVER w AS baseline_temperature,
+    sum(h_sum) OVER w / sum(h_n) OVER w AS baseline_humidity
+  FROM daily
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY CAST(event_date - DATE '1970-01-01' AS BIGINT)
+               RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT sensor_id, event_date, records, avg_temperature, baseline_temperature, avg_humidity, baseline_humidity,
+  avg_temperature - baseline_temperature AS temperature_drift, avg_humidity - baseline_humidity AS humidity_drift
+FROM based"""

@@ -19,6 +19,7 @@ CASES = [
     (P.frequent_sensors, P.FREQUENT_SENSORS_SQL),
     (P.sensor_silences, P.SENSOR_SILENCES_SQL),
     (P.daily_issue_trend, P.DAILY_ISSUE_TREND_SQL),
+    (P.sensor_drift_report, P.SENSOR_DRIFT_SQL),
 ]
 
 
