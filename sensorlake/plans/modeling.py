@@ -13,6 +13,7 @@ from sensorlake.functions.text_casts import TIME_FORMAT, parse_time
 from sensorlake.ml import models as M
 from sensorlake.operators import decode as D
 from sensorlake.plans import curation
+from sensorlake.plans.alerting import DECODED_CTE
 from sensorlake.session import work_dir
 from sensorlake.sources import tables
 from sensorlake.sources.kafka import kafka_sink
@@ -127,10 +128,8 @@ def publish_readings(spark: SparkSession, folder: str, servers: str | None = Non
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; tests compare the two.
 
-from sensorlake.plans.alerting import DECODED_CTE  # noqa: E402
-from sensorlake.plans.curation import CURATED_CTE  # noqa: E402
 
-AR1_FORECAST_SQL = "WITH " + CURATED_CTE + """,
+AR1_FORECAST_SQL = "WITH " + curation.CURATED_CTE + """,
 hourly AS (SELECT sensor_id, date_trunc('hour', "timestamp") AS h, avg(temperature) AS x FROM curated GROUP BY ALL),
 pairs AS (SELECT a.sensor_id, a.x, b.x AS x_prev FROM hourly a JOIN hourly b
           ON a.sensor_id = b.sensor_id AND a.h = b.h + INTERVAL 1 HOUR),
@@ -149,7 +148,7 @@ SELECT sensor_id, CAST(step AS INTEGER) AS step, hour_start, forecast, intercept
 # Recursive CTEs are evaluated iteratively in DuckDB.
 AR1_FORECAST_SQL = AR1_FORECAST_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
 
-OUTLIER_FLAGS_SQL = "WITH " + CURATED_CTE + "," + DECODED_CTE + """,
+OUTLIER_FLAGS_SQL = "WITH " + curation.CURATED_CTE + "," + DECODED_CTE + """,
 bounds AS (SELECT quantile_cont(temperature, 0.01) AS t_lo, quantile_cont(temperature, 0.99) AS t_hi,
                   quantile_cont(humidity, 0.01) AS h_lo, quantile_cont(humidity, 0.99) AS h_hi
            FROM curated WHERE anomaly_flag = 'Normal')

@@ -10,7 +10,7 @@ from sensorlake.functions.text_casts import parse_time
 from sensorlake.operators import decode as D
 from sensorlake.operators import quality as Q
 from sensorlake.operators import reports as RP
-from sensorlake.plans.alerting import records
+from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE, STRICT_TIME_SQL, records
 from sensorlake.sources import tables
 
 
@@ -111,7 +111,6 @@ def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; tests compare the two.
 
-from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE, STRICT_TIME_SQL  # noqa: E402
 
 TIMED_CTE = DECODED_CTE + """,
 timed AS (SELECT *, """ + STRICT_TIME_SQL.format(x='"timestamp"') + """ AS event_time,

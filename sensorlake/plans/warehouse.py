@@ -382,7 +382,6 @@ def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; tests compare the two.
 
-from sensorlake.plans.curation import CURATED_CTE  # noqa: E402
 
 CURRENT_REGISTRATION_CTE = """
 current_reg AS (
@@ -406,7 +405,7 @@ dim_location AS (
     AND location_id IN (SELECT location_id FROM locations GROUP BY location_id HAVING count(*) = 1)
 )"""
 
-FACT_CTE = CURATED_CTE + "," + CURRENT_REGISTRATION_CTE + """,
+FACT_CTE = curation.CURATED_CTE + "," + CURRENT_REGISTRATION_CTE + """,
 fact AS (
   SELECT CAST(row_number() OVER (ORDER BY c."timestamp", c.sensor_id, c.temperature, c.humidity) AS BIGINT)
            AS reading_id,

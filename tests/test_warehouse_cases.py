@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorlake import schemas as S
@@ -126,3 +128,22 @@ def test_weekly_runs_equal_full_refresh(spark, sf0001):
     assert inc.select(cols).exceptAll(full.select(cols)).isEmpty()
     assert full.select(cols).exceptAll(inc.select(cols)).isEmpty()
     assert inc.select("reading_id").distinct().count() == inc.count()
+
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**6, 10**6), st.floats(-1e6, 1e6, allow_nan=False),
+                          st.sampled_from(["{}", " {} ", "{}0", "{:e}", "{:.10f}"])), min_size=1, max_size=20))
+def test_decimal_text_casts_back(spark, rows):
+    lines, expected = [], []
+    for i, (ident, value, form) in enumerate(rows):
+        if form == "{}0":
+            text = repr(value) + "0" if "e" not in repr(value) else repr(value)
+        else:
+            text = form.format(value)
+        lines.append((str(i), f"{ident}.0", text, text, "2024-02-29 10:00:00"))
+        expected.append((ident, float(text)))
+    cast = C.cast_readings(spark.createDataFrame(lines, S.LANDED_READINGS)).collect()
+    for (ident, value), r in zip(expected, sorted(cast, key=lambda x: int(x.source_file))):
+        assert r.sensor_id == ident
+        assert r.temperature == value and r.humidity == value
