@@ -13,6 +13,8 @@ Everything is a Spark SQL expression over the rows in place: no text is shuffled
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,15 +111,15 @@ def rejection_limits(texts: DataFrame) -> dict[int, float]:
     return limits
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id, text and spans (start, kind, stop) of the secrets in each whole text.
+def scan_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns to keep, text and spans (start, kind, stop) of the secrets in each whole text.
 
     Positions count code points; stop is exclusive and kind is an index into KINDS.
     Spans are sorted by start and kind, and may overlap between the first three
     kinds; random tokens inside such spans are not listed again. A null text counts
     as empty. An assigned value needs 6 characters and an access key 20.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.struct(*keep).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     limits, text = rejection_limits(texts), F.col("text")
     by_length = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else None
 
@@ -129,13 +131,13 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         _found(text, ASSIGN, 0, lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 1)) >= 6),
         _found(text, ACCESS, 1, lambda hit: F.length(hit) >= 20),
         _found(text, HEX, 2, lambda hit: F.lit(True)))
-    return (texts.select("doc_id", "text", known.alias("known"), _found(text, TOKEN, 3, random).alias("other"))
-            .select("doc_id", "text", F.array_sort(F.concat("known", F.filter("other", lambda s: ~F.exists(
+    return (texts.select("row", "text", known.alias("known"), _found(text, TOKEN, 3, random).alias("other"))
+            .select("row.*", "text", F.array_sort(F.concat("known", F.filter("other", lambda s: ~F.exists(
                 "known", lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))))).alias("spans")))
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """doc_id and text, with each secret (overlapping ones as one) replaced by a mark."""
+def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns to keep and text, with each secret (overlapping ones as one) replaced by a mark."""
     text, spans = F.col("text"), F.col("spans")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -146,7 +148,8 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     rest = F.aggregate(spans, start, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return scan_secrets(docs).select("doc_id", F.when(F.size(spans) > 0, rest).otherwise(text).alias("text"))
+    found = scan_secrets(docs.select(*keep, "text"), keep)
+    return found.select(*keep, F.when(F.size(spans) > 0, rest).otherwise(text).alias("text"))
 
 
 def _listed(spans: Column) -> Column:
