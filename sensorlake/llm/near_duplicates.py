@@ -1,15 +1,16 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document's set holds its distinct runs of five words. Each set is reduced to the
-smallest values of 200 hash functions. Bands of five such minima bring candidates
-together. Of every minimum two bits are kept, packed into a few numbers: counting
-the bits that differ, corrected for chance agreement, estimates how similar two
-candidates are. What may reach the limit is checked on the full sets.
-
-Equal sets are joined first, so that a text copied many times is compared once.
-Within a band no list of all pairs is made: in each round some members serve as
-hubs, and the others are compared with them unless both already belong to one
-group. Rounds go on until no band has members of different groups left to compare.
+smallest values of 1,024 hash functions. Bands of five of the first 200 minima bring
+candidates together. Of every minimum two bits are kept, packed into a few numbers:
+counting the bits that differ, corrected for chance agreement, estimates how similar
+two candidates are. What may reach the limit is checked on the full sets.
+
+Equal sets are joined first, so that a text copied many times is compared once. No
+list of all pairs in a band is made. First, over more and more bands, each member is
+compared with one hub, which joins most of a large group. What then still shares a
+band without sharing a group is compared in blocks of bounded size, of which only
+the pairs near or above the limit come out.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from sensorlake.llm.texts import Texts, map_texts, mix, saved, texts_of
 
 WORDS = 5
 BANDS, ROWS = 40, 5
-HASHES = BANDS * ROWS
-#: Estimates below this similarity are more than five standard errors under 0.75.
-DOUBTFUL = 0.55
+HASHES = 1024
+#: How many bands take part in each round of comparisons with hubs.
+ROUNDS = (4, 12, 40)
+#: Estimates below this similarity are more than four standard errors (0.016) under 0.75.
+DOUBTFUL = 0.68
+#: Members of a band that are compared with each other at a time.
+BLOCK = 2048
 #: Up to so many document ids are sent to every task to pick texts; more are joined.
 FEW_IDS = 200_000
 
@@ -59,7 +64,7 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
     full = np.flatnonzero(size)
     starts = (np.cumsum(size) - size)[full]
     sums = np.zeros((2, len(size)), np.uint64)
-    bands, bits = np.zeros((BANDS, len(size)), np.uint64), np.zeros((-(-HASHES // 32), len(size)), np.uint64)
+    bands, bits = np.zeros((BANDS, len(size)), np.uint64), np.zeros((HASHES // 32, len(size)), np.uint64)
     if len(full):
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         for k, salt in enumerate((0x2545F4914F6CDD1D, 0xDA942042E4DD58B5)):
@@ -67,7 +72,8 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         for k in range(HASHES):
             least = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], starts)
             band = k // ROWS
-            bands[band, full] = mix(bands[band, full] + least + np.uint64((band + 1) << 33))
+            if band < BANDS:
+                bands[band, full] = mix(bands[band, full] + least + np.uint64((band + 1) << 33))
             low = (least * np.uint32(0x9E3779B1)) >> np.uint32(30)
             bits[k // 32, full] |= low.astype(np.uint64) << np.uint64(2 * (k % 32))
     def lists(rows: np.ndarray) -> pa.ListArray:
@@ -85,12 +91,65 @@ def _full_set(batch: pa.RecordBatch) -> pa.RecordBatch:
         [flat[a:b] for a, b in zip(border[:-1], border[1:])], pa.binary())], ["doc_id", "shingles"])
 
 
-def _similarity(one: str, other: str):
-    """Share of equal minima, from the kept bits; a quarter of unequal ones agree by chance."""
-    differ = sum((F.bit_count(F.expr(
-        f"(({one}[{k}] ^ {other}[{k}]) | shiftrightunsigned({one}[{k}] ^ {other}[{k}], 1)) & 6148914691236517205L"))
-        for k in range(-(-HASHES // 32))), F.lit(0))
-    return 1 - differ / HASHES / 0.75
+def _likely(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether rows of kept bits may come from similar sets. The share of equal minima
+    estimates the similarity; a quarter of the unequal ones agree by chance."""
+    differ = one ^ other
+    differ = (differ | (differ >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    return 1 - np.bitwise_count(differ).sum(axis=1, dtype=np.int64) / HASHES / 0.75 >= DOUBTFUL
+
+
+def _rows(column: pa.Array, width: int) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, width)
+
+
+def _with_hubs(named: DataFrame, bits: DataFrame) -> DataFrame:
+    """Likely pairs of each member outside its band's first group with that group's first member."""
+    hubs = named.where("root = low").groupBy("band").agg(F.min("doc").alias("hub"))
+    pairs = named.where("root > low").join(hubs, "band").select("doc", "hub").distinct()
+
+    def compare(batches):
+        for batch in batches:
+            keep = _likely(_rows(batch.column("bits"), HASHES // 32), _rows(batch.column("hub_bits"), HASHES // 32))
+            yield batch.select(["doc", "hub"]).filter(pa.array(keep))
+
+    return (pairs.join(bits, "doc").join(bits.select(F.col("doc").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
+            .select("doc", "hub", "bits", "hub_bits").mapInArrow(compare, "doc long, hub long"))
+
+
+def _in_blocks(named: DataFrame, first: DataFrame) -> DataFrame:
+    """Likely pairs of members of a band that belong to different groups, each pair once.
+
+    A large band is cut into parts, and each two parts meet in one block.
+    """
+    sizes = named.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    part = F.pmod(F.xxhash64("doc"), F.col("parts"))
+    blocks = (named.join(sizes, "band").withColumn("part", part)
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("band", F.least("part", "with").alias("low_part"), F.greatest("part", "with").alias("high_part"),
+                      "part", "place", "doc", "root")
+              .join(first.select("doc", "bits", "bands"), "doc"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        root, doc, part = (block.column(c).to_numpy() for c in ("root", "doc", "part"))
+        bits, bands = _rows(block.column("bits"), HASHES // 32), _rows(block.column("bands"), BANDS)
+        place = block.column("place")[0].as_py()
+        across = block.column("low_part")[0].as_py() != block.column("high_part")[0].as_py()
+        names, own, size = np.unique(root, return_inverse=True, return_counts=True)
+        order = np.argsort(size[own], kind="stable")  # the largest group comes last and meets only the others
+        root, doc, part, bits, bands = root[order], doc[order], part[order], bits[order], bands[order]
+        found = []
+        for k in range(len(doc) - (size.max() if len(names) else 0)):
+            others = k + 1 + np.flatnonzero((root[k + 1:] != root[k]) & (not across or part[k + 1:] != part[k]))
+            others = others[_likely(bits[others], bits[k])]
+            # A pair that meets in an earlier band too is left to that one.
+            others = others[~(bands[others, :place] == bands[k, :place]).any(axis=1)]
+            found.append(np.column_stack([np.maximum(doc[others], doc[k]), np.minimum(doc[others], doc[k])]))
+        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        return pa.table({"doc": pairs[:, 0], "hub": pairs[:, 1]})
+
+    return blocks.groupBy("band", "low_part", "high_part").applyInArrow(compare, "doc long, hub long")
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -149,46 +208,29 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     letters count in lower case. A text of one to four words is one shingle. Null,
     empty and blank texts have none and stay alone.
     """
+    spark = docs.sparkSession
     signed = saved(map_texts(texts_of(docs), _sign, "doc_id long, n_shingles long, sum1 long, sum2 long, "
                                                     "bands array<long>, bits array<long>"))
     own_set = ["n_shingles", "sum1", "sum2"]
     first = signed.where("n_shingles > 0").groupBy(own_set).agg(
         F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("bits", "doc_id").alias("bits"))
     first = saved(first)
-    bits = first.select("doc", "bits")
-    members = first.select("doc", F.explode("bands").alias("band"))
+    members = first.select("doc", F.posexplode("bands").alias("place", "band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(shared, "band").select("band", "doc"))
-    roots, hubs_a_band = None, 1
-    while True:
-        named = members.withColumn("root", F.col("doc")) if roots is None else (
-            members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-            .select("band", "doc", F.coalesce("root", "doc").alias("root")))
+    members = saved(members.join(shared, "band").select("band", "place", "doc"))
+    roots = spark.createDataFrame([], "node long, root long")
+    for bands in (*ROUNDS, None):
+        named = (members.where(F.col("place") < (bands or BANDS))
+                 .join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+                 .select("band", "place", "doc", F.coalesce("root", "doc").alias("root")))
         mixed = named.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        named = saved(named.join(mixed, "band").select("band", "doc", "root", "low"))
-        if named.isEmpty():
-            break
-        # Later hubs come from outside the band's first group, whose members need no comparison.
-        outside = named if roots is None else named.where("root > low")
-        hubs = (outside.groupBy("band", F.pmod(F.xxhash64("doc"), F.lit(hubs_a_band)).alias("part"))
-                .agg(F.min_by(F.struct(F.col("doc").alias("hub"), F.col("root").alias("hub_root")), "doc").alias("h"))
-                .select("band", "h.*"))
-        pairs = (named.join(hubs, "band").where("root != hub_root")
-                 .select(F.greatest("doc", "hub").alias("doc"), F.least("doc", "hub").alias("hub")).distinct())
-        likely = saved(pairs.join(bits, "doc")
-                       .join(bits.select(F.col("doc").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
-                       .where(_similarity("bits", "hub_bits") >= DOUBTFUL).select("doc", "hub"))
+        named = saved(named.join(mixed, "band").select("band", "place", "doc", "root", "low"))
+        likely = saved(_with_hubs(named, first.select("doc", "bits")) if bands else _in_blocks(named, first))
         if not likely.isEmpty():
-            links = _confirm(likely, docs, percent).toDF("node", "root")
-            roots = connected(links if roots is None else links.union(roots))
-        elif roots is None:
-            roots = likely.toDF("node", "root")
-        members = named.join(hubs.withColumnRenamed("hub", "doc"), ["band", "doc"], "left_anti").select("band", "doc")
-        hubs_a_band *= 4
+            roots = connected(_confirm(likely, docs, percent).toDF("node", "root").union(roots))
     groups = first.select(*own_set, "doc")
-    if roots is not None:
-        groups = (groups.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
-                  .select(*own_set, F.coalesce("root", "doc").alias("doc")))
+    groups = (groups.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
+              .select(*own_set, F.coalesce("root", "doc").alias("doc")))
     return (signed.select("doc_id", *own_set).join(groups, own_set, "left")
             .select("doc_id", "n_shingles", F.coalesce("doc", "doc_id").alias("component_id")))
 
