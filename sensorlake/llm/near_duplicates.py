@@ -35,6 +35,8 @@ DOUBTFUL = 0.68
 BLOCK = 2048
 #: Up to so many document ids are sent to every task to pick texts; more are joined.
 FEW_IDS = 200_000
+#: Full sets of up to so many bytes in all are sent to every task; larger ones are joined.
+FEW_BYTES = 32 << 20
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -76,11 +78,14 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
                 bands[band, full] = mix(bands[band, full] + least + np.uint64((band + 1) << 33))
             low = (least * np.uint32(0x9E3779B1)) >> np.uint32(30)
             bits[k // 32, full] |= low.astype(np.uint64) << np.uint64(2 * (k % 32))
+
     def lists(rows: np.ndarray) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * len(rows)),
-                                        pa.array(np.ascontiguousarray(rows.T).ravel().view(np.int64)))
+                                        pa.array(np.ascontiguousarray(rows.T).ravel()))
+
     return pa.record_batch([batch.column("doc_id"), pa.array(size), *(pa.array(s.view(np.int64)) for s in sums),
-                            lists(bands), lists(bits)], ["doc_id", "n_shingles", "sum1", "sum2", "bands", "bits"])
+                            lists((bands >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                            lists(bits.view(np.int64))], ["doc_id", "n_shingles", "sum1", "sum2", "bands", "bits"])
 
 
 def _full_set(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -101,7 +106,8 @@ def _likely(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def _rows(column: pa.Array, width: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, width)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.view(np.dtype(f"u{values.itemsize}")).reshape(-1, width)
 
 
 def _with_hubs(named: DataFrame, bits: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def _in_blocks(named: DataFrame, first: DataFrame) -> DataFrame:
     sizes = named.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("doc"), F.col("parts"))
     blocks = (named.join(sizes, "band").withColumn("part", part)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
               .select("band", F.least("part", "with").alias("low_part"), F.greatest("part", "with").alias("high_part"),
                       "part", "place", "doc", "root")
               .join(first.select("doc", "bits", "bands"), "doc"))
@@ -158,6 +164,8 @@ def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     ids = F.broadcast(wanted) if wanted.count() <= FEW_IDS else wanted
     sets = saved(map_texts(texts_of(docs).join(ids, "doc_id", "left_semi"), _full_set,
                            "doc_id long, shingles binary"))
+    if (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) <= FEW_BYTES:
+        sets = F.broadcast(sets)
 
     def compare(batches):
         for batch in batches:
@@ -210,12 +218,13 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = docs.sparkSession
     signed = saved(map_texts(texts_of(docs), _sign, "doc_id long, n_shingles long, sum1 long, sum2 long, "
-                                                    "bands array<long>, bits array<long>"))
+                                                    "bands array<int>, bits array<long>"))
     own_set = ["n_shingles", "sum1", "sum2"]
-    first = signed.where("n_shingles > 0").groupBy(own_set).agg(
-        F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("bits", "doc_id").alias("bits"))
-    first = saved(first)
-    members = first.select("doc", F.posexplode("bands").alias("place", "band"))
+    copies = saved(signed.where("n_shingles > 0").groupBy(own_set).agg(F.min("doc_id").alias("doc")))
+    first = signed.withColumnRenamed("doc_id", "doc")  # signatures; only those of first copies are asked for
+    members = (signed.select(F.col("doc_id").alias("doc"), F.posexplode("bands").alias("place", "band"))
+               .join(copies.select("doc"), "doc", "left_semi")
+               .select("doc", "place", (F.col("place") * (1 << 32) + F.col("band")).alias("band")))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared, "band").select("band", "place", "doc"))
     roots = spark.createDataFrame([], "node long, root long")
@@ -228,7 +237,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         likely = saved(_with_hubs(named, first.select("doc", "bits")) if bands else _in_blocks(named, first))
         if not likely.isEmpty():
             roots = connected(_confirm(likely, docs, percent).toDF("node", "root").union(roots))
-    groups = first.select(*own_set, "doc")
+    groups = copies
     groups = (groups.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
               .select(*own_set, F.coalesce("root", "doc").alias("doc")))
     return (signed.select("doc_id", *own_set).join(groups, own_set, "left")
