@@ -36,7 +36,7 @@ BLOCK = 2048
 #: Up to so many document ids are sent to every task to pick texts; more are joined.
 FEW_IDS = 200_000
 #: Full sets of up to so many bytes in all are sent to every task; larger ones are joined.
-FEW_BYTES = 32 << 20
+FEW_BYTES = 12 << 20
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)

@@ -12,6 +12,7 @@ where a text contains it, which makes decoding exact for every text.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -208,7 +209,9 @@ def _within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+@functools.lru_cache(maxsize=2)
 def read_pieces(model_file: str) -> Pieces:
+    """The vocabulary of a model file; the last two are kept, as building a trie takes seconds."""
     with open(model_file, "rb") as f:
         return Pieces(f.read())
 
