@@ -28,7 +28,7 @@ def payload_struct(payload: Column) -> Column:
     scalars, blanks, truncated text) and keeps the fields that convert when
     another field has the wrong type.
     """
-    return F.from_json(payload_text(payload), PAYLOAD_JSON)
+    return F.from_json(payload_text(payload), PAYLOAD_JSON, {"allowSingleQuotes": "false"})
 
 
 def time_text(raw_time: Column) -> Column:
@@ -69,7 +69,7 @@ def is_json_object(payload: Column) -> Column:
     every JSON value converts to text, so only a syntax error or a root that
     is not an object gives null.
     """
-    return F.coalesce(F.from_json(payload_text(payload), "MAP<STRING, STRING>").isNotNull(), F.lit(False))
+    return F.coalesce(F.from_json(payload_text(payload), "MAP<STRING, STRING>", {"allowSingleQuotes": "false"}).isNotNull(), F.lit(False))
 
 
 def encode_payload(sensor_id: Column, temperature: Column, humidity: Column,

@@ -41,8 +41,10 @@ def text_to_int(text: Column) -> Column:
     ``3.0`` gives 3; ``3.5``, ``3e10`` and anything out of range give null.
     """
     t = F.trim(text)
-    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,10)"))
-    whole = (d == F.floor(d)) & d.between(INT32_MIN, INT32_MAX)
+    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    # Without an exponent the digits decide, since a double may round a fraction away.
+    plain = t.rlike(r"[eE]") | t.rlike(r"^[^.]*(\.0*)?$")
+    whole = plain & (d == F.floor(d)) & d.between(INT32_MIN, INT32_MAX)
     return F.when(whole, d.cast("int"))
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 def kafka_source(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to one topic as a stream with the platform's record columns."""
+    """Subscribe to one topic as a stream with the platform's record columns.
+
+    The stream fails, rather than go on, where the broker no longer has the next offset."""
     r = (spark.readStream.format("kafka")
          .option("kafka.bootstrap.servers", servers)
          .option("subscribe", topic)
-         .option("startingOffsets", start)
-         .option("failOnDataLoss", "false"))
+         .option("startingOffsets", start))
     if max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = r.load()

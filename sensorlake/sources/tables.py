@@ -37,15 +37,15 @@ def locations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "locations")
 
 
-def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Broker records as a stream, read from the table's Parquet files.
 
     This stands in for the broker topic where no Kafka connector is
-    available; ``sources.kafka.kafka_source`` gives the same columns.
+    available; ``sources.kafka.kafka_source`` gives the same columns. The table
+    may be one file or a folder of part files.
     """
     ensure_utc(spark)
-    r = (spark.readStream.schema(S.SENSOR_MESSAGES)
-         .option("pathGlobFilter", "sensor_messages.parquet"))
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+    # A stream source takes a single file only where the path is a pattern.
+    return (spark.readStream.schema(S.SENSOR_MESSAGES)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{folder.rstrip('/')}/sensor_messages.parque[t]"))

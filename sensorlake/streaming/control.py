@@ -35,7 +35,9 @@ def run_until_idle(writer: DataStreamWriter, checkpoint: str, idle_seconds: floa
         while q.isActive:
             time.sleep(poll_seconds)
             p = q.lastProgress
-            if p and p.get("numInputRows", 0) > 0:
+            # A batch reports progress only at its end; until then it counts as activity.
+            working = q.status["isTriggerActive"] and q.status["isDataAvailable"]
+            if working or (p and p.get("numInputRows", 0) > 0):
                 last_input = time.monotonic()
             now = time.monotonic()
             if now - last_input >= idle_seconds or (max_seconds and now - start >= max_seconds):

@@ -30,7 +30,7 @@ def land_stream(records: DataFrame, path: str, checkpoint: str, timeout: float |
     return drain(w, checkpoint, timeout)
 
 
-def alert_stream(records: DataFrame, path: str, checkpoint: str, console_rows: int | None = 20,
+def alert_stream(records: DataFrame, path: str, checkpoint: str, console: bool = True,
                  message: str = "all", timeout: float | None = None) -> StreamingQuery:
     """Alert records of every record to the console and a CSV alert folder,
     from one query and one checkpoint."""
@@ -40,8 +40,8 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str, console_rows: i
         batch.persist()
         try:
             sinks.write_csv_batch(batch, path, batch_id)
-            if console_rows != 0:
-                sinks.print_batch(batch, batch_id, console_rows)
+            if console:
+                sinks.print_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -49,7 +49,7 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str, console_rows: i
 
 
 def fan_out(records: DataFrame, csv_path: str, log_path: str, checkpoint: str,
-            console_rows: int | None = 20, timeout: float | None = None) -> StreamingQuery:
+            console: bool = True, timeout: float | None = None) -> StreamingQuery:
     """One read of the stream, one checkpoint, three outputs: console, the
     CSV alert folder and the text alert log of breaches. Each batch is
     persisted once and written to every output under its batch id."""
@@ -68,8 +68,8 @@ def fan_out(records: DataFrame, csv_path: str, log_path: str, checkpoint: str,
                 *[c for c in S.ALERT_RECORD_COLUMNS if c != "alert_message"],
                 F.col("first_message").alias("alert_message")).select(A.log_line_column())
             sinks.write_text_batch(lines, log_path, batch_id)
-            if console_rows != 0:
-                sinks.print_batch(batch.select(*S.ALERT_RECORD_COLUMNS), batch_id, console_rows)
+            if console:
+                sinks.print_batch(batch.select(*S.ALERT_RECORD_COLUMNS), batch_id)
         finally:
             batch.unpersist()
 
@@ -221,7 +221,7 @@ def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds:
 
 
 def alert_loop(records: DataFrame, path: str, checkpoint: str, idle_seconds: float | None = 60.0,
-               console_rows: int | None = 20, timeout: float | None = None) -> StreamingQuery:
+               console: bool = True, timeout: float | None = None) -> StreamingQuery:
     """The alert loop: defaults for absent fields, first-breach messages,
     one log line per record, and a snapshot of all records so far after
     every micro-batch (one folder per batch id, kept across restarts).
@@ -234,8 +234,8 @@ def alert_loop(records: DataFrame, path: str, checkpoint: str, idle_seconds: flo
         batch.persist()
         try:
             sinks.write_parquet_batch(batch, path, batch_id)
-            if console_rows != 0:
-                sinks.print_batch(A.alert_log_lines(batch), batch_id, console_rows)
+            if console:
+                sinks.print_batch(A.alert_log_lines(batch), batch_id)
         finally:
             batch.unpersist()
 

@@ -30,21 +30,12 @@ def write_parquet_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def print_batch(df: DataFrame, batch_id: int, rows: int | None = 20) -> None:
-    """Print a micro-batch untruncated. ``rows`` bounds what reaches the
-    driver; ``None`` prints the whole batch (small streams only)."""
-    n = rows if rows is not None else max(df.count(), 1)
+def print_batch(df: DataFrame, batch_id: int) -> None:
+    """Print every record of a micro-batch, one line each. Partitions come to the
+    driver one after the other, so that it never holds the whole batch."""
     print(f"-------- batch {batch_id} --------")
-    df.show(n, truncate=False)
-
-
-def console_sink(df: DataFrame, checkpoint: str, rows: int = 20):
-    """Start a console query printing each micro-batch untruncated.
-
-    The console sink sends printed rows through the driver; ``rows`` bounds
-    them per batch."""
-    return (df.writeStream.format("console").option("truncate", "false")
-            .option("numRows", str(rows)).option("checkpointLocation", checkpoint).start())
+    for row in df.toLocalIterator():
+        print(" | ".join("" if v is None else str(v) for v in row))
 
 
 def latest_per_key(spark: SparkSession, root: str, key: str, schema_cols: list[str]) -> DataFrame:

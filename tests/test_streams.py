@@ -53,9 +53,9 @@ def test_alert_stream_equals_batch_and_survives_restart(spark, src):
     second.append((81, 0, T0, None))
     write_batch(spark, src, "b1", first)
     out, cp = work_dir(spark, "alerts"), work_dir(spark, "cp")
-    jobs.alert_stream(stream_of(spark, src), out, cp, console_rows=0)
+    jobs.alert_stream(stream_of(spark, src), out, cp, console=False)
     write_batch(spark, src, "b2", second)
-    jobs.alert_stream(stream_of(spark, src), out, cp, console_rows=0)
+    jobs.alert_stream(stream_of(spark, src), out, cp, console=False)
     from sensorlake.plans.streams import ALERT_RECORD_SCHEMA, _read_csv
     got = _read_csv(spark, out, ALERT_RECORD_SCHEMA).drop("ingestion_time")
     batch = spark.createDataFrame(first + second, S.SENSOR_MESSAGES)
@@ -79,7 +79,7 @@ def test_fan_out_outputs_agree(spark, src):
     rows = rows_at(0, 30, T0)
     write_batch(spark, src, "b1", rows)
     out, cp = work_dir(spark, "fan"), work_dir(spark, "cp")
-    jobs.fan_out(stream_of(spark, src), f"{out}/csv", f"{out}/log", cp, console_rows=0)
+    jobs.fan_out(stream_of(spark, src), f"{out}/csv", f"{out}/log", cp, console=False)
     lines = spark.read.text(f"{out}/log").select(F.col("value").alias("line"))
     batch = spark.createDataFrame(rows, S.SENSOR_MESSAGES)
     want = A.alert_log_lines(A.filter_status(A.alert_records(D.decode_readings(batch, keep=[]), message="first")))
@@ -115,7 +115,7 @@ def test_late_record_dropped_by_windows_but_kept_by_alerts(spark, src):
     day_before = T0 - dt.timedelta(days=1)
     assert windows.where(F.col("window_start") < F.lit(day_before + dt.timedelta(hours=2))).count() == 0
     aout, acp = work_dir(spark, "alerts"), work_dir(spark, "cp")
-    jobs.alert_stream(stream_of(spark, src), aout, acp, console_rows=0)
+    jobs.alert_stream(stream_of(spark, src), aout, acp, console=False)
     assert spark.read.option("header", True).csv(aout).count() == 31
 
 
@@ -150,9 +150,9 @@ def test_current_state_ignores_older_records(spark, src):
 def test_alert_loop_snapshot_keeps_rows_across_restart(spark, src):
     write_batch(spark, src, "b1", rows_at(0, 10, T0))
     out, cp = work_dir(spark, "loop"), work_dir(spark, "cp")
-    jobs.alert_loop(stream_of(spark, src), out, cp, idle_seconds=None, console_rows=0)
+    jobs.alert_loop(stream_of(spark, src), out, cp, idle_seconds=None, console=False)
     write_batch(spark, src, "b2", rows_at(10, 5, T0) + [(15, 0, T0, b"[]")])
-    jobs.alert_loop(stream_of(spark, src), out, cp, idle_seconds=None, console_rows=0)
+    jobs.alert_loop(stream_of(spark, src), out, cp, idle_seconds=None, console=False)
     snap = spark.read.parquet(out)
     assert snap.count() == 16
     odd = snap.where("sensor_id = 0").first()
