@@ -24,6 +24,8 @@ SLOT_BITS = 22
 #: Words of the spans whose log-likelihood ratio is compared with the whole text's.
 SPAN = 8
 HELD_OUT = 2
+#: Up to so many labels are sent to every task, so that texts stay in place; more are joined.
+FEW_LABELS = 200_000
 
 
 def _contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -46,7 +48,8 @@ def log_ratios(docs: DataFrame, labels: DataFrame, discount: float = 4.0) -> Dat
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). Words
     without evidence beyond the discount have a ratio of 0 and are left out.
     """
-    known = docs.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+    labels = labels.select("doc_id", "toxic")
+    known = docs.join(F.broadcast(labels) if labels.count() <= FEW_LABELS else labels, "doc_id").select("text", "toxic")
     toxic = F.expr("before & 1")
     words = saved(map_texts(known, _contexts, "word long, before int").distinct()
                   .groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("ordinary")))
