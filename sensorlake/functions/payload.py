@@ -21,14 +21,20 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def payload_struct(payload: Column) -> Column:
-    """Parse the payload once into a struct of the four raw fields.
+def payload_elements(payload: Column) -> Column:
+    """Parse the payload once, as the first of two elements of a JSON array.
 
-    ``from_json`` returns null for anything that is not a JSON object (arrays,
-    scalars, blanks, truncated text) and keeps the fields that convert when
-    another field has the wrong type.
+    ``from_json`` ignores what follows a root object; inside an array, trailing
+    text is a syntax error and gives null, and a second value or a stray bracket
+    changes the number of elements, which :func:`reading_row` checks.
     """
-    return F.from_json(payload_text(payload), PAYLOAD_JSON, {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit("["), payload_text(payload), F.lit(",{}]"))
+    return F.from_json(wrapped, f"ARRAY<STRUCT<{PAYLOAD_JSON}>>", {"allowSingleQuotes": "false"})
+
+
+def json_number(value: Column) -> Column:
+    """The variant as a double, only when the JSON value is a number (or bare ``NaN``)."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
 
 
 def time_text(raw_time: Column) -> Column:
@@ -37,39 +43,24 @@ def time_text(raw_time: Column) -> Column:
                   F.variant_get(raw_time, "$", "string"))
 
 
-def parsed_row(parsed: Column) -> Column:
-    """A one-element array holding the decoded fields of an already parsed
-    payload (a column holding ``payload_struct``).
+def reading_row(elements: Column) -> Column:
+    """A one-element array holding the fields of a parsed payload (a column
+    holding ``payload_elements``), and ``is_object``: whether it was one valid
+    JSON object. The measures and the time are still variants.
 
     Exploding this array with ``inline`` yields exactly one row per record.
     The ``Generate`` node it creates is a barrier: Catalyst cannot push later
     filters below it, so the JSON text is parsed once per record instead of
     once per field and once more per predicate.
     """
-    null = F.lit(None)
-    fields = F.when(parsed.isNotNull(), F.struct(
-        parsed["sensor_id"].alias("sensor_id"),
-        parsed["temperature"].alias("temperature"),
-        parsed["humidity"].alias("humidity"),
-        parsed["timestamp"].alias("raw_time"),
-    )).otherwise(F.struct(
-        null.cast("int").alias("sensor_id"),
-        null.cast("double").alias("temperature"),
-        null.cast("double").alias("humidity"),
-        null.cast("variant").alias("raw_time"),
+    reading = F.when(F.size(elements) == 2, F.get(elements, F.lit(0)))
+    return F.array(F.struct(
+        reading["sensor_id"].alias("sensor_id"),
+        reading["temperature"].alias("raw_temperature"),
+        reading["humidity"].alias("raw_humidity"),
+        reading["timestamp"].alias("raw_time"),
+        reading.isNotNull().alias("is_object"),
     ))
-    return F.array(fields)
-
-
-def is_json_object(payload: Column) -> Column:
-    """True when the payload is valid UTF-8 text holding a JSON object.
-
-    ``from_json`` with a struct schema yields a struct of nulls, not a null,
-    for arrays and scalars, so the check parses into a string map instead:
-    every JSON value converts to text, so only a syntax error or a root that
-    is not an object gives null.
-    """
-    return F.coalesce(F.from_json(payload_text(payload), "MAP<STRING, STRING>", {"allowSingleQuotes": "false"}).isNotNull(), F.lit(False))
 
 
 def encode_payload(sensor_id: Column, temperature: Column, humidity: Column,

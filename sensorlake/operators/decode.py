@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.payload import encode_payload, is_json_object, parsed_row, payload_struct, time_text
+from sensorlake.functions.payload import encode_payload, json_number, payload_elements, reading_row, time_text
 
 READING_FIELDS = ["sensor_id", "temperature", "humidity", "timestamp"]
 
@@ -23,10 +23,11 @@ def decode_readings(messages: DataFrame, keep: list[str] | None = None,
     if keep is None:
         keep = [c for c in ("msg_offset",) if c in messages.columns]
     extra = ["is_object"] if with_object_flag else []
-    obj = [is_json_object(F.col(payload)).alias("is_object")] if with_object_flag else []
-    parsed = messages.select(*keep, payload_struct(F.col(payload)).alias("_parsed"), *obj)
-    rows = parsed.select(*keep, *extra, F.inline(parsed_row(F.col("_parsed"))))
-    return rows.select(*keep, "sensor_id", "temperature", "humidity",
+    parsed = messages.select(*keep, payload_elements(F.col(payload)).alias("_elements"))
+    rows = parsed.select(*keep, F.inline(reading_row(F.col("_elements"))))
+    return rows.select(*keep, "sensor_id",
+                       json_number(F.col("raw_temperature")).alias("temperature"),
+                       json_number(F.col("raw_humidity")).alias("humidity"),
                        time_text(F.col("raw_time")).alias("timestamp"), *extra)
 
 

@@ -120,8 +120,8 @@ def payload_digest(payload: Column) -> Column:
 
 
 def redelivery_flags(messages: DataFrame, window_seconds: int = 600,
-                     known_last: DataFrame | None = None) -> DataFrame:
-    """Records with a non-null payload, all columns kept, plus
+                     known: DataFrame | None = None) -> DataFrame:
+    """Records with a non-null payload, all columns kept, plus ``_digest`` and
     ``is_redelivery``: the previous record with the same payload bytes (by
     broker_time, then msg_offset) is at most ``window_seconds`` earlier.
 
@@ -134,24 +134,24 @@ def redelivery_flags(messages: DataFrame, window_seconds: int = 600,
     of digests. The records cross one shuffle; the aggregate and its join
     carry only digests and times.
 
-    ``known_last`` (``_digest``, ``_known_last``) supplies the last broker
-    time of payloads seen before these records, as a stream keeps between
-    micro-batches.
+    ``known`` (``_digest``, ``broker_time``, ``msg_offset``) holds records seen
+    before these, as a stream keeps between micro-batches. They count as
+    predecessors and are not returned.
     """
     w_us = window_seconds * 1_000_000
     cols = messages.columns
     keyed = messages.where(F.col("payload").isNotNull()).select(
-        *cols, payload_digest(F.col("payload")).alias("_digest"),
-        F.floor(F.unix_micros("broker_time") / F.lit(w_us)).alias("_bucket"))
+        *cols, payload_digest(F.col("payload")).alias("_digest"), F.lit(False).alias("_is_known"))
+    if known is not None:
+        keyed = keyed.unionByName(known.select("_digest", "broker_time", "msg_offset", F.lit(True).alias("_is_known")),
+                                  allowMissingColumns=True)
+    keyed = keyed.select("*", F.floor(F.unix_micros("broker_time") / F.lit(w_us)).alias("_bucket"))
     order = Window.partitionBy("_digest", "_bucket").orderBy("broker_time", "msg_offset")
-    with_prev = keyed.select("*", F.lag("broker_time").over(order).alias("_prev"))
+    with_prev = keyed.select("*", F.lag("broker_time").over(order).alias("_prev")).where(~F.col("_is_known"))
     last = (keyed.groupBy("_digest", "_bucket").agg(F.max("broker_time").alias("_last"))
             .select("_digest", (F.col("_bucket") + 1).alias("_bucket"), "_last"))
     joined = with_prev.join(last, ["_digest", "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_last"))
-    if known_last is not None:
-        joined = joined.join(known_last, "_digest", "left")
-        prev = F.coalesce(prev, F.col("_known_last"))
     gap = F.unix_micros("broker_time") - F.unix_micros(prev)
     return joined.select(*cols, "_digest", (prev.isNotNull() & (gap <= F.lit(w_us))).alias("is_redelivery"))
 
@@ -161,14 +161,3 @@ def drop_redeliveries(messages: DataFrame, window_seconds: int = 600) -> DataFra
     cols = messages.columns
     kept = redelivery_flags(messages, window_seconds).where(~F.col("is_redelivery")).select(*cols)
     return kept.unionByName(messages.where(F.col("payload").isNull()))
-
-
-def last_seen(flagged: DataFrame, known_last: DataFrame | None, horizon_seconds: int) -> DataFrame:
-    """Updated ``(_digest, _known_last)``: the latest broker time per payload
-    digest over earlier state and ``flagged`` records, keeping only entries
-    within ``horizon_seconds`` of the newest broker time seen."""
-    fresh = flagged.groupBy("_digest").agg(F.max("broker_time").alias("_known_last"))
-    both = fresh if known_last is None else fresh.unionByName(known_last)
-    merged = both.groupBy("_digest").agg(F.max("_known_last").alias("_known_last"))
-    newest = merged.agg(F.max("_known_last")).scalar()
-    return merged.where(F.col("_known_last") >= newest - F.make_dt_interval(secs=F.lit(horizon_seconds)))

@@ -134,7 +134,7 @@ def landed_lines(spark: SparkSession, folder: str, landing: str | None = None,
     if landing is None:
         return tables.landed_readings(spark, folder)
     parts = files.csv_scan(spark, landing, S.LANDING_CSV, fallback=fallback)
-    return parts.select(F.input_file_name().alias("source_file"), *S.LANDING_CSV.fieldNames())
+    return parts.select("source_file", *S.LANDING_CSV.fieldNames())
 
 
 def batch_etl_refresh(spark: SparkSession, folder: str, landing: str | None = None,

@@ -29,9 +29,10 @@ READING = T.StructType([
     T.StructField("timestamp", T.StringType()),
 ])
 
-# JSON layout used to decode payloads. The device time is read as VARIANT so
-# that only a JSON string is accepted as time text.
-PAYLOAD_JSON = "sensor_id INT, temperature DOUBLE, humidity DOUBLE, timestamp VARIANT"
+# JSON layout used to decode payloads. Measures and device time are read as
+# VARIANT, which keeps the JSON type: a quoted number is not a measure, and
+# only a JSON string is time text.
+PAYLOAD_JSON = "sensor_id: INT, temperature: VARIANT, humidity: VARIANT, timestamp: VARIANT"
 
 # Landing CSV file layout (header row, fields in this order).
 LANDING_CSV = T.StructType([

@@ -4,6 +4,8 @@ checkpoint paths, and returns the finished or running query."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +16,8 @@ from sensorlake.operators import alerts as A
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import reports as RP
-from sensorlake.operators.quality import last_seen, redelivery_flags
-from sensorlake.sources.files import CSV_WRITE_OPTIONS
+from sensorlake.operators.quality import redelivery_flags
+from sensorlake.sources.files import CSV_WRITE_OPTIONS, read_if_present
 from sensorlake.streaming import sinks
 from sensorlake.streaming.control import drain, run_until_idle
 
@@ -172,48 +174,57 @@ def read_current_state(spark, path: str) -> DataFrame:
     return best.select("sensor_id", *[F.col("_r")[c].alias(c) for c in CURRENT_STATE_COLUMNS[1:]])
 
 
-def _read_state(spark, root: str, before: int) -> DataFrame | None:
-    """The dedup state written by the latest batch before ``before``."""
-    try:
-        slots = spark.read.parquet(root)
-    except Exception:
-        return None
-    ids = [r[0] for r in slots.where(F.col("batch") < before).select("batch").distinct().collect()]
-    if not ids:
-        return None
-    return slots.where(F.col("batch") == max(ids)).select("_digest", "_known_last")
+#: A record that later ones may repeat. ``batch`` is the micro-batch that wrote the row.
+SEEN_RECORDS = "_digest BINARY, broker_time TIMESTAMP, msg_offset BIGINT, topic_partition INT, batch BIGINT"
 
 
 def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds: int = 600,
-                 timeout: float | None = None) -> StreamingQuery:
+                 longest_lag_seconds: int = 86_400, timeout: float | None = None) -> StreamingQuery:
     """Drop redeliveries: a record repeating a payload seen at most
     ``window_seconds`` of broker time earlier; null payloads pass.
 
     Each micro-batch runs the batch operator (``quality.redelivery_flags``)
-    seeded with the last broker time of every payload digest seen within the
-    horizon in earlier batches. That state is a small table of digests and
-    times kept in two alternating slots, each tagged with its batch id: a
-    replayed batch reads the same earlier slot and overwrites its own
-    outputs, so the result neither drops nor repeats records. The state
-    holds only digests seen within twice the window of the newest broker
-    time, so it is bounded by the window, not by the topic's history.
+    together with the digests and times of earlier records. A partition's
+    broker times only rise, so records more than the window older than the
+    newest one of the slowest partition can have no further repeats, and leave
+    the state. A partition that lags behind thus still meets its predecessors,
+    unless it lags by more than ``longest_lag_seconds``: a silent partition must
+    not hold the state for ever. A kept record stays kept when a lagging
+    partition later brings an older copy.
+
+    Every micro-batch writes its state to a folder of its own and reads the
+    newest one before it, so a replayed batch starts from the same state and
+    overwrites only its own outputs. Folders that this run wrote go once a later
+    batch no longer needs them.
     """
     cols = records.columns
     root = path.rstrip("/")
     state_root = f"{root}_state"
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = _read_state(spark, state_root, batch_id)
+        earlier = read_if_present(spark, state_root, SEEN_RECORDS).where(F.col("batch") < batch_id)
+        newest = earlier.agg(F.max("batch")).first()[0]
+        known = earlier.where(F.col("batch") == F.lit(newest)).drop("batch")
         flagged = redelivery_flags(batch, window_seconds, known).persist()
         try:
             kept = flagged.where(~F.col("is_redelivery")).select(*cols).unionByName(
                 batch.where(F.col("payload").isNull()).select(*cols))
             sinks.write_parquet_batch(kept, root, batch_id)
-            if not flagged.isEmpty():
-                state = last_seen(flagged, known, 2 * window_seconds)
-                (state.select("*", F.lit(batch_id).alias("batch")).write.mode("overwrite")
-                 .parquet(f"{state_root}/slot={batch_id % 2}"))
+            seen = known.unionByName(flagged.select(*known.columns))
+            slowest, fastest = seen.groupBy("topic_partition").agg(F.max("broker_time").alias("t")).agg(
+                F.min("t"), F.max("t")).first()
+            if fastest is not None:
+                needed = max(slowest, fastest - dt.timedelta(seconds=longest_lag_seconds))
+                oldest = F.lit(needed - dt.timedelta(seconds=window_seconds))
+                (seen.where(F.col("broker_time") >= oldest).write.mode("overwrite")
+                 .parquet(f"{state_root}/batch={batch_id}"))
+                # The batch before this one is committed, so only its state can be read again.
+                for done in [b for b in written if b < newest]:
+                    sinks.delete_folder(spark, f"{state_root}/batch={done}")
+                    written.remove(done)
+                written.append(batch_id)
         finally:
             flagged.unpersist()
 

@@ -30,6 +30,12 @@ def write_parquet_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote earlier in the same run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def print_batch(df: DataFrame, batch_id: int) -> None:
     """Print every record of a micro-batch, one line each. Partitions come to the
     driver one after the other, so that it never holds the whole batch."""

@@ -22,6 +22,12 @@ PAYLOADS = [
     (13, b"\xff\xfe\x00t\x00e"),
     (14, None),
     (15, b'{"Sensor_ID": 5, "sensor_id": 6}'),
+    (16, b'{"sensor_id": 3} trailing'),
+    (17, b"{'sensor_id': 3}"),
+    (18, b'{"sensor_id": 3}, {"sensor_id": 4}'),
+    (19, b'{"sensor_id": 3}]'),
+    (20, b'{"sensor_id": 8, "temperature": "NaN", "humidity": "Infinity"}'),
+    (21, b'{"sensor_id": 9, "temperature": true, "humidity": [1.5], "timestamp": {"a": 1}}'),
 ]
 
 
@@ -34,12 +40,14 @@ def test_decode_cases(spark):
     d = decoded(spark)
     assert tuple(d[1])[1:5] == (3, 25.41, 50.2, "2026-03-05 10:11:12")
     assert tuple(d[2])[1:5] == (3, 25.41, 50.2, "2026-03-05 10:11:12")
+    assert tuple(d[20])[1:5] == (8, None, None, None)
+    assert tuple(d[21])[1:5] == (9, None, None, None)
     assert (d[3].sensor_id, d[3].temperature, d[3].humidity, d[3].timestamp) == (None, None, 50.0, None)
     assert d[4].sensor_id is None and d[4].temperature != d[4].temperature and d[4].humidity is None
     assert d[4].timestamp == " 2026-03-05 10:11:12 "
     assert (d[5].sensor_id, d[5].temperature) == (None, -273.15)
     assert (d[6].sensor_id, d[6].humidity) == (None, 127.0)
-    for k in (7, 8, 9, 10, 11, 12, 13, 14):
+    for k in (7, 8, 9, 10, 11, 12, 13, 14, 16, 17, 18, 19):
         assert (d[k].sensor_id, d[k].temperature, d[k].humidity, d[k].timestamp) == (None,) * 4, k
         assert d[k].is_object is False, k
     assert d[15].sensor_id == 6

@@ -14,15 +14,18 @@ from sensorlake.sources import files
 LINES = [("1", "25.4", "50", "2024-02-29 10:00:00"), ("4", "45", "95", "2024-02-29 11:00:00")]
 
 
-def test_csv_scan_checks_headers_and_falls_back(spark):
+def test_csv_scan_reads_by_header_name_and_falls_back(spark):
     root = work_dir(spark, "landing")
     spark.createDataFrame(LINES, S.LANDING_CSV).write.option("header", True).csv(f"{root}/ok")
     good = files.csv_scan(spark, f"{root}/ok", S.LANDING_CSV)
-    assert sorted(tuple(r) for r in good.collect()) == sorted(LINES)
+    assert sorted(tuple(r) for r in good.drop("source_file").collect()) == sorted(LINES)
     swapped = spark.createDataFrame(LINES, S.LANDING_CSV).select("temperature", "sensor_id", "humidity", "timestamp")
     swapped.write.option("header", True).csv(f"{root}/swapped")
-    with pytest.raises(Exception):
-        files.csv_scan(spark, f"{root}/swapped", S.LANDING_CSV).collect()
+    both = files.csv_scan(spark, f"{root}/{{ok,swapped}}", S.LANDING_CSV).drop("source_file")
+    assert sorted(tuple(r) for r in both.collect()) == sorted(LINES * 2)
+    good.drop("humidity", "source_file").write.option("header", True).csv(f"{root}/short")
+    with pytest.raises(ValueError, match="no header"):
+        files.csv_scan(spark, f"{root}/short", S.LANDING_CSV)
     fallback = files.csv_scan(spark, f"{root}/missing", S.LANDING_CSV, fallback=f"{root}/ok")
     assert fallback.count() == 2
 

@@ -135,6 +135,22 @@ def test_stream_dedup_matches_batch_across_batches(spark, src):
     assert got == want == [0, 2, 4, 5, 7, 9]
 
 
+def test_stream_dedup_over_lagging_partition_null_batch_and_restart(spark, src):
+    p, hour = payload(1, 20.0, 50.0, "2026-03-05 10:00:00"), dt.timedelta(hours=1)
+    batches = [[(0, 0, T0 + 2 * hour, p), (1, 1, T0 - hour, b"x")],
+               [(2, 0, T0 + 2 * hour, None)],
+               [(3, 1, T0, p), (4, 0, T0 + 2 * hour + dt.timedelta(seconds=9), p)],
+               [(5, 1, T0 + dt.timedelta(seconds=600), p), (6, 1, T0 + 2 * hour, None)]]
+    out, cp = work_dir(spark, "dedup"), work_dir(spark, "cp")
+    for i, rows in enumerate(batches):
+        write_batch(spark, src, f"b{i}", rows)
+        if i != 1:  # two batches in one of the runs
+            jobs.dedup_stream(stream_of(spark, src), out, cp)
+    got = sorted(r.msg_offset for r in spark.read.parquet(out).collect())
+    every = spark.createDataFrame([r for rows in batches for r in rows], S.SENSOR_MESSAGES)
+    assert got == sorted(r.msg_offset for r in Q.drop_redeliveries(every).collect()) == [0, 1, 2, 3, 6]
+
+
 def test_current_state_ignores_older_records(spark, src):
     new = [(0, 0, T0, payload(1, 30.0, 50.0, "2026-03-05 10:00:00"))]
     old = [(1, 0, T0 + dt.timedelta(minutes=1), payload(1, 99.0, 50.0, "2026-03-04 10:00:00"))]
