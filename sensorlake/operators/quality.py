@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions.text_casts import text_to_time
 
@@ -103,9 +104,9 @@ def split_table(decoded: DataFrame) -> DataFrame:
     )
 
 
-def read_split(spark, root: str) -> tuple[DataFrame, DataFrame]:
-    """(readings, quarantine) read back from a table written by ``split_table``."""
-    t = spark.read.parquet(root)
+def read_split(spark, root: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(readings, quarantine) read back from a table that ``split_table`` gave with ``schema``."""
+    t = spark.read.schema(schema).parquet(root)
     readings = t.where(F.col("side") == "readings").select(
         "msg_offset", "sensor_id", "temperature", "humidity", "timestamp", "event_time")
     quarantine = t.where(F.col("side") == "quarantine").select("msg_offset", "payload", "reason")

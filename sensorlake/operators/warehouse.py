@@ -2,8 +2,8 @@
 and the star join the dashboard reads.
 
 Dimension tables are small (one row per day, per location, per sensor) and
-the fact is large, so joins aggregate or project the fact first and only
-broadcast a dimension after checking its size.
+the fact is large, so joins aggregate or project the fact first and leave it to
+adaptive execution to broadcast a dimension by its measured size.
 """
 
 from __future__ import annotations
@@ -18,17 +18,6 @@ from sensorlake import schemas as S
 from sensorlake.operators.curate import date_id_column
 from sensorlake.operators.sequence import dense_positions
 
-# Dimensions up to this many rows are broadcast to the join; larger ones are
-# left to the planner, whose adaptive execution measures them at run time.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Seed rows of the warehouse's original DDL: three sensors and three locations.
 SEED_SENSORS = [
     (1, "Sensor 1", "Temperature", "DHT22", "Active"),
@@ -224,16 +213,12 @@ def fk_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def star_join(fact: DataFrame, dim_sensor: DataFrame, dim_date_: DataFrame,
               dim_location: DataFrame) -> DataFrame:
     """Every fact row with its sensor, date and location attributes; left
-    joins keep facts without a dimension row. The date and location
-    dimensions are broadcast after a size check; the sensor dimension grows
-    with the fleet and is broadcast only when its size allows."""
+    joins keep facts without a dimension row."""
     f = fact.drop("ingestion_time")
     s = dim_sensor.select("sensor_id", "sensor_name", "sensor_type", "model", "status")
     d = dim_date_.select("date_id", "date_value", "day_name")
     loc = dim_location.select("location_id", "location_name", "building", "floor", "room")
-    out = (f.join(sized_broadcast(s), "sensor_id", "left")
-            .join(sized_broadcast(d), "date_id", "left")
-            .join(sized_broadcast(loc), "location_id", "left"))
+    out = f.join(s, "sensor_id", "left").join(d, "date_id", "left").join(loc, "location_id", "left")
     return out.select(
         "reading_id", "sensor_id", "date_id", "location_id", "temperature", "humidity",
         "anomaly_flag", "data_quality_score", "sensor_name", "sensor_type", "model", "status",

@@ -81,8 +81,9 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     read and decoded once."""
     from sensorlake.session import work_dir
     root = work_dir(spark, "quarantine")
-    Q.split_table(_decoded_with_payload(spark, folder)).write.partitionBy("side").parquet(root)
-    readings, quarantine = Q.read_split(spark, root)
+    split = Q.split_table(_decoded_with_payload(spark, folder))
+    split.write.partitionBy("side").parquet(root)
+    _, quarantine = Q.read_split(spark, root, split.schema)
     return quarantine
 
 

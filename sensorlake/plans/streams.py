@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from sensorlake import schemas as S
 from sensorlake.session import work_dir
 from sensorlake.sources import tables
-from sensorlake.sources.files import CSV_READ_OPTIONS
+from sensorlake.sources.files import CSV_READ_OPTIONS, read_if_present
 from sensorlake.streaming import jobs
 from sensorlake.streaming.sinks import latest_per_key
 
@@ -86,7 +86,7 @@ def windowed_sensor_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "curated-stream")
     jobs.curated_stream(tables.message_stream(spark, folder), out, cp)
-    return spark.read.parquet(out).select(*S.CURATED_COLUMNS)
+    return read_if_present(spark, out, S.CURATED_BY_DATE).select(*S.CURATED_COLUMNS)
 
 
 def sensor_current_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ that fails before its manifest leaves no visible change.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ DDL = {
 }
 
 
+def stored_schema(name: str) -> str:
+    """The columns of a warehouse table as its Parquet files hold them."""
+    return re.sub(r"VARCHAR\(\d+\)", "STRING", DDL[name])
+
+
 class Warehouse:
     """Paths and catalog entries of one warehouse folder."""
 
@@ -68,7 +74,8 @@ class Warehouse:
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(stored_schema(name)) if name in DDL else self.spark.read
+        return reader.parquet(self.path(name))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
@@ -77,13 +84,6 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return wh
 
 
-def fact_from_curated(cur: DataFrame, now: dt.datetime | None = None,
-                      sensor_locations: DataFrame | None = None) -> DataFrame:
-    """Number curated rows (which keep their range flags) and build the fact."""
-    numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id")
-    return W.fact_readings(numbered, now=now, sensor_locations=sensor_locations)
-
-
 class OrphanFactsError(RuntimeError):
     """Raised by a refresh with ``on_orphan='fail'`` when facts name unknown sensors."""
 
@@ -93,8 +93,9 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
                       on_orphan: str = "keep") -> DataFrame:
     """Full refresh from landed lines: curated export, dim_date and the fact.
 
-    The curated table is written first, in time order, so it exists even if
-    a later load fails. Every output is overwritten; a rerun replaces, never
+    The lines are curated, sorted and numbered once; all outputs come from that
+    result. The curated table is written first, in time order, so it exists even
+    if a later load fails. Every output is overwritten; a rerun replaces, never
     appends. Returns the fact as loaded.
 
     With ``dim_sensor`` given, facts whose sensor it lacks are kept
@@ -106,22 +107,19 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
         raise ValueError("on_orphan must be 'keep', 'quarantine' or 'fail'")
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     cur = C.curated_readings(landed.select("sensor_id", "temperature", "humidity", "timestamp"),
-                             keep_flags=True).persist()
-    try:
-        files.csv_export(C.sort_by_time(cur.select(*S.CURATED_COLUMNS)), wh.path("curated_readings_csv"))
-        wh.overwrite("dim_date", W.dim_date(cur))
-        fact = fact_from_curated(cur, now)
-        if dim_sensor is not None and on_orphan != "keep":
-            fact = fact.checkpoint(eager=True)
-            fact, orphans = W.split_orphans(fact, dim_sensor)
-            if on_orphan == "fail":
-                if not orphans.isEmpty():
-                    raise OrphanFactsError("facts name sensors missing from dim_sensor; see fk_orphans")
-            else:
-                wh.overwrite("fact_orphans", orphans)
-        wh.overwrite("fact_sensor_readings", fact, partition_by="date_id")
-    finally:
-        cur.unpersist()
+                             keep_flags=True)
+    numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id")
+    files.csv_export(numbered.select(*S.CURATED_COLUMNS), wh.path("curated_readings_csv"))
+    wh.overwrite("dim_date", W.dim_date(numbered))
+    fact = W.fact_readings(numbered, now=now)
+    if dim_sensor is not None and on_orphan != "keep":
+        fact, orphans = W.split_orphans(fact, dim_sensor)
+        if on_orphan == "fail":
+            if not orphans.isEmpty():
+                raise OrphanFactsError("facts name sensors missing from dim_sensor; see fk_orphans")
+        else:
+            wh.overwrite("fact_orphans", orphans)
+    wh.overwrite("fact_sensor_readings", fact, partition_by="date_id")
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
 
 
@@ -149,12 +147,17 @@ def batch_etl_refresh(spark: SparkSession, folder: str, landing: str | None = No
     return fact
 
 
-def build_fact_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The reading fact with location_id from each sensor's current registration."""
+def build_fact_readings(spark: SparkSession, folder: str, number: bool = True) -> DataFrame:
+    """The reading fact with location_id from each sensor's current registration.
+
+    Numbering sorts all rows; counts over the fact do without (``number=False``
+    leaves reading_id null)."""
     regs = W.current_registrations(tables.sensors(spark, folder))
     locs = regs.select(F.col("sensor_id"), F.col("location_id").try_cast("int").alias("location_id"))
     cur = curation.curated(spark, folder, keep_flags=True)
-    return fact_from_curated(cur, sensor_locations=locs).select(*S.FACT_COLUMNS)
+    numbered = (dense_positions(cur, S.CURATED_ORDER, name="reading_id") if number
+                else cur.withColumn("reading_id", F.lit(None).cast("bigint")))
+    return W.fact_readings(numbered, sensor_locations=locs).select(*S.FACT_COLUMNS)
 
 
 def load_dim_sensor(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +186,8 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return s.unionByName(loc)
 
 
-def _star_inputs(spark: SparkSession, folder: str):
-    fact = build_fact_readings(spark, folder)
+def _star_inputs(spark: SparkSession, folder: str, number: bool = False):
+    fact = build_fact_readings(spark, folder, number)
     dim_s, _ = W.split_dim_sensor(tables.sensors(spark, folder))
     dim_l, _ = W.split_dim_location(tables.locations(spark, folder))
     dim_d = W.dim_date(curation.curated(spark, folder))
@@ -197,7 +200,7 @@ def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
-    return W.star_join(*_star_inputs(spark, folder))
+    return W.star_join(*_star_inputs(spark, folder, number=True))
 
 
 def anomaly_rate_by_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,8 +211,7 @@ def anomaly_rate_by_location(spark: SparkSession, folder: str) -> DataFrame:
     per_loc = fact.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("anomaly_flag") == "Anomaly").alias("anomalies"))
-    placed = per_loc.join(W.sized_broadcast(dim_l.select("location_id", "building", "floor")),
-                          "location_id", "left")
+    placed = per_loc.join(dim_l.select("location_id", "building", "floor"), "location_id", "left")
     rolled = placed.rollup("building", "floor").agg(
         F.sum("readings").alias("readings"), F.sum("anomalies").alias("anomalies"),
         F.grouping_id().alias("_gid"))
@@ -249,22 +251,14 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
-def read_fact_ranges(wh: Warehouse, partitions: int | None = None) -> DataFrame:
-    """Read the fact back as parallel reading_id ranges (``partitions`` of
-    them, or as many as the planner chooses)."""
-    fact = wh.read("fact_sensor_readings")
-    if partitions:
-        return fact.repartitionByRange(partitions, "reading_id")
-    return fact.repartitionByRange("reading_id")
-
-
 def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the warehouse, read the fact back in key ranges and export
-    the eight-column snapshot as headered UTF-8 CSV; returns the export as
-    read back."""
+    """Refresh the warehouse, read the fact back and export the eight-column
+    snapshot as headered UTF-8 CSV; returns the export as read back.
+
+    The fact's files hold one day each and ids rise with time, so its parallel
+    read already goes by ranges of reading_id."""
     wh = _new_warehouse(spark)
-    refresh_warehouse(spark, wh, tables.landed_readings(spark, folder))
-    snap = read_fact_ranges(wh).select(*S.FACT_SNAPSHOT_COLUMNS)
+    snap = refresh_warehouse(spark, wh, tables.landed_readings(spark, folder)).select(*S.FACT_SNAPSHOT_COLUMNS)
     out = wh.path("fact_snapshot_csv")
     files.csv_export(snap, out)
     return files.csv_read_back(spark, out, SNAPSHOT_SCHEMA)
@@ -273,38 +267,44 @@ def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
+#: Files loaded so far, with the run that loaded them and the highest id given up to then.
+MANIFEST = "source_file STRING, max_reading_id BIGINT, run INT"
+
+
 def incremental_load(spark: SparkSession, wh: Warehouse, landed: DataFrame,
-                     now: dt.datetime | None = None) -> str | None:
+                     now: dt.datetime | None = None) -> int | None:
     """Load the landing files of ``landed`` not loaded before.
 
-    The run's facts are written as their own batch folder, dim_date as a new
-    version, and the run is committed by writing its manifest (the loaded
-    file names) last. Readers see committed runs only, so a run that fails
-    part-way leaves the warehouse as it was. Returns the run id, or None
-    when there was nothing new.
+    Runs are numbered 1, 2, ... The run's facts are written as their own batch
+    folder, dim_date as a new version, and the run is committed by writing its
+    manifest (the loaded file names) last. Readers see committed runs only, so a
+    run that fails part-way leaves the warehouse as it was; the next one takes
+    its number and overwrites what it left. One load may run at a time. Returns
+    the run's number, or None when there was nothing new.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    run = f"{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    loaded = loaded_files(spark, wh)
-    new_lines = landed.join(loaded, "source_file", "left_anti") if loaded is not None else landed
-    new_files = new_lines.select("source_file").distinct()
-    if new_files.isEmpty():
-        return None
-    cur = C.curated_readings(new_lines.select("sensor_id", "temperature", "humidity", "timestamp"),
-                             keep_flags=True)
-    base = max_reading_id(spark, wh)
-    numbered = dense_positions(cur, S.CURATED_ORDER, name="_pos")
-    numbered = numbered.select("*", (F.col("_pos") + F.lit(base)).alias("reading_id")).drop("_pos")
-    top = numbered.agg(F.max("reading_id")).first()[0] or base
-    fact = W.fact_readings(numbered, now=now)
-    fact.write.mode("overwrite").partitionBy("date_id").parquet(wh.path(f"fact_batches/run={run}"))
-    new_days = W.dim_date(cur)
-    old_days = committed_dim_date(spark, wh)
-    days = new_days if old_days is None else _merge_days(old_days, new_days)
-    days.write.mode("overwrite").parquet(wh.path(f"dim_date_versions/run={run}"))
-    new_files.select("source_file", F.lit(run).alias("run"), F.lit(top).cast("bigint").alias("max_reading_id")) \
-        .write.mode("overwrite").parquet(wh.path(f"manifest/run={run}"))
-    return run
+    loaded = files.read_if_present(spark, wh.path("manifest"), MANIFEST)
+    last, base = loaded.agg(F.coalesce(F.max("run"), F.lit(0)), F.coalesce(F.max("max_reading_id"), F.lit(0))).first()
+    new_lines = landed.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
+    new_files = new_lines.select("source_file").distinct().persist()
+    try:
+        if new_files.isEmpty():
+            return None
+        run = last + 1
+        cur = C.curated_readings(new_lines.select("sensor_id", "temperature", "humidity", "timestamp"),
+                                 keep_flags=True)
+        numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id").withColumn(
+            "reading_id", F.col("reading_id") + F.lit(base))
+        top = numbered.agg(F.max("reading_id")).first()[0] or base
+        (W.fact_readings(numbered, now=now).write.mode("overwrite").partitionBy("date_id")
+         .parquet(wh.path(f"fact_batches/run={run}")))
+        days = _merge_days(committed_dim_date(spark, wh), W.dim_date(numbered))
+        days.write.mode("overwrite").parquet(wh.path(f"dim_date_versions/run={run}"))
+        (new_files.select("source_file", F.lit(top).cast("bigint").alias("max_reading_id"))
+         .write.mode("overwrite").parquet(wh.path(f"manifest/run={run}")))
+        return run
+    finally:
+        new_files.unpersist()
 
 
 def _merge_days(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -317,44 +317,21 @@ def _merge_days(old: DataFrame, new: DataFrame) -> DataFrame:
                          for c in S.DIM_DATE_COLUMNS])
 
 
-def _committed_runs(spark: SparkSession, wh: Warehouse) -> list[str]:
-    try:
-        m = spark.read.parquet(wh.path("manifest"))
-    except Exception:
-        return []
-    return [r["run"] for r in m.select("run").distinct().collect()]
+def last_run(spark: SparkSession, wh: Warehouse) -> int:
+    """The number of the last committed run, 0 before the first."""
+    return files.read_if_present(spark, wh.path("manifest"), MANIFEST).agg(F.max("run")).first()[0] or 0
 
 
-def loaded_files(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    try:
-        return spark.read.parquet(wh.path("manifest")).select("source_file").distinct()
-    except Exception:
-        return None
-
-
-def committed_fact(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    runs = _committed_runs(spark, wh)
-    if not runs:
-        return None
-    fact = spark.read.parquet(wh.path("fact_batches"))
-    return fact.where(F.col("run").isin(runs)).select(*S.FACT_COLUMNS)
+def committed_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The facts of all committed runs."""
+    fact = files.read_if_present(spark, wh.path("fact_batches"), stored_schema("fact_sensor_readings") + ", run INT")
+    return fact.where(F.col("run") <= last_run(spark, wh)).select(*S.FACT_COLUMNS)
 
 
-def committed_dim_date(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    runs = sorted(_committed_runs(spark, wh))
-    if not runs:
-        return None
-    return spark.read.parquet(wh.path(f"dim_date_versions/run={runs[-1]}")).select(*S.DIM_DATE_COLUMNS)
-
-
-def max_reading_id(spark: SparkSession, wh: Warehouse) -> int:
-    """The highest reading_id given so far, from the run manifests (each
-    records its run's highest id), so no run scans the fact."""
-    try:
-        m = spark.read.parquet(wh.path("manifest"))
-    except Exception:
-        return 0
-    return int(m.agg(F.coalesce(F.max("max_reading_id"), F.lit(0))).first()[0])
+def committed_dim_date(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """dim_date as the last committed run left it."""
+    days = files.read_if_present(spark, wh.path("dim_date_versions"), stored_schema("dim_date") + ", run INT")
+    return days.where(F.col("run") == last_run(spark, wh)).select(*S.DIM_DATE_COLUMNS)
 
 
 def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,10 @@ CURATED_COLUMNS = [
     "timestamp", "sensor_id", "temperature", "humidity", "anomaly_flag", "data_quality_score",
 ]
 
+# The curated table as a stream writes it, one folder per date.
+CURATED_BY_DATE = ("timestamp TIMESTAMP, sensor_id INT, temperature DOUBLE, humidity DOUBLE, "
+                   "anomaly_flag STRING, data_quality_score INT, date_id INT")
+
 FACT_COLUMNS = [
     "reading_id", "sensor_id", "date_id", "location_id", "temperature", "humidity",
     "temp_anomaly", "humidity_anomaly", "anomaly_flag", "data_quality_score", "ingestion_time",

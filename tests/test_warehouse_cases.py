@@ -10,6 +10,7 @@ from sensorlake import schemas as S
 from sensorlake.operators import curate as C
 from sensorlake.operators import warehouse as W
 from sensorlake.plans import warehouse as PW
+from sensorlake.session import work_dir
 
 LINES = [
     ("a.csv", "3.0", " 25.410 ", "50", "2024-02-29 23:59:59"),
@@ -93,7 +94,7 @@ def test_limits_quarantine(spark):
 
 def test_refresh_twice_gives_equal_tables(spark):
     now = dt.datetime(2026, 3, 1, 12, 0, 0)
-    wh = PW.Warehouse(spark, __import__("sensorlake.session", fromlist=["work_dir"]).work_dir(spark, "wh"), "wh_t")
+    wh = PW.Warehouse(spark, work_dir(spark, "wh"), "wh_t")
     wh.create()
     first = PW.refresh_warehouse(spark, wh, lines(spark), now=now).orderBy("reading_id").collect()
     days1 = wh.read("dim_date").orderBy("date_id").collect()
@@ -106,7 +107,7 @@ def test_refresh_twice_gives_equal_tables(spark):
 
 
 def test_incremental_equals_full(spark):
-    wh = PW.Warehouse(spark, __import__("sensorlake.session", fromlist=["work_dir"]).work_dir(spark, "wh"), "wh_i")
+    wh = PW.Warehouse(spark, work_dir(spark, "wh"), "wh_i")
     df = lines(spark)
     PW.incremental_load(spark, wh, df.where(F.col("source_file") == "a.csv"))
     PW.incremental_load(spark, wh, df)
@@ -121,6 +122,28 @@ def test_incremental_equals_full(spark):
     assert hours[20240229] == 7
 
 
+def test_empty_landing_gives_empty_tables(spark):
+    wh = PW.Warehouse(spark, work_dir(spark, "wh"), "wh_e")
+    wh.create()
+    none = lines(spark).where("sensor_id = '2'")  # no line of this sensor survives curation
+    assert PW.refresh_warehouse(spark, wh, none).columns == S.FACT_COLUMNS
+    assert wh.read("fact_sensor_readings").isEmpty() and wh.read("dim_date").isEmpty()
+    assert PW.committed_fact(spark, wh).isEmpty()
+    assert PW.incremental_load(spark, wh, none) == 1 and PW.committed_fact(spark, wh).isEmpty()
+
+
+def test_failed_run_leaves_no_trace(spark):
+    wh = PW.Warehouse(spark, work_dir(spark, "wh"), "wh_f")
+    a = lines(spark).where("source_file = 'a.csv'")
+    assert PW.incremental_load(spark, wh, a) == 1
+    # What a run leaves that stops before its manifest.
+    spark.read.parquet(wh.path("fact_batches/run=1")).write.partitionBy("date_id").parquet(wh.path("fact_batches/run=2"))
+    assert PW.committed_fact(spark, wh).count() == 3
+    assert PW.incremental_load(spark, wh, lines(spark)) == 2
+    assert PW.committed_fact(spark, wh).count() == 4
+    assert PW.committed_dim_date(spark, wh).count() == 2
+
+
 def test_weekly_runs_equal_full_refresh(spark, sf0001):
     cols = [c for c in S.FACT_COLUMNS if c not in ("reading_id", "ingestion_time")]
     inc = PW.incremental_warehouse_load(spark, sf0001)
