@@ -63,58 +63,51 @@ def accuracy(scored: DataFrame, truth: str = "anomaly_flag", predicted: str = "p
 
 
 class ResidualRegressor:
-    """Temperature regressor: each sensor's mean training temperature (the
-    sensor as a category, target-encoded; the overall mean for sensors not
-    seen in training) plus a ridge regression of the residual on time
-    features and lagged values. The ridge strength is chosen on the last
-    days of the training period; a strong penalty reduces the model to the
-    per-sensor means, so it does not do worse than that baseline."""
-
-    def __init__(self, sensor_means: DataFrame, overall_mean: float, model: PipelineModel,
-                 features: list[str], fill: dict[str, float]):
+    """Regressor of one measure (``target``): each sensor's mean over the training
+    rows (the overall mean for sensors not seen in training), plus a correction
+    where that is worth it: a ridge regression of the residual on time features
+    and lagged values."""
+
+    def __init__(self, sensor_means: DataFrame, overall_mean: float, model: PipelineModel | None,
+                 features: list[str], fill: dict[str, float], target: str = "temperature", corrected: bool = True):
         self.sensor_means, self.overall_mean = sensor_means, overall_mean
         self.model, self.features, self.fill = model, features, fill
-
-    @staticmethod
-    def _means(train: DataFrame) -> tuple[DataFrame, float]:
-        """Per-sensor mean training temperature (one row per sensor) and the
-        overall mean."""
-        means = train.groupBy("sensor_id").agg(F.avg("temperature").alias("sensor_mean"))
-        overall = train.agg(F.avg("temperature")).first()[0]
-        return means, float(overall if overall is not None else 0.0)
+        self.target, self.corrected = target, corrected
 
     @classmethod
-    def fit(cls, train: DataFrame, features: list[str], reg_params=(0.0, 1.0, 1e6),
-            validation_days: int = 3, ts: str = "timestamp") -> ResidualRegressor:
-        """Choose the ridge strength on the last ``validation_days`` of
-        ``train``, then refit on all of it. The training rows are cached for
-        the candidate fits, which each take one pass (normal equations)."""
-        train = train.select(ts, "sensor_id", "temperature", *features).persist()
+    def fit(cls, train: DataFrame, features: list[str], target: str = "temperature", ridge: float = 1.0,
+            validation_days: int = 3, periods: int = 3, least_gain: float = 0.01,
+            ts: str = "timestamp") -> ResidualRegressor:
+        """Fit on all of ``train``. The correction is used only if it lowers the error
+        of the plain means by the share ``least_gain`` in each of the last
+        ``periods`` periods of ``validation_days`` days, every time fitted on the
+        rows before the period: a few extreme readings can make it win once by chance."""
+        train = train.select(ts, "sensor_id", target, *features).persist()
         try:
             fill = train.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
             fill = {c: float(v) if v is not None else 0.0 for c, v in fill.items()}
-            fit_part, val_part = time_split(train, validation_days, ts)
-            best, best_rmse = None, None
-            for reg in reg_params:
-                cand = cls._fit_once(fit_part, features, fill, reg)
-                rmse = cand.rmse(val_part)
-                if rmse is not None and (best_rmse is None or rmse < best_rmse):
-                    best, best_rmse = reg, rmse
-            final = cls._fit_once(train, features, fill, best if best is not None else reg_params[-1])
+            final = cls._fit_once(train, features, fill, target, ridge)
+            earlier = train
+            for _ in range(periods):
+                earlier, period = time_split(earlier, validation_days, ts)
+                if earlier.isEmpty() or not cls._fit_once(earlier, features, fill, target, ridge).gains(
+                        period, least_gain):
+                    final.corrected = False
+                    break
             final.sensor_means = final.sensor_means.checkpoint(eager=True)
             return final
         finally:
             train.unpersist()
 
     @classmethod
-    def _fit_once(cls, train: DataFrame, features: list[str], fill: dict[str, float],
-                  reg: float) -> ResidualRegressor:
-        means, overall = cls._means(train)
-        shell = cls(means, overall, None, features, fill)
-        prepared = shell._prepare(train).select(
-            *features, (F.col("temperature") - F.col("sensor_mean")).alias("residual"))
+    def _fit_once(cls, train: DataFrame, features: list[str], fill: dict[str, float], target: str,
+                  ridge: float) -> ResidualRegressor:
+        means = train.groupBy("sensor_id").agg(F.avg(target).alias("sensor_mean"))
+        overall = train.agg(F.avg(target)).first()[0]
+        shell = cls(means, float(overall if overall is not None else 0.0), None, features, fill, target)
+        prepared = shell._prepare(train).select(*features, (F.col(target) - F.col("sensor_mean")).alias("residual"))
         assembler = VectorAssembler(inputCols=features, outputCol="features")
-        lr = LinearRegression(featuresCol="features", labelCol="residual", regParam=reg, elasticNetParam=0.0,
+        lr = LinearRegression(featuresCol="features", labelCol="residual", regParam=ridge, elasticNetParam=0.0,
                               standardization=True, solver="normal")
         shell.model = Pipeline(stages=[assembler, lr]).fit(prepared)
         return shell
@@ -125,37 +118,45 @@ class ResidualRegressor:
         return joined.select(*df.columns,
                              F.coalesce("sensor_mean", F.lit(self.overall_mean)).alias("sensor_mean"))
 
-    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+    def gains(self, df: DataFrame, least_gain: float) -> bool:
+        """Whether the correction lowers the error of the plain means over ``df`` by that share."""
         scored = self.model.transform(self._prepare(df))
-        return scored.select(*df.columns, (F.col("sensor_mean") + F.col("prediction")).alias(out))
+        residual = F.col(self.target) - F.col("sensor_mean")
+        plain, corrected = scored.agg(F.sqrt(F.avg(F.pow(residual, 2))),
+                                      F.sqrt(F.avg(F.pow(residual - F.col("prediction"), 2)))).first()
+        return plain is not None and corrected < (1 - least_gain) * plain
 
-    def rmse(self, df: DataFrame) -> float | None:
-        r = self.predict(df, "_p").agg(F.sqrt(F.avg(F.pow(F.col("temperature") - F.col("_p"), 2)))).first()[0]
-        return r
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        prepared = self._prepare(df)
+        if not self.corrected:
+            return prepared.select(*df.columns, F.col("sensor_mean").alias(out))
+        return self.model.transform(prepared).select(
+            *df.columns, (F.col("sensor_mean") + F.col("prediction")).alias(out))
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/residual_model")
         self.sensor_means.write.mode("overwrite").parquet(f"{path}/sensor_means")
         spark = self.sensor_means.sparkSession
-        spark.createDataFrame([(self.overall_mean, self.features, self.fill)],
-                              "overall_mean double, features array<string>, fill map<string,double>") \
+        spark.createDataFrame([(self.overall_mean, self.features, self.fill, self.target, self.corrected)],
+                              "overall_mean double, features array<string>, fill map<string,double>, "
+                              "target string, corrected boolean") \
             .write.mode("overwrite").parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ResidualRegressor:
         meta = spark.read.parquet(f"{path}/meta").first()
         return cls(spark.read.parquet(f"{path}/sensor_means"), meta["overall_mean"],
-                   PipelineModel.load(f"{path}/residual_model"), list(meta["features"]), dict(meta["fill"]))
+                   PipelineModel.load(f"{path}/residual_model"), list(meta["features"]), dict(meta["fill"]),
+                   meta["target"], meta["corrected"])
 
 
-def baseline_rmse(train: DataFrame, test: DataFrame) -> float | None:
-    """RMSE of predicting each sensor's mean training temperature (the
+def baseline_rmse(train: DataFrame, test: DataFrame, target: str = "temperature") -> float | None:
+    """RMSE of predicting each sensor's mean of the training rows (the
     overall training mean for sensors absent from training)."""
-    means = train.groupBy("sensor_id").agg(F.avg("temperature").alias("_m"))
-    overall = train.agg(F.avg("temperature")).scalar()
-    j = test.join(means, "sensor_id", "left").select(
-        "temperature", F.coalesce("_m", overall).alias("_p"))
-    return j.agg(F.sqrt(F.avg(F.pow(F.col("temperature") - F.col("_p"), 2)))).first()[0]
+    means = train.groupBy("sensor_id").agg(F.avg(target).alias("_m"))
+    overall = train.agg(F.avg(target)).scalar()
+    j = test.join(means, "sensor_id", "left").select(target, F.coalesce("_m", overall).alias("_p"))
+    return j.agg(F.sqrt(F.avg(F.pow(F.col(target) - F.col("_p"), 2)))).first()[0]
 
 
 # ---------------------------------------------------------------- forecast

@@ -44,18 +44,19 @@ def regression_rows(spark: SparkSession, folder: str) -> DataFrame:
     return M.add_time_features(curation.lag_features(spark, folder))
 
 
-def fit_reading_regressor(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Train the temperature regressor before the held-out week, save it,
-    log held-out RMSE beside the per-sensor-mean baseline, and return the
-    held-out predictions."""
+def fit_reading_regressor(spark: SparkSession, folder: str, model_path: str | None = None,
+                          target: str = "temperature") -> DataFrame:
+    """Train the regressor of ``target`` (temperature or humidity) before the
+    held-out week, save it, log held-out RMSE beside the per-sensor-mean baseline,
+    and return the held-out predictions."""
     rows = regression_rows(spark, folder).checkpoint(eager=True)
     train, held = M.time_split(rows)
-    reg = M.ResidualRegressor.fit(train, M.TIME_FEATURES + LAG_FEATURES)
-    reg.save(model_path or work_dir(spark, "temperature-regressor"))
-    pred = reg.predict(held.select("timestamp", "sensor_id", "temperature", *M.TIME_FEATURES, *LAG_FEATURES))
-    pred = pred.select("timestamp", "sensor_id", "temperature", "prediction").checkpoint(eager=True)
-    rmse = pred.agg(F.sqrt(F.avg(F.pow(F.col("temperature") - F.col("prediction"), 2)))).first()[0]
-    log.info("held-out RMSE %s; per-sensor mean baseline %s", rmse, M.baseline_rmse(train, held))
+    reg = M.ResidualRegressor.fit(train, M.TIME_FEATURES + LAG_FEATURES, target)
+    reg.save(model_path or work_dir(spark, f"{target}-regressor"))
+    pred = reg.predict(held.select("timestamp", "sensor_id", target, *M.TIME_FEATURES, *LAG_FEATURES))
+    pred = pred.select("timestamp", "sensor_id", target, "prediction").checkpoint(eager=True)
+    rmse = pred.agg(F.sqrt(F.avg(F.pow(F.col(target) - F.col("prediction"), 2)))).first()[0]
+    log.info("held-out RMSE %s; per-sensor mean baseline %s", rmse, M.baseline_rmse(train, held, target))
     return pred
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import alerts as A
 from sensorlake.plans import alerting, modeling, reports, streams
 from tests.compare import assert_same_bag
+from tests.conftest import data_dir
 
 
 def test_breach_records_match_sql(spark, sf001, duck001):
@@ -86,12 +87,26 @@ def test_classifier_quality_bar(spark, sf001):
     assert out["probability"].between(0, 1).all()
 
 
-def test_regressor_beats_sensor_means(spark, sf001):
+@pytest.mark.parametrize("size, target", [("sf0.001", "temperature"), ("sf0.001", "humidity"),
+                                          ("sf0.01", "temperature")])
+def test_regressor_is_no_worse_than_sensor_means(spark, size, target):
     from sensorlake.ml.models import baseline_rmse, time_split
-    out = modeling.fit_reading_regressor(spark, sf001).toPandas()
-    rmse = math.sqrt(((out["temperature"] - out["prediction"]) ** 2).mean())
-    train, held = time_split(modeling.regression_rows(spark, sf001))
-    assert rmse <= baseline_rmse(train, held) + 1e-9
+    folder = data_dir(size)
+    out = modeling.fit_reading_regressor(spark, folder, target=target).toPandas()
+    rmse = math.sqrt(((out[target] - out["prediction"]) ** 2).mean())
+    train, held = time_split(modeling.regression_rows(spark, folder))
+    assert rmse <= baseline_rmse(train, held, target) + 1e-9
+
+
+def test_regressor_uses_a_correction_that_pays(spark):
+    from sensorlake.ml.models import ResidualRegressor
+    # Made-up readings that follow the hour of the day.
+    rows = spark.range(20 * 24).selectExpr(
+        "timestamp_seconds(1772323200 + id * 3600) AS timestamp", "1 AS sensor_id",
+        "id % 24 AS hour", "20D + id % 24 AS temperature")
+    reg = ResidualRegressor.fit(rows, ["hour"], ridge=0.0)
+    assert reg.corrected
+    assert all(abs(r.temperature - r.prediction) < 1e-6 for r in reg.predict(rows).collect())
 
 
 def test_forecast_recursion(spark, sf001):
