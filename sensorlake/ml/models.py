@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -36,13 +36,23 @@ def add_time_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 # ------------------------------------------------------------- classifier
 
 
-def fit_anomaly_classifier(train: DataFrame, num_trees: int = 20, max_depth: int = 8) -> PipelineModel:
-    """Random forest predicting the 0/1 ``label`` from sensor, temperature
-    and humidity. The quality score is left out: it encodes the label."""
+def fit_anomaly_classifier(train: DataFrame, algo: str = "random_forest", num_trees: int = 20,
+                           max_depth: int = 8) -> PipelineModel:
+    """Predict the 0/1 ``label`` from sensor, temperature and humidity with a
+    ``random_forest``, ``boosted_trees`` or ``logistic_regression``. The quality
+    score is left out: it encodes the label. The tree settings don't concern the
+    logistic regression, which can only split the measures once, along a line."""
+    columns = {"labelCol": "label", "featuresCol": "features"}
+    if algo == "random_forest":
+        classifier = RandomForestClassifier(**columns, numTrees=num_trees, maxDepth=max_depth, maxBins=256, seed=SEED)
+    elif algo == "boosted_trees":
+        classifier = GBTClassifier(**columns, maxIter=num_trees, maxDepth=max_depth, maxBins=256, seed=SEED)
+    elif algo == "logistic_regression":
+        classifier = LogisticRegression(**columns)
+    else:
+        raise ValueError("algo must be 'random_forest', 'boosted_trees' or 'logistic_regression'")
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
-                                    maxDepth=max_depth, maxBins=256, seed=SEED)
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return Pipeline(stages=[assembler, classifier]).fit(train)
 
 
 def classify(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -24,12 +24,13 @@ log = logging.getLogger(__name__)
 LAG_FEATURES = [f"temp_lag_{k}" for k in (1, 2, 3)] + [f"hum_lag_{k}" for k in (1, 2, 3)]
 
 
-def fit_anomaly_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+def fit_anomaly_classifier(spark: SparkSession, folder: str, model_path: str | None = None,
+                           algo: str = "random_forest") -> DataFrame:
     """Train on curated rows before the held-out week, save the model, log
     held-out accuracy, and return the held-out predictions."""
     feats = curation.training_features(spark, folder).checkpoint(eager=True)
     train, held = M.time_split(feats)
-    model = M.fit_anomaly_classifier(train)
+    model = M.fit_anomaly_classifier(train, algo)
     model.write().overwrite().save(model_path or work_dir(spark, "anomaly-classifier"))
     scored = M.classify(model, held.select("timestamp", "sensor_id", "temperature", "humidity",
                                            "anomaly_flag"))

@@ -98,6 +98,17 @@ def test_regressor_is_no_worse_than_sensor_means(spark, size, target):
     assert rmse <= baseline_rmse(train, held, target) + 1e-9
 
 
+@pytest.mark.parametrize("algo", ["random_forest", "boosted_trees", "logistic_regression"])
+def test_each_classifier_learns_a_limit(spark, algo):
+    from sensorlake.ml.models import classify, fit_anomaly_classifier
+    # Made-up readings, anomalous above 40 degrees.
+    rows = spark.range(400).selectExpr("int(id % 5) AS sensor_id", "double(id % 80) AS temperature", "50D AS humidity",
+                                       "int(id % 80 > 40) AS label")
+    model = fit_anomaly_classifier(rows, algo, num_trees=5, max_depth=3)
+    wrong = classify(model, rows).where("(prediction = 'Anomaly') != (label = 1)")
+    assert wrong.count() <= 10
+
+
 def test_regressor_uses_a_correction_that_pays(spark):
     from sensorlake.ml.models import ResidualRegressor
     # Made-up readings that follow the hour of the day.
