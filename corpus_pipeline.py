@@ -3,6 +3,9 @@
 Toxic documents go, one document of each near-duplicate group stays, secrets are
 masked, sources are mixed to their target weights, and texts are encoded as
 SentencePiece ids. Each stage is written as Parquet and read again by the next.
+
+Rows that share a doc_id count as one document. Rows without one can't be judged:
+they pass the first stages as they are and have no place in the mix.
 """
 
 from __future__ import annotations
@@ -23,12 +26,12 @@ from sensorlake.session import work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic."""
     scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scored.where("score < 0.5"), "doc_id", "left_semi")
+    return docs.join(scored.where("score >= 0.5"), "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return docs.join(find_near_duplicates(docs).where("doc_id = component_id"), "doc_id", "left_semi")
+    return docs.join(find_near_duplicates(docs).where("doc_id > component_id"), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,11 +88,13 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total
     doc_id, begin (first word of the piece in its document) and words: in the order
     of slot and position the pieces are the mix. No document is taken more than
     ``most`` times (a whole number of times at most). Null sources form a source of
-    their own. Null, empty and blank texts have no words and no pieces. The same
-    documents and seed give the same mix.
+    their own. Null, empty and blank texts have no words and no pieces. Rows that
+    share a doc_id (or have none) count as one document: the least by source and size.
+    The same documents and seed give the same mix.
     """
-    sizes = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                              .cast("long").alias("size")))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = saved(docs.select("doc_id", F.struct("source", size.alias("size")).alias("row"))
+                  .groupBy("doc_id").agg(F.min("row").alias("row")).select("doc_id", "row.*"))
     targets = saved(source_targets(sizes, weights, total_share, most).withColumn(
         "source_id", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
     known = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).drop(targets.source)

@@ -214,7 +214,8 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Documents are linked where their sets' intersection has at least ``percent`` of
     the union's size; component_id is the least doc_id that links lead to. ASCII
     letters count in lower case. A text of one to four words is one shingle. Null,
-    empty and blank texts have none and stay alone.
+    empty and blank texts have none and stay alone. A document without doc_id joins the
+    group of an equal text that has one, and else has no component_id.
     """
     spark = docs.sparkSession
     signed = saved(map_texts(texts_of(docs), _sign, "doc_id long, n_shingles long, sum1 long, sum2 long, "
@@ -247,4 +248,4 @@ def find_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of each document, of which the first one is kept."""
     found = find_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

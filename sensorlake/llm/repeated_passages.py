@@ -71,7 +71,9 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
 
     Windows are judged on the input, not on what is left. The words that stay are
     joined by single spaces. Null, empty and short texts lose nothing; a null text
-    comes back empty. ``size`` must be RUN words at least.
+    comes back empty. Documents without doc_id come after all others; rows that share
+    a doc_id (or have none) don't count as earlier than each other. ``size`` must be
+    RUN words at least.
     """
     texts = texts_of(docs)
 
@@ -134,7 +136,8 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
                                 pa.array(n_words - np.bincount(doc, minlength=t.count))],
                                ["doc_id", "text", "n_words", "n_removed"])
 
-    return map_texts(texts.join(firsts, "doc_id", "left"), cut,
+    own_firsts = texts.join(firsts, texts.doc_id.eqNullSafe(firsts.doc_id), "left").drop(firsts.doc_id)
+    return map_texts(own_firsts, cut,
                      "doc_id long, text string, n_words long, n_removed long")
 
 

@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     A document whose crc32(doc_id) leaves 2 when divided by 4 is held out: its label
     is not used. Remainders 0 and 1 feed the two models. Remainder 3, of which
     ``most_rows`` at most are read, turns the log ratios into a probability.
-    Without labels every score is 0.5.
+    Without labels every score is 0.5. Documents without doc_id are scored like others.
     """
     part = F.crc32(F.col("doc_id").cast("string")) % 4
     known = labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull())
@@ -136,7 +136,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     scale = np.maximum(x.std(axis=0), 1e-9) if len(x) else np.ones(2)
     on_mean, on_peak, constant = fit_logistic(x / scale, sample.toxic.to_numpy(float))
     line = F.col("mean") * float(on_mean / scale[0]) + F.col("peak") * float(on_peak / scale[1]) + float(constant)
-    return compared.select("doc_id", (part == HELD_OUT).alias("held_out"), (1 / (1 + F.exp(-line))).alias("score"))
+    return compared.select("doc_id", F.coalesce(part == HELD_OUT, F.lit(False)).alias("held_out"),
+                           (1 / (1 + F.exp(-line))).alias("score"))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
