@@ -103,3 +103,34 @@ def date_id_column(ts: str = "timestamp") -> Column:
     """yyyymmdd of a timestamp as an integer."""
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
 
+
+def replayed_files(lines: DataFrame) -> DataFrame:
+    """Files that hold the same bag of lines as a file whose name comes first:
+    source_file, original_file and the number of lines.
+
+    A bag is known by its size and two 64-bit hashes summed over its lines, so
+    files are compared in any line order and no file is gathered in one task.
+    """
+    fields = [c for f in ("sensor_id", "temperature", "humidity", "timestamp") for c in (F.col(f), F.col(f).isNull())]
+    bag = ["lines", "_sum1", "_sum2"]
+    files = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), *[
+        F.sum(F.xxhash64(F.lit(salt), *fields).cast("decimal(38,0)")).alias(f"_sum{salt}") for salt in (1, 2)])
+    originals = files.groupBy(*bag).agg(F.min("source_file").alias("original_file"))
+    return (files.join(originals, bag).where(F.col("source_file") > F.col("original_file"))
+            .select("source_file", "original_file", "lines"))
+
+
+def count_copies(broker: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each distinct reading with its copies on either side (``broker_copies``, ``landed_copies``)."""
+    reading = ["timestamp", "sensor_id", "temperature", "humidity"]
+    sides = broker.select(*reading, F.lit(1).alias("_b"), F.lit(0).alias("_l")).unionByName(
+        landed.select(*reading, F.lit(0).alias("_b"), F.lit(1).alias("_l")))
+    return sides.groupBy(*reading).agg(F.sum("_b").alias("broker_copies"), F.sum("_l").alias("landed_copies"))
+
+
+def reconcile_days(copies: DataFrame) -> DataFrame:
+    """Per date, readings on both sides and how many copies match, are missing or are surplus."""
+    b, l = F.col("broker_copies"), F.col("landed_copies")
+    return copies.groupBy(F.to_date("timestamp").alias("event_date")).agg(
+        F.sum(b).alias("broker_readings"), F.sum(l).alias("landed_readings"), F.sum(F.least(b, l)).alias("matched"),
+        F.sum(F.greatest(b - l, F.lit(0))).alias("missing"), F.sum(F.greatest(l - b, F.lit(0))).alias("surplus"))

@@ -198,8 +198,8 @@ def sensor_silences(timed: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
     """Per sensor, every silence longer than ``min_gap_seconds`` between
     consecutive device times: the reading before it, the one after it and
     the gap. Records are ordered by (event_time, msg_offset) within each
-    sensor; positions come from a range sort and the previous record is
-    joined back on position, so a hot sensor is not one task."""
+    sensor; positions come from a range sort and the previous record from a
+    block of positions, so a hot sensor is not one task."""
     r = timed.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "sensor_id", "event_time", "msg_offset")
     pos = dense_positions(r, ["sensor_id", "event_time", "msg_offset"], name="_pos")

@@ -50,28 +50,19 @@ def dense_positions(df: DataFrame, order: list[str | Column], name: str = "posit
                       (F.col("_offset") + in_part + F.lit(1)).cast("bigint").alias(name))
 
 
-def lagged_values(df: DataFrame, position: str, group: str, columns: list[str], lags: int) -> DataFrame:
+def lagged_values(df: DataFrame, position: str, group: str, columns: list[str], lags: int,
+                  block: int = 100_000) -> DataFrame:
     """Add ``<col>_lag_<k>`` for k = 1..lags: the value ``k`` positions
     earlier when that row has the same ``group`` value, else null.
 
-    Each row is copied once per lag with its position moved forward, then
-    joined back on position. The join key is unique per row, so hash
-    partitioning spreads it evenly whatever the skew of ``group``.
+    Positions are cut into blocks of ``block`` rows (``lags`` at least), so a
+    hot group spreads over many tasks. The last ``lags`` rows of a block are
+    repeated at the head of the next one, where only they are looked back on.
     """
-    src = df.select(F.col(position).alias("_src_pos"), F.col(group).alias("_src_group"), *columns)
-    shifted = src.select(
-        F.explode(F.sequence(F.lit(1), F.lit(lags))).alias("_k"),
-        "_src_pos", "_src_group", *columns,
-    ).select((F.col("_src_pos") + F.col("_k")).alias(position), "_k", "_src_group", *columns)
-    picked = shifted.groupBy(position).agg(*[
-        F.max(F.when(F.col("_k") == k, F.struct(F.col("_src_group").alias("g"), F.col(c).alias("v"))))
-        .alias(f"_{c}_{k}")
-        for c in columns for k in range(1, lags + 1)
-    ])
-    joined = df.join(picked, position, "left")
-    lag_cols = []
-    for c in columns:
-        for k in range(1, lags + 1):
-            s = F.col(f"_{c}_{k}")
-            lag_cols.append(F.when(s["g"] == F.col(group), s["v"]).alias(f"{c}_lag_{k}"))
-    return joined.select(*[F.col(c) for c in df.columns], *lag_cols)
+    own = F.floor((F.col(position) - 1) / block)
+    near_end = (F.col(position) - 1) % block >= block - lags
+    rows = df.select("*", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))).alias("_block"))
+    w = Window.partitionBy("_block").orderBy(position)
+    earlier = [F.when(F.lag(group, k).over(w) == F.col(group), F.lag(c, k).over(w)).alias(f"{c}_lag_{k}")
+               for c in columns for k in range(1, lags + 1)]
+    return rows.select("*", *earlier).where(F.col("_block") == own).drop("_block")

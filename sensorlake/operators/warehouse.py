@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake import schemas as S
@@ -117,6 +117,34 @@ def current_registrations(sensors: DataFrame) -> DataFrame:
     return best.select("sensor_id", *[F.col("_r")[c].alias(c) for c in order])
 
 
+def registration_periods(sensors: DataFrame) -> DataFrame:
+    """sensor_id, status and location_id of each registration, which holds from
+    ``holds_from`` (null: always) until ``holds_until`` (null: still). Of
+    registrations with the same creation_date the current one's rule picks one."""
+    order = ["status", "sensor_name", "sensor_type", "model", "location_id"]
+    best = sensors.groupBy("sensor_id", "creation_date").agg(F.max(F.struct(*order)).alias("_r"))
+    later = Window.partitionBy("sensor_id").orderBy(F.col("creation_date").asc_nulls_first())
+    return best.select("sensor_id", F.col("creation_date").alias("holds_from"),
+                       F.lead("creation_date").over(later).alias("holds_until"), "_r.status", "_r.location_id")
+
+
+def locate_in_time(readings: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each reading with the status and place its sensor had at the reading's time.
+
+    A sensor has few registrations, so the join by sensor with its time condition
+    makes no more than one row per reading; adaptive execution splits hot sensors.
+    """
+    p = registration_periods(sensors).withColumnRenamed("sensor_id", "_registered_id")
+    holds = ((F.col("sensor_id") == F.col("_registered_id"))
+             & (F.col("holds_from").isNull() | (F.col("timestamp") >= F.col("holds_from")))
+             & (F.col("holds_until").isNull() | (F.col("timestamp") < F.col("holds_until"))))
+    place = ["location_name", "building", "floor", "room"]
+    places = locations.groupBy("location_id").agg(F.max(F.struct(*place)).alias("_place"))
+    return (readings.join(p, holds, "left").join(places, "location_id", "left")
+            .select(*readings.columns, F.col("_registered_id").isNotNull().alias("registered"), "status", "location_id",
+                    *[F.col("_place")[c].alias(c) for c in place]))
+
+
 def _limit_breaches(limits: dict[str, int]) -> Column:
     """Array of the broken ``too_long:<column>`` limits (empty when none)."""
     return F.filter(F.array(*[

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.text_casts import text_to_time
+from sensorlake.functions.text_casts import parse_time, text_to_time
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import warehouse as W
 from sensorlake.operators.sequence import dense_positions, lagged_values
+from sensorlake.session import work_dir
 from sensorlake.sources import tables
 
 
@@ -140,7 +141,7 @@ def lag_features(spark: SparkSession, folder: str, lags: int = 3) -> DataFrame:
 
     Positions come from a range sort on (sensor_id, timestamp, temperature,
     humidity), which splits a hot sensor over many partitions; lags are
-    joined back on position rather than computed in a per-sensor window.
+    taken within blocks of positions rather than in a per-sensor window.
     """
     c = curated(spark, folder).select("timestamp", "sensor_id", "temperature", "humidity")
     pos = dense_positions(c, ["sensor_id", "timestamp", "temperature", "humidity"], name="_pos")
@@ -154,6 +155,28 @@ def lag_features(spark: SparkSession, folder: str, lags: int = 3) -> DataFrame:
     return renamed.select("timestamp", "sensor_id", "temperature", "humidity", *names)
 
 
+def remove_replayed_files(spark: SparkSession, folder: str, cleaned: str | None = None) -> DataFrame:
+    """Landing files that were landed again under another name. The lines of all
+    other files are written to ``cleaned`` (default: a new work folder)."""
+    landed = lines(spark, folder)
+    replays = C.replayed_files(landed)
+    (landed.join(replays.select("source_file"), "source_file", "left_anti").select(*landed.columns)
+     .write.parquet(cleaned or work_dir(spark, "cleaned-landing")))
+    return replays
+
+
+def reconcile_landing(spark: SparkSession, folder: str, differences: str | None = None) -> DataFrame:
+    """Whether the landing zone holds each complete broker reading as often as the
+    topic does, per device day. Readings that differ are written with both counts
+    to ``differences`` (default: a new work folder)."""
+    msgs = D.drop_incomplete(D.decode_readings(tables.sensor_messages(spark, folder).select("payload")))
+    broker = msgs.withColumn("timestamp", parse_time(F.col("timestamp"))).where(F.col("timestamp").isNotNull())
+    copies = C.count_copies(broker, curated(spark, folder))
+    (copies.where(F.col("broker_copies") != F.col("landed_copies"))
+     .write.parquet(differences or work_dir(spark, "landing-differences")))
+    return C.reconcile_days(copies)
+
+
 # ------------------------------------------------------------------ SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; tests compare the two.
@@ -275,6 +298,35 @@ SELECT "timestamp", sensor_id, temperature, humidity,
   lag(humidity, 2) OVER w AS hum_lag_2, lag(humidity, 3) OVER w AS hum_lag_3
 FROM curated WINDOW w AS (PARTITION BY sensor_id ORDER BY "timestamp", temperature, humidity)"""
 
+REPLAYED_FILES_SQL = """
+WITH bags AS (
+  SELECT source_file, count(*) AS lines, list_sort(list(
+    {'a': sensor_id, 'b': temperature, 'c': humidity, 'd': "timestamp"})) AS bag
+  FROM landed_readings GROUP BY source_file
+)
+SELECT * FROM (SELECT source_file, min(source_file) OVER (PARTITION BY bag) AS original_file, lines FROM bags)
+WHERE source_file <> original_file"""
+
+
+def _reconciled_days_sql() -> str:
+    from sensorlake.plans.alerting import DECODED_CTE
+    return "WITH " + CURATED_CTE + "," + DECODED_CTE + f""",
+broker AS (
+  SELECT t, sensor_id, temperature, humidity, count(*) AS n
+  FROM (SELECT *, {_strict_time('"timestamp"')} AS t FROM decoded)
+  WHERE t IS NOT NULL AND sensor_id IS NOT NULL AND NOT isnan(temperature) AND NOT isnan(humidity) GROUP BY ALL
+),
+landed AS (SELECT "timestamp" AS t, sensor_id, temperature, humidity, count(*) AS n FROM curated GROUP BY ALL),
+copies AS (
+  SELECT CAST(t AS DATE) AS event_date, coalesce(broker.n, 0) AS b, coalesce(landed.n, 0) AS l
+  FROM broker FULL JOIN landed USING (t, sensor_id, temperature, humidity)
+)
+SELECT event_date, sum(b) AS broker_readings, sum(l) AS landed_readings, sum(least(b, l)) AS matched,
+  sum(greatest(b - l, 0)) AS missing, sum(greatest(l - b, 0)) AS surplus
+FROM copies GROUP BY event_date"""
+
+
+RECONCILED_DAYS_SQL = _reconciled_days_sql()
 
 
 def _union_readings_sql() -> str:

@@ -2,16 +2,17 @@
 and the incremental load.
 
 The warehouse is a folder of Parquet tables registered in a Spark database.
-A full refresh overwrites each table; the incremental load appends one
-batch per run and commits it by writing the run's manifest last, so a run
-that fails before its manifest leaves no visible change.
+Full and incremental loads share its tables. Each load is a numbered run, which
+writes its facts and its version of dim_date and commits by writing its manifest
+last, so a run that fails before its manifest leaves no visible change. Readers
+see the last full load and the runs after it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,17 @@ DDL = {
                             "date_id INT",
 }
 
+#: Tables kept as one folder per run, with their partition columns.
+RUN_TABLES = {"dim_date": "run", "fact_sensor_readings": "run, date_id"}
+
+#: Files loaded by each run, the highest reading_id given up to then, and whether
+#: the run replaced all earlier ones. A row without a file stands for the run itself.
+MANIFEST = "source_file STRING, max_reading_id BIGINT, is_full BOOLEAN, run INT"
+
 
 def stored_schema(name: str) -> str:
     """The columns of a warehouse table as its Parquet files hold them."""
-    return re.sub(r"VARCHAR\(\d+\)", "STRING", DDL[name])
+    return re.sub(r"VARCHAR\(\d+\)", "STRING", DDL[name]) + (", run INT" if name in RUN_TABLES else "")
 
 
 class Warehouse:
@@ -59,27 +67,64 @@ class Warehouse:
         """Create the database and its four tables if absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         for name, cols in DDL.items():
-            part = " PARTITIONED BY (date_id)" if name == "fact_sensor_readings" else ""
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({cols}) USING parquet"
+            table, cols, part = ((f"{name}_runs", f"{cols}, run INT", f" PARTITIONED BY ({RUN_TABLES[name]})")
+                                 if name in RUN_TABLES else (name, cols, ""))
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.{table} ({cols}) USING parquet"
                            f"{part} LOCATION '{self.path(name)}'")
+        self._publish()
+
+    def _publish(self) -> None:
+        """Let the catalog's dim_date and fact show the committed runs."""
+        for name in RUN_TABLES:
+            table = f"{self.database}.{name}"
+            if self.spark.catalog.tableExists(f"{table}_runs"):
+                first, last = self.visible_runs(name)
+                if last:
+                    self.spark.sql(f"MSCK REPAIR TABLE {table}_runs")
+                columns = ", ".join(c.split()[0] for c in DDL[name].split(", "))
+                self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM {table}_runs "
+                               f"WHERE run BETWEEN {first} AND {last}")
+
+    def manifest(self) -> DataFrame:
+        """The manifests of the last full load and the runs after it."""
+        runs = files.read_if_present(self.spark, self.path("manifest"), MANIFEST)
+        full = runs.agg(F.max(F.when(F.col("is_full"), F.col("run")))).first()[0] or 0
+        return runs.where(F.col("run") >= full)
+
+    def visible_runs(self, name: str) -> tuple[int, int]:
+        """First and last run whose rows belong to a table; dim_date is whole in each run."""
+        first, last = self.manifest().agg(F.min("run"), F.max("run")).first()
+        return (last if name == "dim_date" else first) or 0, last or 0
+
+    def commit(self, fact: DataFrame, days: DataFrame, source_files: DataFrame, top: int, is_full: bool) -> int:
+        """Write a run and make it visible; returns its number. ``top`` is the highest reading_id."""
+        run = self.visible_runs("dim_date")[1] + 1
+        fact.write.mode("overwrite").partitionBy("date_id").parquet(f"{self.path('fact_sensor_readings')}/run={run}")
+        days.write.mode("overwrite").parquet(f"{self.path('dim_date')}/run={run}")
+        itself = self.spark.createDataFrame([(None,)], "source_file STRING")
+        (source_files.select("source_file").unionByName(itself)
+         .select("source_file", F.lit(top).cast("bigint").alias("max_reading_id"), F.lit(is_full).alias("is_full"))
+         .write.mode("overwrite").parquet(f"{self.path('manifest')}/run={run}"))
+        self._publish()
+        return run
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(name))
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the rows of a table that is not kept by run."""
+        df.write.mode("overwrite").parquet(self.path(name))
         if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {self.database}.{name}")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(stored_schema(name)) if name in DDL else self.spark.read
-        return reader.parquet(self.path(name))
+        if name not in DDL:
+            return self.spark.read.parquet(self.path(name))
+        rows = files.read_if_present(self.spark, self.path(name), stored_schema(name))
+        return rows.where(F.col("run").between(*self.visible_runs(name))).drop("run") if name in RUN_TABLES else rows
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    wh = Warehouse(spark, work_dir(spark, "warehouse"), f"{DATABASE}_{uuid.uuid4().hex[:8]}")
+def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
+    """The warehouse at ``location``, created if absent; by default a new one in the work folder."""
+    root = location or work_dir(spark, "warehouse")
+    wh = Warehouse(spark, root, f"{DATABASE}_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
     wh.create()
     return wh
 
@@ -95,8 +140,8 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
 
     The lines are curated, sorted and numbered once; all outputs come from that
     result. The curated table is written first, in time order, so it exists even
-    if a later load fails. Every output is overwritten; a rerun replaces, never
-    appends. Returns the fact as loaded.
+    if a later load fails. A rerun replaces what readers see, never appends; later
+    incremental loads skip the files of ``landed``. Returns the fact as loaded.
 
     With ``dim_sensor`` given, facts whose sensor it lacks are kept
     (``on_orphan='keep'``, reported by ``fk_orphans``), moved to a
@@ -110,7 +155,6 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
                              keep_flags=True)
     numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id")
     files.csv_export(numbered.select(*S.CURATED_COLUMNS), wh.path("curated_readings_csv"))
-    wh.overwrite("dim_date", W.dim_date(numbered))
     fact = W.fact_readings(numbered, now=now)
     if dim_sensor is not None and on_orphan != "keep":
         fact, orphans = W.split_orphans(fact, dim_sensor)
@@ -119,10 +163,14 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
                 raise OrphanFactsError("facts name sensors missing from dim_sensor; see fk_orphans")
         else:
             wh.overwrite("fact_orphans", orphans)
-    wh.overwrite("fact_sensor_readings", fact, partition_by="date_id")
+    wh.commit(fact, W.dim_date(numbered), landed.select("source_file").distinct(), _highest_id(numbered), is_full=True)
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
 
 
+def _highest_id(numbered: DataFrame, otherwise: int = 0) -> int:
+    return numbered.agg(F.max("reading_id")).first()[0] or otherwise
+
+
 def landed_lines(spark: SparkSession, folder: str, landing: str | None = None,
                  fallback: str | None = None) -> DataFrame:
     """Landed lines: the ``landed_readings`` table of ``folder``, or, with
@@ -136,10 +184,10 @@ def landed_lines(spark: SparkSession, folder: str, landing: str | None = None,
 
 
 def batch_etl_refresh(spark: SparkSession, folder: str, landing: str | None = None,
-                      fallback: str | None = None) -> DataFrame:
+                      fallback: str | None = None, location: str | None = None) -> DataFrame:
     """Clean all landed lines, rebuild dim_date and the fact, export the
     curated file and the fact snapshot; returns the loaded fact."""
-    wh = _new_warehouse(spark)
+    wh = open_warehouse(spark, location)
     fact = refresh_warehouse(spark, wh, landed_lines(spark, folder, landing, fallback))
     dim_s, _ = W.split_dim_sensor(tables.sensors(spark, folder))
     wh.overwrite("fk_orphans", W.fk_orphans(fact, {"sensor_id": dim_s}))
@@ -160,25 +208,53 @@ def build_fact_readings(spark: SparkSession, folder: str, number: bool = True) -
     return W.fact_readings(numbered, sensor_locations=locs).select(*S.FACT_COLUMNS)
 
 
-def load_dim_sensor(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_sensor(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Create the warehouse if absent and load dim_sensor; rejected
     registrations go to a quarantine table with the broken limit."""
-    wh = _new_warehouse(spark)
+    wh = open_warehouse(spark, location)
     dim, quarantine = W.split_dim_sensor(tables.sensors(spark, folder))
     wh.overwrite("dim_sensor", dim)
     wh.overwrite("dim_sensor_quarantine", quarantine)
     return wh.read("dim_sensor").select(*S.DIM_SENSOR_COLUMNS)
 
 
-def load_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+def load_dim_location(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load dim_location; rows breaking a limit go to a quarantine table."""
-    wh = _new_warehouse(spark)
+    wh = open_warehouse(spark, location)
     dim, quarantine = W.split_dim_location(tables.locations(spark, folder))
     wh.overwrite("dim_location", dim)
     wh.overwrite("dim_location_quarantine", quarantine)
     return wh.read("dim_location").select(*S.DIM_LOCATION_COLUMNS)
 
 
+def build_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Load all three dimensions and the fact into one warehouse, and report per
+    table how many rows were loaded, rejected, and lacking for the fact's keys."""
+    wh = open_warehouse(spark, location)
+    dims = {"dim_sensor": load_dim_sensor(spark, folder, wh.root), "dim_location": load_dim_location(spark, folder, wh.root)}
+    landed = tables.landed_readings(spark, folder)
+    numbered = build_fact_readings(spark, folder)
+    wh.commit(numbered, curation.build_dim_date(spark, folder), landed.select("source_file").distinct(),
+              _highest_id(numbered), is_full=True)
+    fact, dims["dim_date"] = wh.read("fact_sensor_readings"), wh.read("dim_date")
+    keys = {"sensor_id": "dim_sensor", "location_id": "dim_location", "date_id": "dim_date"}
+    orphans = W.fk_orphans(fact, {key: dims[name] for key, name in keys.items()})
+    lacking = {keys[r.fk]: r.n for r in orphans.groupBy("fk").agg(F.sum("fact_rows").alias("n")).collect()}
+    rejected = {name: wh.read(f"{name}_quarantine").count() for name in ("dim_sensor", "dim_location")}
+    facts = fact.count()
+    report = [(name, dim.count(), rejected.get(name, 0), lacking.get(name, 0)) for name, dim in dims.items()]
+    return spark.createDataFrame([*report, ("fact_sensor_readings", facts, landed.count() - facts, 0)],
+                                 "table_name string, loaded_rows bigint, rejected_rows bigint, unmatched_facts bigint")
+
+
+def locate_readings_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each curated reading with its sensor's status and place at that time, so that
+    moved devices keep their history."""
+    readings = curation.assign_reading_id(spark, folder).select(
+        "reading_id", "timestamp", "sensor_id", "temperature", "humidity")
+    return W.locate_in_time(readings, tables.sensors(spark, folder), tables.locations(spark, folder))
+
+
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     s = W.constraint_violations("sensors", tables.sensors(spark, folder), "sensor_id", S.DIM_SENSOR_LIMITS)
     loc = W.constraint_violations("locations", tables.locations(spark, folder), "location_id",
@@ -257,7 +333,7 @@ def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 
     The fact's files hold one day each and ids rise with time, so its parallel
     read already goes by ranges of reading_id."""
-    wh = _new_warehouse(spark)
+    wh = open_warehouse(spark)
     snap = refresh_warehouse(spark, wh, tables.landed_readings(spark, folder)).select(*S.FACT_SNAPSHOT_COLUMNS)
     out = wh.path("fact_snapshot_csv")
     files.csv_export(snap, out)
@@ -267,42 +343,29 @@ def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-#: Files loaded so far, with the run that loaded them and the highest id given up to then.
-MANIFEST = "source_file STRING, max_reading_id BIGINT, run INT"
-
-
 def incremental_load(spark: SparkSession, wh: Warehouse, landed: DataFrame,
                      now: dt.datetime | None = None) -> int | None:
-    """Load the landing files of ``landed`` not loaded before.
-
-    Runs are numbered 1, 2, ... The run's facts are written as their own batch
-    folder, dim_date as a new version, and the run is committed by writing its
-    manifest (the loaded file names) last. Readers see committed runs only, so a
-    run that fails part-way leaves the warehouse as it was; the next one takes
-    its number and overwrites what it left. One load may run at a time. Returns
-    the run's number, or None when there was nothing new.
+    """Load the landing files of ``landed`` that the warehouse has not loaded yet.
+
+    Their facts are added and their days merged into dim_date as one run. A run
+    that fails part-way leaves the warehouse as it was; the next one takes its
+    number and overwrites what it left. One load may run at a time. Returns the
+    run's number, or None when there was nothing new.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    loaded = files.read_if_present(spark, wh.path("manifest"), MANIFEST)
-    last, base = loaded.agg(F.coalesce(F.max("run"), F.lit(0)), F.coalesce(F.max("max_reading_id"), F.lit(0))).first()
+    loaded = wh.manifest()
+    base = loaded.agg(F.max("max_reading_id")).first()[0] or 0
     new_lines = landed.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
     new_files = new_lines.select("source_file").distinct().persist()
     try:
         if new_files.isEmpty():
             return None
-        run = last + 1
         cur = C.curated_readings(new_lines.select("sensor_id", "temperature", "humidity", "timestamp"),
                                  keep_flags=True)
         numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id").withColumn(
             "reading_id", F.col("reading_id") + F.lit(base))
-        top = numbered.agg(F.max("reading_id")).first()[0] or base
-        (W.fact_readings(numbered, now=now).write.mode("overwrite").partitionBy("date_id")
-         .parquet(wh.path(f"fact_batches/run={run}")))
-        days = _merge_days(committed_dim_date(spark, wh), W.dim_date(numbered))
-        days.write.mode("overwrite").parquet(wh.path(f"dim_date_versions/run={run}"))
-        (new_files.select("source_file", F.lit(top).cast("bigint").alias("max_reading_id"))
-         .write.mode("overwrite").parquet(wh.path(f"manifest/run={run}")))
-        return run
+        days = _merge_days(wh.read("dim_date"), W.dim_date(numbered))
+        return wh.commit(W.fact_readings(numbered, now=now), days, new_files, _highest_id(numbered, base), is_full=False)
     finally:
         new_files.unpersist()
 
@@ -317,24 +380,7 @@ def _merge_days(old: DataFrame, new: DataFrame) -> DataFrame:
                          for c in S.DIM_DATE_COLUMNS])
 
 
-def last_run(spark: SparkSession, wh: Warehouse) -> int:
-    """The number of the last committed run, 0 before the first."""
-    return files.read_if_present(spark, wh.path("manifest"), MANIFEST).agg(F.max("run")).first()[0] or 0
-
-
-def committed_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The facts of all committed runs."""
-    fact = files.read_if_present(spark, wh.path("fact_batches"), stored_schema("fact_sensor_readings") + ", run INT")
-    return fact.where(F.col("run") <= last_run(spark, wh)).select(*S.FACT_COLUMNS)
-
-
-def committed_dim_date(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """dim_date as the last committed run left it."""
-    days = files.read_if_present(spark, wh.path("dim_date_versions"), stored_schema("dim_date") + ", run INT")
-    return days.where(F.col("run") == last_run(spark, wh)).select(*S.DIM_DATE_COLUMNS)
-
-
-def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_warehouse_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the landing files week by week in the order they arrived (a
     file's arrival is the newest device time it holds), then run once more
     over every file, which must add nothing; returns the committed fact.
@@ -342,7 +388,7 @@ def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     Each run only reads the lines of files it has not loaded, so repeated
     runs add each file once."""
     from sensorlake.functions.text_casts import text_to_time
-    wh = _new_warehouse(spark)
+    wh = open_warehouse(spark, location)
     landed = tables.landed_readings(spark, folder)
     arrivals = landed.groupBy("source_file").agg(
         F.date_trunc("week", F.max(text_to_time(F.col("timestamp")))).alias("week"))
@@ -352,7 +398,7 @@ def incremental_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
         files_of_week = arrivals.where(F.col("week") == F.lit(week)).select("source_file")
         incremental_load(spark, wh, landed.join(files_of_week, "source_file", "left_semi"))
     incremental_load(spark, wh, landed)
-    return committed_fact(spark, wh)
+    return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
 
 
 # ------------------------------------------------------------------ SQL
@@ -433,6 +479,21 @@ UNION ALL
 SELECT 'location_id', CAST(location_id AS BIGINT), CAST(count(*) AS BIGINT) FROM fact
 WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM dim_location) GROUP BY location_id"""
 
+LOCATED_READINGS_SQL = "WITH " + curation.CURATED_CTE + """,
+periods AS (
+  SELECT *, lead(creation_date) OVER (PARTITION BY sensor_id ORDER BY creation_date NULLS FIRST) AS holds_until
+  FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, creation_date ORDER BY status DESC NULLS LAST,
+      sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST, model DESC NULLS LAST,
+      location_id DESC NULLS LAST) AS rn FROM sensors) WHERE rn = 1
+)
+SELECT row_number() OVER (ORDER BY c."timestamp", c.sensor_id, c.temperature, c.humidity) AS reading_id,
+  c."timestamp", c.sensor_id, c.temperature, c.humidity, p.sensor_id IS NOT NULL AS registered, p.status,
+  p.location_id, l.location_name, l.building, l.floor, l.room
+FROM curated c LEFT JOIN periods p ON c.sensor_id = p.sensor_id
+  AND (p.creation_date IS NULL OR c."timestamp" >= p.creation_date)
+  AND (p.holds_until IS NULL OR c."timestamp" < p.holds_until)
+LEFT JOIN locations l ON p.location_id = l.location_id"""
+
 STAR_ROWS_CTE = FACT_CTE + """,
 star AS (
   SELECT f.reading_id, f.sensor_id, f.date_id, f.location_id, f.temperature, f.humidity, f.anomaly_flag,

@@ -21,6 +21,8 @@ CASES = [
     (P.hourly_resample, P.HOURLY_MEANS_SQL, False),
     (P.training_features, P.TRAINING_FEATURES_SQL, False),
     (P.lag_features, P.LAG_FEATURES_SQL, False),
+    (P.remove_replayed_files, P.REPLAYED_FILES_SQL, False),
+    (P.reconcile_landing, P.RECONCILED_DAYS_SQL, False),
 ]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake import schemas as S
 from sensorlake.operators import curate as C
 from sensorlake.operators import warehouse as W
+from sensorlake.operators.sequence import lagged_values
 from sensorlake.plans import warehouse as PW
 from sensorlake.session import work_dir
 
@@ -112,13 +113,13 @@ def test_incremental_equals_full(spark):
     PW.incremental_load(spark, wh, df.where(F.col("source_file") == "a.csv"))
     PW.incremental_load(spark, wh, df)
     assert PW.incremental_load(spark, wh, df) is None
-    fact = PW.committed_fact(spark, wh)
+    fact = wh.read("fact_sensor_readings")
     full = W.fact_readings(W.assign_reading_id(C.curated_readings(df, keep_flags=True)))
     cols = [c for c in S.FACT_COLUMNS if c not in ("reading_id", "ingestion_time")]
     assert fact.select(cols).exceptAll(full.select(cols)).isEmpty()
     assert full.select(cols).exceptAll(fact.select(cols)).isEmpty()
     assert fact.select("reading_id").distinct().count() == fact.count()
-    hours = {r.date_id: r.hour for r in PW.committed_dim_date(spark, wh).collect()}
+    hours = {r.date_id: r.hour for r in wh.read("dim_date").collect()}
     assert hours[20240229] == 7
 
 
@@ -128,8 +129,10 @@ def test_empty_landing_gives_empty_tables(spark):
     none = lines(spark).where("sensor_id = '2'")  # no line of this sensor survives curation
     assert PW.refresh_warehouse(spark, wh, none).columns == S.FACT_COLUMNS
     assert wh.read("fact_sensor_readings").isEmpty() and wh.read("dim_date").isEmpty()
-    assert PW.committed_fact(spark, wh).isEmpty()
-    assert PW.incremental_load(spark, wh, none) == 1 and PW.committed_fact(spark, wh).isEmpty()
+    assert PW.incremental_load(spark, wh, none) is None  # the refresh has loaded these files
+    fresh = PW.open_warehouse(spark, work_dir(spark, "wh"))
+    assert fresh.read("fact_sensor_readings").isEmpty()
+    assert PW.incremental_load(spark, fresh, none) == 1 and fresh.read("fact_sensor_readings").isEmpty()
 
 
 def test_failed_run_leaves_no_trace(spark):
@@ -137,11 +140,50 @@ def test_failed_run_leaves_no_trace(spark):
     a = lines(spark).where("source_file = 'a.csv'")
     assert PW.incremental_load(spark, wh, a) == 1
     # What a run leaves that stops before its manifest.
-    spark.read.parquet(wh.path("fact_batches/run=1")).write.partitionBy("date_id").parquet(wh.path("fact_batches/run=2"))
-    assert PW.committed_fact(spark, wh).count() == 3
+    fact = wh.path("fact_sensor_readings")
+    spark.read.parquet(f"{fact}/run=1").write.partitionBy("date_id").parquet(f"{fact}/run=2")
+    assert wh.read("fact_sensor_readings").count() == 3
     assert PW.incremental_load(spark, wh, lines(spark)) == 2
-    assert PW.committed_fact(spark, wh).count() == 4
-    assert PW.committed_dim_date(spark, wh).count() == 2
+    assert wh.read("fact_sensor_readings").count() == 4
+    assert wh.read("dim_date").count() == 2
+
+
+def test_full_and_incremental_loads_share_one_warehouse(spark):
+    wh = PW.open_warehouse(spark, work_dir(spark, "wh"))
+    a = lines(spark).where("source_file = 'a.csv'")
+    PW.refresh_warehouse(spark, wh, a)
+    assert PW.incremental_load(spark, wh, a) is None
+    assert PW.incremental_load(spark, PW.open_warehouse(spark, wh.root), lines(spark)) == 2
+    assert sorted(r.reading_id for r in wh.read("fact_sensor_readings").collect()) == [1, 2, 3, 4]
+    in_catalog = spark.table(f"{wh.database}.fact_sensor_readings"), spark.table(f"{wh.database}.dim_date")
+    assert [t.count() for t in in_catalog] == [4, 2]
+    PW.refresh_warehouse(spark, wh, a)
+    assert wh.read("fact_sensor_readings").count() == spark.table(f"{wh.database}.fact_sensor_readings").count() == 3
+
+
+def test_built_warehouse_reports_its_tables(spark, sf0001):
+    root = work_dir(spark, "wh")
+    first, again = ({r.table_name: r for r in PW.build_warehouse(spark, sf0001, root).collect()} for _ in range(2))
+    assert first == again and len(first) == 4
+    fact = first["fact_sensor_readings"]
+    assert fact.loaded_rows + fact.rejected_rows == spark.read.parquet(f"{sf0001}/landed_readings.parquet").count()
+    assert first["dim_date"].unmatched_facts == 0 < first["dim_sensor"].unmatched_facts
+    wh = PW.open_warehouse(spark, root)
+    assert PW.incremental_load(spark, wh, spark.read.parquet(f"{sf0001}/landed_readings.parquet")) is None
+
+
+def test_lags_cross_blocks(spark):
+    rows = spark.range(1, 21).selectExpr("id as p", "id div 8 as g", "id * 10 as v")
+    for r in lagged_values(rows, "p", "g", ["v"], 2, block=3).collect():
+        assert (r.v_lag_1, r.v_lag_2) == tuple(
+            (r.p - k) * 10 if r.p > k and (r.p - k) // 8 == r.g else None for k in (1, 2))
+
+
+def test_replayed_files_need_equal_bags(spark):
+    one, other = ("1", None, "5", "t"), ("1", "", "5", "t")
+    bags = {"b": [one, other], "a": [other, one], "c": [one, one], "d": [one, one, other], "e": [one, other]}
+    landed = spark.createDataFrame([(f, *r) for f, rows in bags.items() for r in rows], S.LANDED_READINGS)
+    assert sorted(map(tuple, C.replayed_files(landed).collect())) == [("b", "a", 2), ("e", "a", 2)]
 
 
 def test_weekly_runs_equal_full_refresh(spark, sf0001):

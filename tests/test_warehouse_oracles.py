@@ -11,6 +11,7 @@ CASES = [
     (P.constraint_violations, P.CONSTRAINT_VIOLATIONS_SQL),
     (P.fk_orphans, P.FK_ORPHANS_SQL),
     (P.star_join, P.STAR_ROWS_SQL),
+    (P.locate_readings_in_time, P.LOCATED_READINGS_SQL),
     (P.anomaly_rate_by_location, P.ANOMALY_RATE_BY_LOCATION_SQL),
     (P.anomaly_rate_by_sensor_model, P.ANOMALY_RATE_BY_MODEL_SQL),
 ]
