@@ -19,14 +19,14 @@ from sensorlake.llm.mixing import mix_documents
 from sensorlake.llm.near_duplicates import find_near_duplicates
 from sensorlake.llm.pieces import encode_documents, read_pieces
 from sensorlake.llm.secrets import redact_secrets
-from sensorlake.llm.toxicity import score_toxicity
+from sensorlake.llm.toxicity import TOXIC_FROM, score_toxicity
 from sensorlake.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier ordinary than toxic."""
+    """Documents whose score is below the limit from which they count as toxic."""
     scored = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scored.where("score >= 0.5"), "doc_id", "left_anti")
+    return docs.join(scored.where(F.col("score") >= TOXIC_FROM), "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

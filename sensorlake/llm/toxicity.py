@@ -24,6 +24,8 @@ SLOT_BITS = 22
 #: Words of the spans whose log-likelihood ratio is compared with the whole text's.
 SPAN = 8
 HELD_OUT = 2
+#: Documents count as toxic from this score.
+TOXIC_FROM = 0.3
 #: Up to so many labels are sent to every task, so that texts stay in place; more are joined.
 FEW_LABELS = 200_000
 
@@ -141,7 +143,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is toxic, and whether it reaches the limit of 0.3."""
+    """How likely each document is toxic, and whether it reaches the limit TOXIC_FROM."""
     scored = score_toxicity(spark.read.parquet(f"{folder}/documents.parquet"),
                             spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

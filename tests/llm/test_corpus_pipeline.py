@@ -46,6 +46,13 @@ def test_stages_keep_what_they_should(spark, odd, labels, tmp_path):
     assert {r.doc_id for r in encoded.collect()} <= {1, 3} and encoded.where("not restored").isEmpty()
 
 
+def test_toxic_documents_go_from_the_limit_of_the_score(spark, monkeypatch, tmp_path):
+    docs = spark.createDataFrame([(1, 0.29), (2, 0.3), (3, 0.45), (4, 0.5)], "doc_id long, score double")
+    docs.write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, labels: docs)
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_no_documents(spark, odd, labels, tmp_path):
     odd.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     labels.limit(0).write.parquet(str(tmp_path / "labels.parquet"))
