@@ -143,7 +143,7 @@ def _in_blocks(named: DataFrame, first: DataFrame) -> DataFrame:
         place = block.column("place")[0].as_py()
         across = block.column("low_part")[0].as_py() != block.column("high_part")[0].as_py()
         names, own, size = np.unique(root, return_inverse=True, return_counts=True)
-        order = np.argsort(size[own], kind="stable")  # the largest group comes last and meets only the others
+        order = np.lexsort((own, size[own]))  # a largest group comes last, whole, and meets only the others
         root, doc, part, bits, bands = root[order], doc[order], part[order], bits[order], bands[order]
         found = []
         for k in range(len(doc) - (size.max() if len(names) else 0)):
