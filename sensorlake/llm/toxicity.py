@@ -7,8 +7,8 @@ freed mass to one shared backoff, the counts of both classes together. An
 expression with little evidence of its own gets the same backoff in both models, so
 only well-attested differences move the score.
 
-What reaches the workers is one table of fixed size: the log ratio of the
-best-attested word in each of 2**22 slots.
+Every word with evidence keeps its own log ratio. A table of few ratios is sent to the
+workers; a larger one is joined to the words of the texts.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.texts import BARE, Texts, map_texts, mix, saved, texts_of
+from sensorlake.session import work_dir
 
-SLOT_BITS = 22
 #: Words of the spans whose log-likelihood ratio is compared with the whole text's.
 SPAN = 8
 HELD_OUT = 2
@@ -28,6 +28,9 @@ HELD_OUT = 2
 TOXIC_FROM = 0.3
 #: Up to so many labels are sent to every task, so that texts stay in place; more are joined.
 FEW_LABELS = 200_000
+#: Up to so many log ratios are sent to every task; more are joined.
+FEW_RATIOS = 2_000_000
+COMPARED = "doc_id long, mean double, peak double"
 
 
 def _contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -45,7 +48,7 @@ def _contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, discount: float = 4.0) -> DataFrame:
-    """word (hash), log ratio of its probability under the two models, and its contexts.
+    """key (a word's hash) and the log ratio of its probability under the two models.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). Words
     without evidence beyond the discount have a ratio of 0 and are left out.
@@ -68,45 +71,90 @@ def log_ratios(docs: DataFrame, labels: DataFrame, discount: float = 4.0) -> Dat
         return F.greatest(F.col(kind) - discount, F.lit(0.0)) / size[kind] + shared
 
     return (words.where(F.greatest("toxic", "ordinary") > discount)
-            .select("word", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"),
-                    (F.col("toxic") + F.col("ordinary")).alias("n")))
+            .select(F.col("word").alias("key"), F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")))
 
 
-def _slot(words: np.ndarray) -> np.ndarray:
-    return (mix(words.view(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+def _look_up(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ratio of each wanted key, and NaN for keys that are not among the (sorted) ones."""
+    if not len(keys):
+        return np.full(len(wanted), np.nan, np.float32)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, ratios[at], np.float32(np.nan))
 
 
-def ratio_table(ratios: DataFrame) -> np.ndarray:
-    """The log ratios in 2**SLOT_BITS slots; the best-attested word keeps a slot."""
-    slots = (ratios.mapInPandas(
-        lambda parts: (p.assign(slot=_slot(p.word.to_numpy())) for p in parts),
-        "word long, ratio double, n long, slot int")
-        .groupBy("slot").agg(F.max_by("ratio", F.struct("n", "word")).cast("float").alias("ratio")).toArrow())
-    table = np.zeros(1 << SLOT_BITS, np.float32)
-    table[slots["slot"].to_numpy()] = slots["ratio"].to_numpy()
-    return table
+def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, ratios = table["key"].to_numpy(), table["ratio"].to_numpy().astype(np.float32)
+    order = np.argsort(keys)
+    return keys[order], ratios[order]
 
 
-def compare_likelihoods(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def _keys(t: Texts) -> np.ndarray:
+    """The keys under which the ratio of each word is looked for, best first."""
+    return t.word_hashes().view(np.int64)[None]
+
+
+def _summed(first: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and peak of each text, from what was found under the keys of its words."""
+    ratio = found[-1]
+    for better in found[-2::-1]:
+        ratio = np.where(np.isnan(better), ratio, better)
+    total = np.concatenate([[0.0], np.cumsum(np.nan_to_num(ratio), dtype=float)])
+    start, end = first[:-1], first[1:]
+    mean, peak = (total[end] - total[start]) / np.maximum(end - start, 1), np.zeros(len(start))
+    full = np.flatnonzero(end > start)
+    if len(full):
+        # The last words of a text start shorter spans, which count as if filled up with zeros.
+        stop = np.minimum(np.arange(len(ratio)) + SPAN, np.repeat(end, end - start))
+        peak[full] = np.maximum.reduceat(total[stop] - total[:-1], start[full]) / SPAN
+    return mean, peak
+
+
+def compare_likelihoods(docs: DataFrame, ratios: DataFrame, few: int = FEW_RATIOS) -> DataFrame:
     """Per document the mean log ratio of its words (``mean``), and that of its most
-    toxic SPAN words (``peak``), over the whole text. Texts without words get 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    toxic SPAN words (``peak``), over the whole text. Texts without words get 0.
+
+    Up to ``few`` ratios are sent to every task. More are joined to the distinct keys
+    of each slice of texts.
+    """
+    if ratios.count() > few:
+        return _compare_joined(docs, ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(_sorted(ratios.select("key", "ratio").toArrow()))
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         t = Texts(batch.column("text"), lower=True)
         t.split_words(BARE)
-        total = np.concatenate([[0.0], np.cumsum(shared.value[_slot(t.word_hashes())], dtype=float)])
-        start, end = t.first[:-1], t.first[1:]
-        size = np.maximum(end - start, 1)
-        mean, peak, full = (total[end] - total[start]) / size, np.zeros(t.count), np.flatnonzero(end > start)
-        if len(full):
-            # The last words of a text start shorter spans, which count as if filled up with zeros.
-            stop = np.minimum(np.arange(len(t.doc)) + SPAN, end[t.doc])
-            peak[full] = np.maximum.reduceat(total[stop] - total[:-1], start[full]) / SPAN
-        return pa.record_batch([batch.column("doc_id"), pa.array(mean), pa.array(peak)],
-                               ["doc_id", "mean", "peak"])
+        mean, peak = _summed(t.first, np.stack([_look_up(*shared.value, k) for k in _keys(t)]))
+        return pa.record_batch([batch.column("doc_id"), pa.array(mean), pa.array(peak)], ["doc_id", "mean", "peak"])
+
+    return map_texts(texts_of(docs), kernel, COMPARED)
+
 
-    return map_texts(texts_of(docs), kernel, "doc_id long, mean double, peak double")
+def _compare_joined(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    def code(batch: pa.RecordBatch) -> pa.RecordBatch:
+        t = Texts(batch.column("text"), lower=True)
+        t.split_words(BARE)
+        keys, codes = np.unique(_keys(t), return_inverse=True)
+        row = [batch.column("doc_id"), pa.array(t.first.astype(np.int64)), pa.array(keys),
+               pa.array(codes.ravel().astype(np.int32))]
+        return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in row],
+                               ["ids", "first", "keys", "codes"])
+
+    folder = work_dir(docs.sparkSession, "toxicity-slices")
+    (map_texts(texts_of(docs), code, "ids array<long>, first array<long>, keys array<long>, codes array<int>")
+     .withColumn("slice", F.monotonically_increasing_id()).write.parquet(folder))
+    coded = docs.sparkSession.read.parquet(folder)
+    found = (coded.select("slice", F.explode("keys").alias("key")).join(ratios, "key")
+             .groupBy("slice").agg(F.collect_list(F.struct("key", "ratio")).alias("found")))
+
+    def compare(one: pa.Table) -> pa.Table:
+        ids, first, keys, codes, pairs = (one[c].combine_chunks().flatten() for c in ("ids", "first", "keys", "codes", "found"))
+        known = _sorted(pa.table({"key": pairs.field("key"), "ratio": pairs.field("ratio")}))
+        first = first.to_numpy()
+        ratio = _look_up(*known, keys.to_numpy())[codes.to_numpy()].reshape(1, -1)
+        mean, peak = _summed(first, ratio)
+        return pa.table({"doc_id": ids, "mean": mean, "peak": peak})
+
+    return coded.join(found, "slice", "left").groupBy("slice").applyInArrow(compare, COMPARED)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -130,8 +178,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     """
     part = F.crc32(F.col("doc_id").cast("string")) % 4
     known = labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull())
-    table = ratio_table(log_ratios(texts_of(docs).where(part < 2), known.where(part < 2)))
-    compared = saved(compare_likelihoods(docs, table))
+    ratios = saved(log_ratios(texts_of(docs).where(part < 2), known.where(part < 2)))
+    compared = saved(compare_likelihoods(docs, ratios))
     sample = (compared.join(known.where(part == 3), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).toPandas())
     x = sample[["mean", "peak"]].to_numpy(float)
