@@ -1,13 +1,13 @@
 """Toxicity: class-conditional Kneser-Ney models.
 
-Two word models, toxic and ordinary, count as Kneser-Ney models do: not how often a
-word occurs, but after how many different words. A passage that was copied a
-thousand times thus counts once. Each model discounts its counts and gives the
-freed mass to one shared backoff, the counts of both classes together. An
-expression with little evidence of its own gets the same backoff in both models, so
-only well-attested differences move the score.
-
-Every word with evidence keeps its own log ratio. A table of few ratios is sent to the
+Two models, toxic and ordinary, give each word's probability after the word before it.
+Pairs of words are counted as often as they occur. Single words, to which pairs back
+off, count as Kneser-Ney models do: after how many different words they occur. Each
+model discounts its counts and gives the freed mass to one shared backoff, the counts of
+both classes together. An expression with little evidence of its own gets the same
+backoff in both models, so only well-attested differences move the score.
+
+Every word and pair with evidence keeps its own log ratio. A table of few ratios is sent to the
 workers; a larger one is joined to the words of the texts.
 """
 
@@ -30,48 +30,81 @@ TOXIC_FROM = 0.3
 FEW_LABELS = 200_000
 #: Up to so many log ratios are sent to every task; more are joined.
 FEW_RATIOS = 2_000_000
-COMPARED = "doc_id long, mean double, peak double"
+#: What the score is made of: log ratios by single words and by pairs.
+MEASURES = ["mean", "peak", "pair_mean", "pair_peak"]
+COMPARED = ", ".join(["doc_id long", *(f"{m} double" for m in MEASURES)])
 
 
-def _contexts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each word with the word before it, once a slice and label."""
+def _before(t: Texts, words: np.ndarray) -> np.ndarray:
+    """The word before each word of the same text; 0 at the start."""
+    before = np.zeros(len(words), np.uint64)
+    before[1:] = np.where(t.doc[1:] == t.doc[:-1], words[:-1], 0)
+    return before
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(words + before * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """How often each word follows each other one in toxic and in ordinary texts of a slice."""
     t = Texts(batch.column("text"), lower=True)
     t.split_words(BARE)
     words = t.word_hashes()
-    before = np.zeros(len(words), np.uint64)
-    before[1:] = np.where(t.doc[1:] == t.doc[:-1], words[:-1], 0)
-    label = np.asarray(batch.column("toxic"), np.int64)[t.doc].astype(np.uint64)
-    before = ((before >> np.uint64(33)) << np.uint64(1)) | label  # 31 bits and the label
-    _, once = np.unique(mix(words + before * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-    return pa.record_batch([pa.array(words[once].view(np.int64)),
-                            pa.array(before[once].astype(np.uint32).view(np.int32))], ["word", "before"])
+    before, toxic = _before(t, words), np.asarray(batch.column("toxic"), np.int64)[t.doc]
+    _, once, pair = np.unique(_pair_keys(before, words), return_index=True, return_inverse=True)
+    counts = [np.bincount(pair[toxic == k], minlength=len(once)).astype(np.int64) for k in (1, 0)]
+    return pa.record_batch([*(pa.array(x[once].view(np.int64)) for x in (before, words)), *map(pa.array, counts)],
+                           ["before", "word", "toxic", "ordinary"])
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, discount: float = 4.0) -> DataFrame:
-    """key (a word's hash) and the log ratio of its probability under the two models.
+    """key (hash of a word or of a pair of words) and the log ratio of the last word's
+    probability under the two models.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). Words
-    without evidence beyond the discount have a ratio of 0 and are left out.
+    without evidence beyond the discount have a ratio of 0 and are left out. Pairs
+    without such evidence have their last word's ratio and are left out too.
     """
     labels = labels.select("doc_id", "toxic")
     known = docs.join(F.broadcast(labels) if labels.count() <= FEW_LABELS else labels, "doc_id").select("text", "toxic")
-    toxic = F.expr("before & 1")
-    words = saved(map_texts(known, _contexts, "word long, before int").distinct()
-                  .groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("ordinary")))
-    total = {k: v or 0 for k, v in words.agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-        F.sum(F.least("toxic", F.lit(discount))).alias("toxic_freed"),
-        F.sum(F.least("ordinary", F.lit(discount))).alias("ordinary_freed")).first().asDict().items()}
-    size = {k: max(total[k], 1) for k in ("toxic", "ordinary")}
+    kinds = ("toxic", "ordinary")
+    folder = work_dir(docs.sparkSession, "toxicity-pairs")
+    (map_texts(known, _pairs, "before long, word long, toxic long, ordinary long")
+     .groupBy("before", "word").agg(*(F.sum(k).alias(k) for k in kinds)).write.parquet(folder))
+    pairs = docs.sparkSession.read.parquet(folder)
+    words = saved(pairs.groupBy("word").agg(*(F.sum((F.col(k) > 0).cast("long")).alias(k) for k in kinds)))
+
+    sums = [F.sum(k).alias(f"{k}_all") for k in kinds] + [
+        F.sum(F.least(k, F.lit(discount))).alias(f"{k}_freed") for k in kinds]
+    total = {k: v or 0 for k, v in words.agg(*sums).first().asDict().items()}
+    size = {k: max(total[f"{k}_all"], 1) for k in kinds}
     # Both models back off with the same weight, so that the backoff favours neither.
-    weight = max(total[f"{k}_freed"] / size[k] for k in size) or 1.0
+    weight = max(total[f"{k}_freed"] / size[k] for k in kinds) or 1.0
     shared = weight * (F.col("toxic") + F.col("ordinary")) / sum(size.values())
 
-    def likelihood(kind: str):
-        return F.greatest(F.col(kind) - discount, F.lit(0.0)) / size[kind] + shared
+    def kept(kind: str):
+        return F.greatest(F.col(kind) - discount, F.lit(0.0))
+
+    attested = F.greatest(*kinds) > discount
+    of_words = saved(words.where(attested).select("word", F.log(
+        (kept("toxic") / size["toxic"] + shared) / (kept("ordinary") / size["ordinary"] + shared)).alias("ratio")))
 
-    return (words.where(F.greatest("toxic", "ordinary") > discount)
-            .select(F.col("word").alias("key"), F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")))
+    follow = pairs.where(attested).join(pairs.groupBy("before").agg(*sums), "before").join(of_words, "word", "left")
+    each = {k: F.greatest(f"{k}_all", F.lit(1)) for k in kinds}
+    weight = F.greatest(*(F.col(f"{k}_freed") / each[k] for k in kinds))
+    # The backoff is the pair's share in both classes together, tilted as its last word's ratio is.
+    shared = weight * (F.col("toxic") + F.col("ordinary")) / (F.col("toxic_all") + F.col("ordinary_all"))
+    tilt = F.exp(F.coalesce("ratio", F.lit(0.0)) / 2)
+    ratio = F.log((kept("toxic") / each["toxic"] + shared * tilt) / (kept("ordinary") / each["ordinary"] + shared / tilt))
+    of_pairs = follow.select("before", "word", ratio.alias("ratio"))
+
+    def keyed(batches):
+        for batch in batches:
+            before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+            yield pa.record_batch([pa.array(_pair_keys(before, word).view(np.int64)), batch.column("ratio")], ["key", "ratio"])
+
+    return of_words.select(F.col("word").alias("key"), "ratio").union(of_pairs.mapInArrow(keyed, "key long, ratio double"))
 
 
 def _look_up(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -90,28 +123,33 @@ def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _keys(t: Texts) -> np.ndarray:
     """The keys under which the ratio of each word is looked for, best first."""
-    return t.word_hashes().view(np.int64)[None]
+    words = t.word_hashes()
+    return np.stack([_pair_keys(_before(t, words), words), words]).view(np.int64)
 
 
-def _summed(first: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and peak of each text, from what was found under the keys of its words."""
-    ratio = found[-1]
-    for better in found[-2::-1]:
-        ratio = np.where(np.isnan(better), ratio, better)
-    total = np.concatenate([[0.0], np.cumsum(np.nan_to_num(ratio), dtype=float)])
+def _summed(first: np.ndarray, found: np.ndarray) -> list[np.ndarray]:
+    """Mean and peak of each text by single words, then by pairs, from what was found
+    under the keys of its words. A pair without a ratio has its last word's."""
+    of_pairs, of_words = found
+    of_words = np.nan_to_num(of_words)
     start, end = first[:-1], first[1:]
-    mean, peak = (total[end] - total[start]) / np.maximum(end - start, 1), np.zeros(len(start))
     full = np.flatnonzero(end > start)
-    if len(full):
-        # The last words of a text start shorter spans, which count as if filled up with zeros.
-        stop = np.minimum(np.arange(len(ratio)) + SPAN, np.repeat(end, end - start))
-        peak[full] = np.maximum.reduceat(total[stop] - total[:-1], start[full]) / SPAN
-    return mean, peak
+    # The last words of a text start shorter spans, which count as if filled up with zeros.
+    stop = np.minimum(np.arange(len(of_words)) + SPAN, np.repeat(end, end - start))
+    sums = []
+    for ratio in (of_words, np.where(np.isnan(of_pairs), of_words, of_pairs)):
+        total = np.concatenate([[0.0], np.cumsum(ratio, dtype=float)])
+        peak = np.zeros(len(start))
+        if len(full):
+            peak[full] = np.maximum.reduceat(total[stop] - total[:-1], start[full]) / SPAN
+        sums += [(total[end] - total[start]) / np.maximum(end - start, 1), peak]
+    return sums
 
 
 def compare_likelihoods(docs: DataFrame, ratios: DataFrame, few: int = FEW_RATIOS) -> DataFrame:
     """Per document the mean log ratio of its words (``mean``), and that of its most
-    toxic SPAN words (``peak``), over the whole text. Texts without words get 0.
+    toxic SPAN words (``peak``), over the whole text; the same for words given the word
+    before them (``pair_mean``, ``pair_peak``). Texts without words get 0.
 
     Up to ``few`` ratios are sent to every task. More are joined to the distinct keys
     of each slice of texts.
@@ -123,8 +161,8 @@ def compare_likelihoods(docs: DataFrame, ratios: DataFrame, few: int = FEW_RATIO
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         t = Texts(batch.column("text"), lower=True)
         t.split_words(BARE)
-        mean, peak = _summed(t.first, np.stack([_look_up(*shared.value, k) for k in _keys(t)]))
-        return pa.record_batch([batch.column("doc_id"), pa.array(mean), pa.array(peak)], ["doc_id", "mean", "peak"])
+        sums = _summed(t.first, np.stack([_look_up(*shared.value, k) for k in _keys(t)]))
+        return pa.record_batch([batch.column("doc_id"), *map(pa.array, sums)], ["doc_id", *MEASURES])
 
     return map_texts(texts_of(docs), kernel, COMPARED)
 
@@ -149,10 +187,8 @@ def _compare_joined(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     def compare(one: pa.Table) -> pa.Table:
         ids, first, keys, codes, pairs = (one[c].combine_chunks().flatten() for c in ("ids", "first", "keys", "codes", "found"))
         known = _sorted(pa.table({"key": pairs.field("key"), "ratio": pairs.field("ratio")}))
-        first = first.to_numpy()
-        ratio = _look_up(*known, keys.to_numpy())[codes.to_numpy()].reshape(1, -1)
-        mean, peak = _summed(first, ratio)
-        return pa.table({"doc_id": ids, "mean": mean, "peak": peak})
+        ratio = _look_up(*known, keys.to_numpy())[codes.to_numpy()].reshape(2, -1)
+        return pa.table([ids, *map(pa.array, _summed(first.to_numpy(), ratio))], ["doc_id", *MEASURES])
 
     return coded.join(found, "slice", "left").groupBy("slice").applyInArrow(compare, COMPARED)
 
@@ -182,10 +218,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     compared = saved(compare_likelihoods(docs, ratios))
     sample = (compared.join(known.where(part == 3), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).toPandas())
-    x = sample[["mean", "peak"]].to_numpy(float)
-    scale = np.maximum(x.std(axis=0), 1e-9) if len(x) else np.ones(2)
-    on_mean, on_peak, constant = fit_logistic(x / scale, sample.toxic.to_numpy(float))
-    line = F.col("mean") * float(on_mean / scale[0]) + F.col("peak") * float(on_peak / scale[1]) + float(constant)
+    x = sample[MEASURES].to_numpy(float)
+    scale = np.maximum(x.std(axis=0), 1e-9) if len(x) else np.ones(len(MEASURES))
+    *weights, constant = fit_logistic(x / scale, sample.toxic.to_numpy(float))
+    line = sum((F.col(m) * float(w / s) for m, w, s in zip(MEASURES, weights, scale)), F.lit(float(constant)))
     return compared.select("doc_id", F.coalesce(part == HELD_OUT, F.lit(False)).alias("held_out"),
                            (1 / (1 + F.exp(-line))).alias("score"))
 
