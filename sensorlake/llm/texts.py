@@ -58,7 +58,11 @@ class Texts:
         """Set ``starts`` and ``ends`` (bytes) of all words, and ``first``, the
         index of each document's first word (one more entry than documents).
         ``kind`` marks the bytes that words consist of."""
-        n, word = len(self.data), kind[self.data]
+        self.split_marked(kind[self.data])
+
+    def split_marked(self, word: np.ndarray) -> None:
+        """Like ``split_words``, with 1 for each byte of the data that belongs to a word."""
+        n = len(self.data)
         start, end = word.copy(), word.copy()
         if n:
             start[1:] &= 1 - word[:-1]
@@ -85,6 +89,12 @@ class Texts:
             live, at, left = live[more], at[more] + 8, left[more] - 8
         return out
 
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of spans of bytes that begin and end between characters."""
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+        data = self.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+        return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
     def word_hashes(self) -> np.ndarray:
         return self.hash_spans(self.starts, self.ends)
 
