@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake import schemas as S
+from sensorlake.operators.warehouse import current_registrations
+from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE, MESSAGE_FIRST_SQL
 from sensorlake.session import work_dir
 from sensorlake.sources import tables
 from sensorlake.sources.files import CSV_READ_OPTIONS, read_if_present
-from sensorlake.streaming import jobs
+from sensorlake.streaming import alert_jobs, jobs
 from sensorlake.streaming.sinks import latest_per_key
 
 ALERT_RECORD_SCHEMA = T.StructType([
@@ -110,3 +112,73 @@ def alert_loop_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = spark.read.parquet(out).select(*S.ALERT_RECORD_COLUMNS)
     alert_summary(snapshot).show()
     return snapshot
+
+
+def _topic_partitions(spark: SparkSession, folder: str) -> int:
+    return tables.sensor_messages(spark, folder).select("topic_partition").distinct().count()
+
+
+def stream_alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's alert episodes, kept up to date by the stream."""
+    out, cp = _paths(spark, "alert-episodes")
+    known = _topic_partitions(spark, folder)
+    alert_jobs.alert_episodes(tables.message_stream(spark, folder), out, cp, partitions=known)
+    return alert_jobs.read_alert_episodes(spark, out, partitions=known)
+
+
+def device_names(spark: SparkSession, folder: str) -> DataFrame:
+    """sensor_id, sensor_name and location_name by each sensor's current registration."""
+    places = tables.locations(spark, folder).select("location_id", "location_name")
+    return current_registrations(tables.sensors(spark, folder)).join(places, "location_id", "left").select(
+        "sensor_id", "sensor_name", "location_name")
+
+
+def stream_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts to send to people: at most one per sensor and alert type an hour."""
+    out, cp = _paths(spark, "alert-notifications")
+    alert_jobs.alert_notifications(tables.message_stream(spark, folder), device_names(spark, folder), out, cp,
+                                   partitions=_topic_partitions(spark, folder))
+    return alert_jobs.read_notifications(spark, out)
+
+
+# ------------------------------------------------------------------ SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the jobs above return; tests compare the two.
+
+
+TIMED_EPISODES_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + """,
+punctual AS (SELECT * FROM classified WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
+             AND epoch_us(broker_time) - epoch_us(event_time) <= 600000000),
+stepped AS (
+  SELECT *, CASE WHEN anomaly_flag = lag(anomaly_flag) OVER w AND event_time - lag(event_time) OVER w <= INTERVAL 1 HOUR
+                 THEN 0 ELSE 1 END AS step
+  FROM punctual WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time, msg_offset)),
+numbered AS (SELECT *, sum(step) OVER (PARTITION BY sensor_id ORDER BY event_time, msg_offset) AS run FROM stepped)
+SELECT sensor_id, arg_min(msg_offset, (event_time, msg_offset)) AS first_offset,
+  min(event_time) AS start_time, max(event_time) AS end_time, CAST(count(*) AS BIGINT) AS readings,
+  max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_temperature,
+  min(CASE WHEN NOT isnan(humidity) THEN humidity END) AS min_humidity,
+  epoch_us((SELECT min(t) FROM (SELECT max(broker_time) AS t FROM sensor_messages GROUP BY topic_partition)))
+    - epoch_us(max(event_time)) > 4200000000 AS closed
+FROM numbered WHERE anomaly_flag = 'ALERT' GROUP BY sensor_id, run"""
+
+# Each step of the recursion takes every pair's next alert after the pause.
+SENT_ALERTS_SQL = "WITH RECURSIVE " + DECODED_CTE + "," + FLAGS_CTE + """,
+alerts AS MATERIALIZED (
+  SELECT sensor_id, alert_type, broker_time, msg_offset, """ + MESSAGE_FIRST_SQL + """ AS alert_message,
+    row_number() OVER (PARTITION BY sensor_id, alert_type ORDER BY broker_time, msg_offset) AS place
+  FROM classified WHERE anomaly_flag = 'ALERT' AND sensor_id IS NOT NULL),
+sent AS (
+  SELECT sensor_id, alert_type, broker_time, place, CAST(0 AS BIGINT) AS suppressed FROM alerts WHERE place = 1
+  UNION ALL
+  SELECT s.sensor_id, s.alert_type, min(a.broker_time), min(a.place), min(a.place) - s.place - 1
+  FROM sent s JOIN alerts a ON a.sensor_id = s.sensor_id AND a.alert_type = s.alert_type
+    AND a.broker_time >= s.broker_time + INTERVAL 1 HOUR
+  GROUP BY s.sensor_id, s.alert_type, s.place),
+current AS (
+  SELECT * FROM sensors QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY creation_date DESC NULLS LAST,
+    status DESC NULLS LAST, sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST, model DESC NULLS LAST,
+    location_id DESC NULLS LAST) = 1)
+SELECT a.msg_offset, a.broker_time, a.sensor_id, a.alert_type, a.alert_message, s.suppressed, c.sensor_name, l.location_name
+FROM sent s JOIN alerts a USING (sensor_id, alert_type, place) LEFT JOIN current c ON c.sensor_id = a.sensor_id
+LEFT JOIN locations l ON l.location_id = c.location_id"""
