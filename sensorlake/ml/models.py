@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import math
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake import rules as R
+from sensorlake.session import checkpoint_root
 
 SEED = 42
 CLASSIFIER_FEATURES = ["sensor_id", "temperature", "humidity"]
@@ -51,6 +54,8 @@ def fit_anomaly_classifier(train: DataFrame, algo: str = "random_forest", num_tr
         classifier = LogisticRegression(**columns)
     else:
         raise ValueError("algo must be 'random_forest', 'boosted_trees' or 'logistic_regression'")
+    if train.isEmpty():
+        raise ValueError("there are no readings to learn from")
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, classifier]).fit(train)
 
@@ -72,92 +77,92 @@ def accuracy(scored: DataFrame, truth: str = "anomaly_flag", predicted: str = "p
 # -------------------------------------------------------------- regressor
 
 
-class ResidualRegressor:
-    """Regressor of one measure (``target``): each sensor's mean over the training
-    rows (the overall mean for sensors not seen in training), plus a correction
-    where that is worth it: a ridge regression of the residual on time features
-    and lagged values."""
+def fences(rows: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
+    """Per column the range outside which values count as extreme: 1.5 times the distance
+    of the quartiles beyond them. Columns without values have no limits."""
+    quartiles = rows.agg(*[F.percentile_approx(c, [0.25, 0.75], 10_000).alias(c) for c in columns]).first()
+    return {c: (q[0] - 1.5 * (q[1] - q[0]), q[1] + 1.5 * (q[1] - q[0])) if q else (float("-inf"), float("inf"))
+            for c, q in ((c, quartiles[c]) for c in columns)}
 
-    def __init__(self, sensor_means: DataFrame, overall_mean: float, model: PipelineModel | None,
-                 features: list[str], fill: dict[str, float], target: str = "temperature", corrected: bool = True):
-        self.sensor_means, self.overall_mean = sensor_means, overall_mean
-        self.model, self.features, self.fill = model, features, fill
-        self.target, self.corrected = target, corrected
+
+def _clipped(column: str, limits: tuple[float, float]) -> Column:
+    low, high = limits
+    return F.when(F.col(column) < low, low).when(F.col(column) > high, high).otherwise(F.col(column).cast("double"))
+
+
+class SensorRegressor:
+    """Ridge regression of one measure (``target``) with a weight per sensor beside those of
+    the features. The hour also counts as a place in the daily cycle.
+
+    A few absurd readings would drag a least-squares fit along, so the target and the features
+    are held within their fences. Sensor weights are not columns of the fit: each follows from
+    the sums over the sensor's rows, which takes them out of the normal equations. What is left
+    to solve has one row per feature, for any number of sensors. A sensor with few readings, or
+    none, stays near the mean of all.
+    """
+
+    def __init__(self, target: str, features: list[str], limits: dict[str, tuple[float, float]], scales: list[tuple[float, float]],
+                 mean: float, weights: list[float], sensors: DataFrame):
+        self.target, self.features, self.limits, self.scales = target, features, limits, scales
+        self.mean, self.weights, self.sensors = mean, weights, sensors
+
+    @staticmethod
+    def _terms(features: list[str], limits: dict[str, tuple[float, float]]) -> list[Column]:
+        angle = F.col("hour") * (2 * math.pi / 24)
+        return [_clipped(c, limits[c]) for c in features] + ([F.sin(angle), F.cos(angle)] if "hour" in features else [])
+
+    def _scaled(self) -> list[Column]:
+        """The terms with mean 0 and deviation 1 over the training rows; unknown ones are 0."""
+        return [F.coalesce((t - m) / d, F.lit(0.0)) for t, (m, d) in zip(self._terms(self.features, self.limits), self.scales)]
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str], target: str = "temperature", ridge: float = 1.0,
-            validation_days: int = 3, periods: int = 3, least_gain: float = 0.01,
-            ts: str = "timestamp") -> ResidualRegressor:
-        """Fit on all of ``train``. The correction is used only if it lowers the error
-        of the plain means by the share ``least_gain`` in each of the last
-        ``periods`` periods of ``validation_days`` days, every time fitted on the
-        rows before the period: a few extreme readings can make it win once by chance."""
-        train = train.select(ts, "sensor_id", target, *features).persist()
+            sensor_ridge: float = 5.0) -> SensorRegressor:
+        """``sensor_ridge`` is how many readings at the overall mean each sensor starts with."""
+        train = train.select("sensor_id", target, *features).where(F.col(target).isNotNull()).persist()
         try:
-            fill = train.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
-            fill = {c: float(v) if v is not None else 0.0 for c, v in fill.items()}
-            final = cls._fit_once(train, features, fill, target, ridge)
-            earlier = train
-            for _ in range(periods):
-                earlier, period = time_split(earlier, validation_days, ts)
-                if earlier.isEmpty() or not cls._fit_once(earlier, features, fill, target, ridge).gains(
-                        period, least_gain):
-                    final.corrected = False
-                    break
-            final.sensor_means = final.sensor_means.checkpoint(eager=True)
-            return final
+            limits = fences(train, [target, *features])
+            terms = cls._terms(features, limits)
+            found = train.agg(F.avg(_clipped(target, limits[target])), *[F.avg(t) for t in terms], *[F.stddev_pop(t) for t in terms]).first()
+            if found[0] is None:
+                raise ValueError("there are no readings to learn from")
+            scales = [(m or 0.0, d or 1.0) for m, d in zip(found[1:], found[1 + len(terms):])]
+            model = cls(target, features, limits, scales, found[0], [], train)
+            names = [f"x{k}" for k in range(len(terms))] + ["y"]
+            rows = train.select("sensor_id", *[t.alias(n) for t, n in zip([*model._scaled(), _clipped(target, limits[target]) - model.mean], names)])
+            pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+
+            def products(table: DataFrame, each) -> np.ndarray:
+                sums = table.agg(*[F.sum(each(names[i], names[j])) for i, j in pairs]).first()
+                out = np.zeros((len(names), len(names)))
+                for (i, j), value in zip(pairs, sums):
+                    out[i, j] = out[j, i] = value
+                return out
+
+            checkpoint_root(train.sparkSession)
+            sums = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in names]).checkpoint()
+            held = F.col("n") + sensor_ridge
+            normal = products(rows, lambda a, b: F.col(a) * F.col(b)) - products(sums, lambda a, b: F.col(a) * F.col(b) / held)
+            # A term that never varies has nothing to say, and no equation of its own.
+            model.weights = np.linalg.lstsq(normal[:-1, :-1] + ridge * np.eye(len(terms)), normal[:-1, -1], rcond=None)[0].tolist()
+            explained = sum((F.col(n) * w for n, w in zip(names, model.weights)), F.lit(0.0))
+            model.sensors = sums.select("sensor_id", ((F.col("y") - explained) / held).alias("sensor_weight")).checkpoint()
+            return model
         finally:
             train.unpersist()
 
-    @classmethod
-    def _fit_once(cls, train: DataFrame, features: list[str], fill: dict[str, float], target: str,
-                  ridge: float) -> ResidualRegressor:
-        means = train.groupBy("sensor_id").agg(F.avg(target).alias("sensor_mean"))
-        overall = train.agg(F.avg(target)).first()[0]
-        shell = cls(means, float(overall if overall is not None else 0.0), None, features, fill, target)
-        prepared = shell._prepare(train).select(*features, (F.col(target) - F.col("sensor_mean")).alias("residual"))
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        lr = LinearRegression(featuresCol="features", labelCol="residual", regParam=ridge, elasticNetParam=0.0,
-                              standardization=True, solver="normal")
-        shell.model = Pipeline(stages=[assembler, lr]).fit(prepared)
-        return shell
-
-    def _prepare(self, df: DataFrame) -> DataFrame:
-        filled = df.na.fill(self.fill, subset=self.features)
-        joined = filled.join(self.sensor_means, "sensor_id", "left")
-        return joined.select(*df.columns,
-                             F.coalesce("sensor_mean", F.lit(self.overall_mean)).alias("sensor_mean"))
-
-    def gains(self, df: DataFrame, least_gain: float) -> bool:
-        """Whether the correction lowers the error of the plain means over ``df`` by that share."""
-        scored = self.model.transform(self._prepare(df))
-        residual = F.col(self.target) - F.col("sensor_mean")
-        plain, corrected = scored.agg(F.sqrt(F.avg(F.pow(residual, 2))),
-                                      F.sqrt(F.avg(F.pow(residual - F.col("prediction"), 2)))).first()
-        return plain is not None and corrected < (1 - least_gain) * plain
-
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
-        prepared = self._prepare(df)
-        if not self.corrected:
-            return prepared.select(*df.columns, F.col("sensor_mean").alias(out))
-        return self.model.transform(prepared).select(
-            *df.columns, (F.col("sensor_mean") + F.col("prediction")).alias(out))
+        value = sum((x * w for x, w in zip(self._scaled(), self.weights)), F.lit(self.mean)) + F.coalesce("sensor_weight", F.lit(0.0))
+        return df.join(self.sensors, "sensor_id", "left").select(*df.columns, value.alias(out))
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/residual_model")
-        self.sensor_means.write.mode("overwrite").parquet(f"{path}/sensor_means")
-        spark = self.sensor_means.sparkSession
-        spark.createDataFrame([(self.overall_mean, self.features, self.fill, self.target, self.corrected)],
-                              "overall_mean double, features array<string>, fill map<string,double>, "
-                              "target string, corrected boolean") \
-            .write.mode("overwrite").parquet(f"{path}/meta")
+        self.sensors.write.mode("overwrite").parquet(f"{path}/sensors")
+        rest = json.dumps([self.target, self.features, self.limits, self.scales, self.mean, self.weights])
+        self.sensors.sparkSession.createDataFrame([(rest,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/weights")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ResidualRegressor:
-        meta = spark.read.parquet(f"{path}/meta").first()
-        return cls(spark.read.parquet(f"{path}/sensor_means"), meta["overall_mean"],
-                   PipelineModel.load(f"{path}/residual_model"), list(meta["features"]), dict(meta["fill"]),
-                   meta["target"], meta["corrected"])
+    def load(cls, spark: SparkSession, path: str) -> SensorRegressor:
+        return cls(*json.loads(spark.read.text(f"{path}/weights").first()[0]), spark.read.parquet(f"{path}/sensors"))
 
 
 def baseline_rmse(train: DataFrame, test: DataFrame, target: str = "temperature") -> float | None:

@@ -9,8 +9,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake import rules as R
 from sensorlake.functions.text_casts import TIME_FORMAT, parse_time
 from sensorlake.ml import models as M
+from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.plans import curation
 from sensorlake.plans.alerting import DECODED_CTE
@@ -52,7 +54,7 @@ def fit_reading_regressor(spark: SparkSession, folder: str, model_path: str | No
     and return the held-out predictions."""
     rows = regression_rows(spark, folder).checkpoint(eager=True)
     train, held = M.time_split(rows)
-    reg = M.ResidualRegressor.fit(train, M.TIME_FEATURES + LAG_FEATURES, target)
+    reg = M.SensorRegressor.fit(train, M.TIME_FEATURES + LAG_FEATURES, target)
     reg.save(model_path or work_dir(spark, f"{target}-regressor"))
     pred = reg.predict(held.select("timestamp", "sensor_id", target, *M.TIME_FEATURES, *LAG_FEATURES))
     pred = pred.select("timestamp", "sensor_id", target, "prediction").checkpoint(eager=True)
@@ -61,6 +63,33 @@ def fit_reading_regressor(spark: SparkSession, folder: str, model_path: str | No
     return pred
 
 
+def compare_models(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train every planned model before the held-out week, save them all, and compare each one's
+    error there with that of a constant guess: the share of wrong labels, or the root mean
+    squared error. The guess is the commonest label, or the sensor's mean."""
+    root = model_path or work_dir(spark, "compared-models")
+    labelled = C.anomaly_label(C.range_anomalies(regression_rows(spark, folder))).withColumn(
+        "label", (F.col("anomaly_flag") == R.LABEL_ANOMALY).cast("int"))
+    train, held = M.time_split(labelled.checkpoint(eager=True))
+    commonest = R.LABEL_ANOMALY if (train.agg(F.avg("label")).first()[0] or 0) > 0.5 else R.LABEL_NORMAL
+    results = []
+    for algo in ("random_forest", "logistic_regression", "boosted_trees"):
+        model = M.fit_anomaly_classifier(train, algo)
+        model.write().overwrite().save(f"{root}/anomaly_flag-{algo}")
+        wrong = (F.col("prediction") != F.col("anomaly_flag")).cast("double")
+        guessed_wrong = (F.col("anomaly_flag") != commonest).cast("double")
+        scored = M.classify(model, held.select("sensor_id", "temperature", "humidity", "anomaly_flag"))
+        results.append(("anomaly_flag", algo, *scored.agg(F.count(F.lit(1)), F.avg(wrong), F.avg(guessed_wrong)).first()))
+    for target in ("temperature", "humidity"):
+        model = M.SensorRegressor.fit(train, M.TIME_FEATURES + LAG_FEATURES, target)
+        model.save(f"{root}/{target}-linear_regression")
+        squared = F.pow(F.col(target) - F.col("prediction"), 2)
+        rows, error = model.predict(held.select("sensor_id", target, *M.TIME_FEATURES, *LAG_FEATURES)).agg(
+            F.count(F.lit(1)), F.sqrt(F.avg(squared))).first()
+        results.append((target, "linear_regression", rows, error, M.baseline_rmse(train, held, target)))
+    return spark.createDataFrame(results, "target string, algorithm string, held_out_rows bigint, error double, baseline_error double")
+
+
 def forecast_readings(spark: SparkSession, folder: str, horizon: int = 24) -> DataFrame:
     """Next ``horizon`` hourly mean temperatures per sensor from an AR(1) fit."""
     return M.ar1_forecast(curation.hourly_resample(spark, folder), horizon)
@@ -70,10 +99,10 @@ def train_scoring_models(spark: SparkSession, folder: str, root: str) -> None:
     """Fit both scoring models on all curated rows and save them under ``root``."""
     feats = curation.training_features(spark, folder).checkpoint(eager=True)
     M.fit_anomaly_classifier(feats).write().overwrite().save(f"{root}/classifier")
-    M.ResidualRegressor.fit(feats, M.TIME_FEATURES).save(f"{root}/regressor")
+    M.SensorRegressor.fit(feats, M.TIME_FEATURES).save(f"{root}/regressor")
 
 
-def score_records(records: DataFrame, classifier: PipelineModel, regressor: M.ResidualRegressor) -> DataFrame:
+def score_records(records: DataFrame, classifier: PipelineModel, regressor: M.SensorRegressor) -> DataFrame:
     """Score decoded records that have a sensor, numeric measures and a
     parsed time; works on batch and streaming DataFrames."""
     dec = D.decode_readings(records, keep=["msg_offset"])
@@ -95,7 +124,7 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "scoring")
     train_scoring_models(spark, folder, f"{root}/models")
     classifier = PipelineModel.load(f"{root}/models/classifier")
-    regressor = M.ResidualRegressor.load(spark, f"{root}/models/regressor")
+    regressor = M.SensorRegressor.load(spark, f"{root}/models/regressor")
     scored = score_records(tables.message_stream(spark, folder), classifier, regressor)
     w = scored.writeStream.format("parquet").option("path", f"{root}/out").outputMode("append")
     drain(w, f"{root}/checkpoint")

@@ -109,15 +109,54 @@ def test_each_classifier_learns_a_limit(spark, algo):
     assert wrong.count() <= 10
 
 
-def test_regressor_uses_a_correction_that_pays(spark):
-    from sensorlake.ml.models import ResidualRegressor
+def test_regressor_follows_its_features(spark, tmp_path):
+    from sensorlake.ml.models import SensorRegressor
     # Made-up readings that follow the hour of the day.
     rows = spark.range(20 * 24).selectExpr(
         "timestamp_seconds(1772323200 + id * 3600) AS timestamp", "1 AS sensor_id",
         "id % 24 AS hour", "20D + id % 24 AS temperature")
-    reg = ResidualRegressor.fit(rows, ["hour"], ridge=0.0)
-    assert reg.corrected
+    reg = SensorRegressor.fit(rows, ["hour"], ridge=0.0)
     assert all(abs(r.temperature - r.prediction) < 1e-6 for r in reg.predict(rows).collect())
+    reg.save(str(tmp_path))
+    assert SensorRegressor.load(spark, str(tmp_path)).predict(rows).collect() == reg.predict(rows).collect()
+
+
+def test_regressor_equals_a_plain_ridge_regression(spark):
+    """Sensor weights taken out of the equations are those of a fit with a column per sensor.
+    One made-up reading is absurd and changes little."""
+    import numpy as np
+    from sensorlake.ml.models import SensorRegressor
+    rng = np.random.default_rng(3)
+    sensor, x = rng.integers(0, 6, 400), rng.normal(size=400)
+    y = sensor * 2.0 + 3 * x + rng.normal(size=400) * 0.1
+    rows = [(int(s), float(a), float(b)) for s, a, b in zip(sensor, x, y)]
+    fit = lambda rows: SensorRegressor.fit(spark.createDataFrame(rows, "sensor_id int, x double, temperature double"), ["x"], ridge=2.0)
+    model = fit(rows)
+    (mean, deviation), = model.scales
+    low, high = model.limits["x"]
+    columns = np.column_stack([(np.clip(x, low, high) - mean) / deviation, sensor[:, None] == np.arange(6)])
+    target = np.clip(y, *model.limits["temperature"])
+    plain = np.linalg.solve(columns.T @ columns + np.diag([2.0] + [5.0] * 6), columns.T @ (target - target.mean()))
+    weights = {r.sensor_id: r.sensor_weight for r in model.sensors.collect()}
+    assert np.allclose([*model.weights, *(weights[k] for k in range(6))], plain)
+    assert np.allclose(fit([*rows, (0, 0.0, 99_999.0)]).weights, model.weights, atol=0.1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_compared_models_meet_their_bars(spark, scale):
+    from tests.conftest import data_dir
+    found = {(r.target, r.algorithm): r for r in modeling.compare_models(spark, data_dir(scale)).collect()}
+    assert len(found) == 5 and len({r.held_out_rows for r in found.values()}) == 1
+    assert min(r.error for (target, _), r in found.items() if target == "anomaly_flag") <= 0.02
+    assert all(found[t, "linear_regression"].error <= found[t, "linear_regression"].baseline_error for t in ("temperature", "humidity"))
+
+
+def test_models_need_readings(spark):
+    from sensorlake.ml.models import SensorRegressor, fit_anomaly_classifier
+    none = spark.createDataFrame([], "sensor_id int, temperature double, humidity double, label int, hour int")
+    for fit in (fit_anomaly_classifier, lambda rows: SensorRegressor.fit(rows, ["hour"])):
+        with pytest.raises(ValueError, match="no readings"):
+            fit(none)
 
 
 def test_forecast_recursion(spark, sf001):
