@@ -9,6 +9,8 @@ not a valid UTF-8 JSON object yields four nulls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +23,17 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def payload_elements(payload: Column) -> Column:
+def payload_elements(payload: Column, more: Sequence[str] = ()) -> Column:
     """Parse the payload once, as the first of two elements of a JSON array.
+    ``more`` names further keys to read beside the reading's own.
 
     ``from_json`` ignores what follows a root object; inside an array, trailing
     text is a syntax error and gives null, and a second value or a stray bracket
     changes the number of elements, which :func:`reading_row` checks.
     """
     wrapped = F.concat(F.lit("["), payload_text(payload), F.lit(",{}]"))
-    return F.from_json(wrapped, f"ARRAY<STRUCT<{PAYLOAD_JSON}>>", {"allowSingleQuotes": "false"})
+    fields = ", ".join([PAYLOAD_JSON, *(f"`{key}`: VARIANT" for key in more)])
+    return F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", {"allowSingleQuotes": "false"})
 
 
 def json_number(value: Column) -> Column:
@@ -43,7 +47,7 @@ def time_text(raw_time: Column) -> Column:
                   F.variant_get(raw_time, "$", "string"))
 
 
-def reading_row(elements: Column) -> Column:
+def reading_row(elements: Column, more: Sequence[str] = ()) -> Column:
     """A one-element array holding the fields of a parsed payload (a column
     holding ``payload_elements``), and ``is_object``: whether it was one valid
     JSON object. The measures and the time are still variants.
@@ -60,6 +64,7 @@ def reading_row(elements: Column) -> Column:
         reading["humidity"].alias("raw_humidity"),
         reading["timestamp"].alias("raw_time"),
         reading.isNotNull().alias("is_object"),
+        *(reading[key].alias(f"raw_{key}") for key in more),
     ))
 
 

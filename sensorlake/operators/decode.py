@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,24 +13,27 @@ READING_FIELDS = ["sensor_id", "temperature", "humidity", "timestamp"]
 
 
 def decode_readings(messages: DataFrame, keep: list[str] | None = None,
-                    payload: str = "payload", with_object_flag: bool = False) -> DataFrame:
+                    payload: str = "payload", with_object_flag: bool = False,
+                    more: Sequence[str] = ()) -> DataFrame:
     """Decode each record's JSON payload into the four reading fields.
 
     One row per input row; nothing is dropped. ``keep`` names input columns
     to carry through in front of the decoded fields (default ``msg_offset``
     when present). ``with_object_flag`` adds ``is_object``, true when the
-    payload is a valid UTF-8 JSON object. Works on batch and streaming
+    payload is a valid UTF-8 JSON object. ``more`` names further payload keys,
+    whose values are taken where they are JSON strings. Works on batch and streaming
     DataFrames alike; the payload is parsed once per record.
     """
     if keep is None:
         keep = [c for c in ("msg_offset",) if c in messages.columns]
     extra = ["is_object"] if with_object_flag else []
-    parsed = messages.select(*keep, payload_elements(F.col(payload)).alias("_elements"))
-    rows = parsed.select(*keep, F.inline(reading_row(F.col("_elements"))))
+    parsed = messages.select(*keep, payload_elements(F.col(payload), more).alias("_elements"))
+    rows = parsed.select(*keep, F.inline(reading_row(F.col("_elements"), more)))
     return rows.select(*keep, "sensor_id",
                        json_number(F.col("raw_temperature")).alias("temperature"),
                        json_number(F.col("raw_humidity")).alias("humidity"),
-                       time_text(F.col("raw_time")).alias("timestamp"), *extra)
+                       time_text(F.col("raw_time")).alias("timestamp"), *extra,
+                       *(time_text(F.col(f"raw_{key}")).alias(key) for key in more))
 
 
 def encode_readings(readings: DataFrame, keep: list[str] | None = None) -> DataFrame:

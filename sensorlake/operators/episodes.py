@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +19,13 @@ def _totals(parts=None) -> list:
             F.min(of(F.col("min_humidity"))).alias("min_humidity")]
 
 
-def episodes_so_far(records: DataFrame, carried: DataFrame, settled_before: dt.datetime | None,
+def episodes_so_far(records: DataFrame, carried: DataFrame, settled_before: int | None,
                     timeout_seconds: int = 3600) -> DataFrame:
     """Runs of consecutive alerts per sensor, each at most the timeout after the one before.
 
     ``records`` has sensor_id, event_time, msg_offset, is_alert, temperature and humidity;
     measures may be null, not NaN. ``carried`` has the episodes (EPISODE) that older records
-    left open. No record before ``settled_before`` can arrive any more (null: any can).
+    left open. No record before ``settled_before`` (microseconds) can arrive any more (null: any can).
 
     Returns the columns of EPISODE, ``is_open`` (a later record can still change it) and
     ``carried``: what its settled records add up to, if they are to be carried on.
@@ -36,8 +34,8 @@ def episodes_so_far(records: DataFrame, carried: DataFrame, settled_before: dt.d
     and the last run of a cell can go on in another one, so a sensor with very many records
     spreads over many tasks, and few runs are left to put in order per sensor.
     """
-    settled_before = F.lit(settled_before).cast("timestamp")
-    pending = F.coalesce(F.col("event_time") >= settled_before, F.lit(True))
+    settled_before = F.lit(settled_before).cast("long")
+    pending = F.coalesce(F.unix_micros("event_time") >= settled_before, F.lit(True))
     cell = ["sensor_id", "cell", "pending"]
     order = Window.partitionBy(*cell).orderBy("event_time", "msg_offset")
     timed = records.select("*", pending.alias("pending"), F.floor(F.unix_seconds("event_time") / CELL_SECONDS).alias("cell"))
@@ -64,7 +62,7 @@ def episodes_so_far(records: DataFrame, carried: DataFrame, settled_before: dt.d
         F.struct(*_totals(~F.col("pending"))).alias("settled"))
     # What is settled goes on only from the sensor's last settled record, and within the timeout.
     can_go_on = F.col("settled_last") & F.coalesce(
-        F.unix_micros("settled.end_time") + timeout_seconds * 1_000_000 >= F.unix_micros(settled_before), F.lit(True))
+        F.unix_micros("settled.end_time") + timeout_seconds * 1_000_000 >= settled_before, F.lit(True))
     joined = whole.select("sensor_id", F.col("first.first_offset"), F.col("first.start_time"), *columns[3:],
                           (F.col("has_pending") | can_go_on).alias("is_open"),
                           F.when(can_go_on, F.struct("sensor_id", F.col("settled.first.first_offset"), F.col("settled.first.start_time"),

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text_casts import parse_time
+from sensorlake.operators import alerts as A
 from sensorlake.operators import decode as D
+from sensorlake.operators import fleet as FL
 from sensorlake.operators import quality as Q
 from sensorlake.operators import reports as RP
+from sensorlake.operators.warehouse import current_registrations
 from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE, STRICT_TIME_SQL, records
+from sensorlake.plans.curation import CURATED_CTE, hourly_resample
 from sensorlake.sources import tables
 
 
@@ -108,6 +112,21 @@ def dedup_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return Q.drop_redeliveries(tables.sensor_messages(spark, folder))
 
 
+def firmware_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Incomplete records and alerts per firmware version, to find a faulty release."""
+    keep = ["msg_offset", "broker_time"]
+    dec = D.decode_readings(tables.sensor_messages(spark, folder).select(*keep, "payload"), keep=keep, more=["fw"])
+    timed_records = dec.select("*", parse_time(F.col("timestamp")).alias("event_time"))
+    return FL.firmware_quality(A.alert_status(A.threshold_flags(timed_records)))
+
+
+def compare_floor_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's distance from the others on its floor, to tell faulty devices from hot rooms."""
+    floors = tables.locations(spark, folder).where("building IS NOT NULL AND floor IS NOT NULL").select("location_id", "building", "floor")
+    placed = current_registrations(tables.sensors(spark, folder)).join(floors, "location_id").select("sensor_id", "building", "floor")
+    return FL.floor_peer_gaps(hourly_resample(spark, folder), placed)
+
+
 # ------------------------------------------------------------------ SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; tests compare the two.
@@ -286,3 +305,32 @@ based AS (
 SELECT sensor_id, event_date, records, avg_temperature, baseline_temperature, avg_humidity, baseline_humidity,
   avg_temperature - baseline_temperature AS temperature_drift, avg_humidity - baseline_humidity AS humidity_drift
 FROM based"""
+
+
+FIRMWARE_QUALITY_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + """,
+named AS (SELECT *, CASE WHEN is_object AND json_type(decode(payload), '$.fw') = 'VARCHAR'
+                         THEN json_extract_string(decode(payload), '$.fw') END AS fw
+          FROM classified WHERE sensor_id IS NOT NULL),
+carried AS (SELECT *, last_value(fw IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY broker_time, msg_offset
+                                                        ROWS UNBOUNDED PRECEDING) AS firmware FROM named)
+SELECT firmware, CAST(count(DISTINCT sensor_id) AS BIGINT) AS sensors, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(*) FILTER (WHERE temperature IS NULL OR isnan(temperature) OR humidity IS NULL OR isnan(humidity)
+                        OR event_time IS NULL) AS BIGINT) AS incomplete,
+  CAST(count(*) FILTER (WHERE anomaly_flag = 'ALERT') AS BIGINT) AS alerts
+FROM carried GROUP BY firmware"""
+
+FLOOR_PEER_GAPS_SQL = "WITH " + CURATED_CTE + """,
+current AS (
+  SELECT * FROM sensors QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY creation_date DESC NULLS LAST,
+    status DESC NULLS LAST, sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST, model DESC NULLS LAST,
+    location_id DESC NULLS LAST) = 1),
+hourly AS (
+  SELECT c.sensor_id, l.building, l.floor, date_trunc('hour', "timestamp") AS hour, avg(temperature) AS t, avg(humidity) AS h
+  FROM curated c JOIN current r ON r.sensor_id = c.sensor_id JOIN locations l ON l.location_id = r.location_id
+  WHERE l.building IS NOT NULL AND l.floor IS NOT NULL GROUP BY ALL),
+gaps AS (
+  SELECT a.sensor_id, a.building, a.floor, a.hour, any_value(a.t) - median(b.t) AS t, any_value(a.h) - median(b.h) AS h
+  FROM hourly a JOIN hourly b ON a.building = b.building AND a.floor = b.floor AND a.hour = b.hour AND a.sensor_id <> b.sensor_id
+  GROUP BY ALL HAVING count(*) >= 2)
+SELECT sensor_id, building, floor, CAST(count(*) AS BIGINT) AS hours, avg(t) AS temperature_gap, avg(h) AS humidity_gap
+FROM gaps GROUP BY ALL"""

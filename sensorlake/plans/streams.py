@@ -68,9 +68,7 @@ def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
 def running_stats(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "running-stats")
     jobs.running_stats(tables.message_stream(spark, folder), out, cp)
-    cols = ["sensor_id", "records", "avg_temperature", "max_temperature", "min_temperature",
-            "avg_humidity", "max_humidity", "min_humidity"]
-    return latest_per_key(spark, out, "sensor_id", cols)
+    return jobs.running_stats_table(out).read(spark)
 
 
 def stream_alert_counts(spark: SparkSession, folder: str) -> DataFrame:

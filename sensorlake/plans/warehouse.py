@@ -150,7 +150,7 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landed: DataFrame,
     """
     if on_orphan not in ("keep", "quarantine", "fail"):
         raise ValueError("on_orphan must be 'keep', 'quarantine' or 'fail'")
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     cur = C.curated_readings(landed.select("sensor_id", "temperature", "humidity", "timestamp"),
                              keep_flags=True)
     numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id")
@@ -352,7 +352,7 @@ def incremental_load(spark: SparkSession, wh: Warehouse, landed: DataFrame,
     number and overwrites what it left. One load may run at a time. Returns the
     run's number, or None when there was nothing new.
     """
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     loaded = wh.manifest()
     base = loaded.agg(F.max("max_reading_id")).first()[0] or 0
     new_lines = landed.join(loaded.select("source_file").distinct(), "source_file", "left_anti")

@@ -7,8 +7,6 @@ have been heard of, any record could still arrive. Without it, those heard of co
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +48,7 @@ def alert_episodes(records: DataFrame, path: str, checkpoint: str, timeout_secon
         checkpoint_root(batch.sparkSession)
         tables.advance(batch)
         slowest = tables.slowest(partitions)
-        settled_before = slowest and slowest - dt.timedelta(seconds=lateness_seconds)
+        settled_before = slowest and slowest - lateness_seconds * 1_000_000
         late = F.unix_micros("broker_time") - F.unix_micros("event_time") > lateness_seconds * 1_000_000
         number = lambda c: F.when(~F.isnan(c), F.col(c)).alias(c)
         fresh = _alerts(batch).where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & ~late).select(
@@ -63,7 +61,7 @@ def alert_episodes(records: DataFrame, path: str, checkpoint: str, timeout_secon
             tables.write("settled", found.where("NOT is_open").select(columns))
             tables.write("open", found.where("is_open").select(columns))
             tables.write("carried", found.where("carried IS NOT NULL").select("carried.*"))
-            tables.write("records", held.where(F.coalesce(F.col("event_time") >= F.lit(settled_before).cast("timestamp"), F.lit(True))))
+            tables.write("records", held.where(F.coalesce(F.unix_micros("event_time") >= F.lit(settled_before).cast("long"), F.lit(True))))
             tables.commit(written, ["open", "carried", "records"])
         finally:
             held.unpersist()
@@ -76,7 +74,7 @@ def read_alert_episodes(spark: SparkSession, path: str, timeout_seconds: int = 3
     """All episodes so far. ``closed`` tells those that no record can extend any more, because
     every partition is further on than the timeout and the lateness allow."""
     tables = BatchTables(spark, path)
-    closed = (F.unix_micros(F.lit(tables.slowest(partitions)).cast("timestamp")) - F.unix_micros("end_time")
+    closed = (F.lit(tables.slowest(partitions)).cast("long") - F.unix_micros("end_time")
               > (timeout_seconds + lateness_seconds) * 1_000_000)
     return tables.all("settled", EPISODE).unionByName(tables.last("open", EPISODE)).select("*", F.coalesce(closed, F.lit(False)).alias("closed"))
 
@@ -96,7 +94,7 @@ def alert_notifications(records: DataFrame, names: DataFrame, path: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         tables = BatchTables(batch.sparkSession, path, batch_id)
         tables.advance(batch)
-        settled = F.coalesce(F.col("broker_time") < F.lit(tables.slowest(partitions)).cast("timestamp"), F.lit(False))
+        settled = F.coalesce(F.unix_micros("broker_time") < F.lit(tables.slowest(partitions)).cast("long"), F.lit(False))
         columns = [c.split()[0] for c in ALERTS.split(", ")]
         fresh = A.filter_status(_alerts(batch, "first")).where(F.col("sensor_id").isNotNull()).select(*columns)
         alerts = fresh.unionByName(tables.last("pending", ALERTS)).persist()

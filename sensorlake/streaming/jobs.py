@@ -20,6 +20,7 @@ from sensorlake.operators.quality import redelivery_flags
 from sensorlake.sources.files import CSV_WRITE_OPTIONS, read_if_present
 from sensorlake.streaming import sinks
 from sensorlake.streaming.control import drain, run_until_idle
+from sensorlake.streaming.keyed import KeyedTable
 
 
 def land_stream(records: DataFrame, path: str, checkpoint: str, timeout: float | None = None) -> StreamingQuery:
@@ -86,19 +87,22 @@ def alert_feed(records: DataFrame, path: str, checkpoint: str, timeout: float |
     return drain(w, checkpoint, timeout)
 
 
+def running_stats_table(path: str) -> KeyedTable:
+    """A sensor's row with more records is the newer one."""
+    measures = ", ".join(f"{s}_{m} DOUBLE" for m in ("temperature", "humidity") for s in ("avg", "max", "min"))
+    return KeyedTable(path, f"sensor_id INT, records BIGINT, {measures}", "sensor_id", ["records"])
+
+
 def running_stats(records: DataFrame, path: str, checkpoint: str, timeout: float | None = None) -> StreamingQuery:
     """Per-sensor running count, mean, max and min of both measures over the
-    whole stream. State lives in the checkpoint; each micro-batch appends
-    the updated sensors' rows under its batch id (an upsert log whose latest
-    row per sensor is the current value)."""
+    whole stream. State lives in the checkpoint; each micro-batch upserts the
+    updated sensors' rows into a keyed table (``running_stats_table``)."""
+    table = running_stats_table(path)
     dec = D.decode_readings(records, keep=[]).where(F.col("sensor_id").isNotNull())
     stats = dec.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("records"),
                                          *RP.measure_stats("avg_max_min"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet_batch(batch, path, batch_id)
-
-    return drain(stats.writeStream.outputMode("update").foreachBatch(write), checkpoint, timeout)
+    return drain(stats.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint, timeout)
 
 
 def stream_alert_counts(records: DataFrame, path: str, checkpoint: str,
@@ -145,33 +149,22 @@ def curated_stream(records: DataFrame, path: str, checkpoint: str, timeout: floa
     return drain(w, checkpoint, timeout)
 
 
-CURRENT_STATE_COLUMNS = ["sensor_id", "event_time", "msg_offset", "temperature", "humidity",
-                         "anomaly_flag", "alert_type"]
+def current_state_table(path: str) -> KeyedTable:
+    return KeyedTable(path, "sensor_id INT, event_time TIMESTAMP, msg_offset BIGINT, temperature DOUBLE, humidity DOUBLE, "
+                            "anomaly_flag STRING, alert_type STRING", "sensor_id", ["event_time", "msg_offset"])
 
 
 def current_state(records: DataFrame, path: str, checkpoint: str, timeout: float | None = None) -> StreamingQuery:
-    """Upsert each sensor's latest reading by device time (ties to the
-    greater offset). Each batch contributes its own best row per sensor
-    under its batch id; the table is the best row per sensor over all
-    batches, so late records never overwrite newer ones and a replayed
-    batch changes nothing."""
+    """Upsert each sensor's latest reading by device time (ties to the greater
+    offset) into a keyed table (``current_state_table``). Late records never
+    overwrite newer ones, and a replayed batch changes nothing."""
     alerts = A.alert_records(D.decode_readings(records, keep=["msg_offset"]), keep=["msg_offset"])
     valid = alerts.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("sensor_id").agg(F.max(F.struct(
-            "event_time", "msg_offset", "temperature", "humidity", "anomaly_flag", "alert_type")).alias("_r"))
-        sinks.write_parquet_batch(best.select("sensor_id", *[F.col("_r")[c].alias(c)
-                                                             for c in CURRENT_STATE_COLUMNS[1:]]),
-                                  path, batch_id)
-
-    return drain(valid.writeStream.foreachBatch(write), checkpoint, timeout)
+    return drain(valid.writeStream.foreachBatch(current_state_table(path).merge), checkpoint, timeout)
 
 
 def read_current_state(spark, path: str) -> DataFrame:
-    log = spark.read.parquet(path)
-    best = log.groupBy("sensor_id").agg(F.max(F.struct(*CURRENT_STATE_COLUMNS[1:])).alias("_r"))
-    return best.select("sensor_id", *[F.col("_r")[c].alias(c) for c in CURRENT_STATE_COLUMNS[1:]])
+    return current_state_table(path).read(spark)
 
 
 #: A record that later ones may repeat. ``batch`` is the micro-batch that wrote the row.

@@ -8,7 +8,9 @@ earlier output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources.files import CSV_WRITE_OPTIONS
@@ -36,12 +38,14 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def print_batch(df: DataFrame, batch_id: int) -> None:
-    """Print every record of a micro-batch, one line each. Partitions come to the
-    driver one after the other, so that it never holds the whole batch."""
-    print(f"-------- batch {batch_id} --------")
-    for row in df.toLocalIterator():
-        print(" | ".join("" if v is None else str(v) for v in row))
+def print_batch(df: DataFrame, batch_id: int, line: Callable[[str], None] = print) -> None:
+    """Print every record of a micro-batch, one line each, from the tasks: the lines go to the
+    executors' consoles in parallel. ``line`` takes each line there."""
+    def show(rows: Iterator[Row]) -> None:
+        for row in rows:
+            line(f"batch {batch_id} | " + " | ".join("" if v is None else str(v) for v in row))
+
+    df.foreachPartition(show)
 
 
 def latest_per_key(spark: SparkSession, root: str, key: str, schema_cols: list[str]) -> DataFrame:

@@ -11,15 +11,14 @@ partition's clock.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.sources.files import read_if_present
 from sensorlake.streaming.sinks import delete_folder
 
-CLOCK = "topic_partition INT, broker_time TIMESTAMP"
+#: Broker times are microseconds, so that no time zone of the driver matters.
+CLOCK = "topic_partition INT, broker_time BIGINT"
 
 
 class BatchTables:
@@ -52,11 +51,11 @@ class BatchTables:
 
     def advance(self, batch: DataFrame) -> None:
         """Take the broker times of a batch into account."""
-        rows = (self.clock.union(batch.select("topic_partition", "broker_time")).groupBy("topic_partition")
+        rows = (self.clock.union(batch.select("topic_partition", F.unix_micros("broker_time"))).groupBy("topic_partition")
                 .agg(F.max("broker_time")).collect())
         self.clock = self.spark.createDataFrame([tuple(r) for r in rows], CLOCK)
 
-    def slowest(self, partitions: int | None = None) -> dt.datetime | None:
+    def slowest(self, partitions: int | None = None) -> int | None:
         """The clock of the slowest partition; null until ``partitions`` have been heard of."""
         heard, slowest = self.clock.agg(F.count(F.lit(1)), F.min("broker_time")).first()
         return slowest if heard >= (partitions or 0) else None

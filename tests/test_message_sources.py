@@ -1,5 +1,6 @@
 """Message streams over single files and folders, strict parsing, and full console output."""
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sensorlake.functions.text_casts import text_to_int
@@ -19,9 +20,14 @@ def test_stream_reads_one_file_and_a_folder_alike(spark, sf0001, tmp_path):
         assert spark.read.parquet(str(tmp_path / name)).count() == table.count()
 
 
-def test_print_batch_shows_every_record(spark, capsys):
-    print_batch(spark.range(50).select(F.concat(F.lit("record-"), "id")), 7)
-    assert capsys.readouterr().out.splitlines()[1:] == [f"record-{k}" for k in range(50)]
+def test_print_batch_shows_every_record_from_its_task(spark, tmp_path):
+    def line(text: str) -> None:
+        with open(tmp_path / f"task-{TaskContext.get().partitionId()}", "a") as console:
+            console.write(text + "\n")
+
+    print_batch(spark.range(0, 50, 1, 3).select(F.concat(F.lit("record-"), "id")), 7, line)
+    consoles = [p.read_text().splitlines() for p in tmp_path.iterdir()]
+    assert len(consoles) == 3 and sorted(sum(consoles, [])) == sorted(f"batch 7 | record-{k}" for k in range(50))
 
 
 def test_whole_ids_are_not_rounded(spark):

@@ -20,9 +20,23 @@ CASES = [
     (P.sensor_silences, P.SENSOR_SILENCES_SQL),
     (P.daily_issue_trend, P.DAILY_ISSUE_TREND_SQL),
     (P.sensor_drift_report, P.SENSOR_DRIFT_SQL),
+    (P.firmware_quality_report, P.FIRMWARE_QUALITY_SQL),
+    (P.compare_floor_peers, P.FLOOR_PEER_GAPS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_sql(spark, sf001, duck001, job, sql):
     assert_same_bag(job(spark, sf001), duck001, sql)
+
+
+def test_medians_of_others_on_small_floors(spark):
+    """Made-up floors of 1 to 7 sensors, with ties."""
+    from statistics import median
+    from sensorlake.operators.fleet import floor_peer_gaps
+    values = {(f, s): float((s * 7 + f) % 4) for f in range(1, 8) for s in range(f)}
+    hourly = spark.createDataFrame([(f * 10 + s, 1, v, -v) for (f, s), v in values.items()],
+                                   "sensor_id int, hour_start int, avg_temperature double, avg_humidity double")
+    floors = spark.createDataFrame([(f * 10 + s, "b", f) for f, s in values], "sensor_id int, building string, floor int")
+    want = {f * 10 + s: v - median(w for (g, r), w in values.items() if g == f and r != s) for (f, s), v in values.items() if f > 2}
+    assert {r.sensor_id: r.temperature_gap for r in floor_peer_gaps(hourly, floors).collect()} == want

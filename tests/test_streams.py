@@ -93,10 +93,7 @@ def test_running_stats_state_across_batches(spark, src):
     write_batch(spark, src, "b2", b)
     out, cp = work_dir(spark, "stats"), work_dir(spark, "cp")
     jobs.running_stats(stream_of(spark, src), out, cp)
-    from sensorlake.streaming.sinks import latest_per_key
-    cols = ["sensor_id", "records", "avg_temperature", "max_temperature", "min_temperature",
-            "avg_humidity", "max_humidity", "min_humidity"]
-    got = {r.sensor_id: r for r in latest_per_key(spark, out, "sensor_id", cols).collect()}
+    got = {r.sensor_id: r for r in jobs.running_stats_table(out).read(spark).collect()}
     assert got[1].records == 20 and got[2].records == 20
     assert got[1].max_temperature == 45.0
 
@@ -182,6 +179,19 @@ def test_running_stats_resume_without_double_counting(spark, src):
     jobs.running_stats(stream_of(spark, src), out, cp)
     write_batch(spark, src, "b2", rows_at(10, 10, T0))
     jobs.running_stats(stream_of(spark, src), out, cp)
-    from sensorlake.streaming.sinks import latest_per_key
-    got = latest_per_key(spark, out, "sensor_id", ["sensor_id", "records"]).collect()
+    got = jobs.running_stats_table(out).read(spark).collect()
     assert [(r.sensor_id, r.records) for r in got] == [(1, 20)]
+
+
+def test_keyed_table_holds_one_row_per_key_and_rewrites_touched_buckets(spark, tmp_path):
+    from sensorlake.streaming.keyed import KeyedTable
+    table = KeyedTable(str(tmp_path), "k INT, n BIGINT, v STRING", "k", ["n"], buckets=4)
+    assert table.read(spark).isEmpty()
+    rows = lambda keys, n: spark.createDataFrame([(k, n, f"{k}-{n}") for k in keys], "k int, n bigint, v string")
+    table.merge(rows(range(100), 5), 0)
+    for batch in range(1, 9):
+        table.merge(rows([7], batch), batch)
+    table.merge(rows([7], 1), 8)  # a replayed batch starts from the one before it
+    found = {r.k: r.v for r in table.read(spark).collect()}
+    assert found == {k: f"{k}-5" for k in range(100)} | {7: "7-7"}
+    assert len(list(tmp_path.glob("rows/*/bucket=*"))) <= 5 and len(list(tmp_path.glob("versions/batch=*"))) == 2
