@@ -2,20 +2,20 @@
 
 Two models, toxic and ordinary, give each word's probability after the word before it.
 Pairs of words are counted as often as they occur. Single words, to which pairs back
-off, count as Kneser-Ney models do: after how many different words they occur. Each
-model discounts its counts and gives the freed mass to one shared backoff, the counts of
-both classes together. An expression with little evidence of its own gets the same
-backoff in both models, so only well-attested differences move the score.
+off, count as Kneser-Ney models do: after how many different words they occur. From each
+count a discount is taken, which is estimated for counts of one, two and more. The freed
+mass goes to the backoff. Single words back off to the counts of both classes together.
 
-Every word and pair with evidence keeps its own log ratio. A table of few ratios is sent to the
-workers; a larger one is joined to the words of the texts.
+Expressions that occur less than LEAST_SEEN times in both classes have no ratio of their
+own but that of what they back off to, so only well-attested differences move the score. A
+table of few ratios is sent to the workers; a larger one is joined to the words of the texts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.texts import BARE, Texts, map_texts, mix, saved, texts_of
@@ -24,12 +24,15 @@ from sensorlake.session import work_dir
 #: Words of the spans whose log-likelihood ratio is compared with the whole text's.
 SPAN = 8
 HELD_OUT = 2
+KINDS = ("toxic", "ordinary")
 #: Documents count as toxic from this score.
 TOXIC_FROM = 0.3
 #: Up to so many labels are sent to every task, so that texts stay in place; more are joined.
 FEW_LABELS = 200_000
 #: Up to so many log ratios are sent to every task; more are joined.
 FEW_RATIOS = 2_000_000
+#: Words (by the words they follow) and pairs need such a count in one of the classes.
+LEAST_SEEN = 5
 #: What the score is made of: log ratios by single words and by pairs.
 MEASURES = ["mean", "peak", "pair_mean", "pair_peak"]
 COMPARED = ", ".join(["doc_id long", *(f"{m} double" for m in MEASURES)])
@@ -58,53 +61,63 @@ def _pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
                            ["before", "word", "toxic", "ordinary"])
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, discount: float = 4.0) -> DataFrame:
+def _discounts(counts: DataFrame) -> dict[str, list[float]]:
+    """For each class, what to take from counts of 1, of 2 and of more, by how many counts of
+    1 to 4 there are. Without any, the estimate is as if there were one of each."""
+    found = counts.agg(*[F.count_if(F.col(k) == n).alias(f"{k}{n}") for k in KINDS for n in range(1, 5)]).first()
+    out = {}
+    for k in KINDS:
+        n = [max(found[f"{k}{i}"], 1) for i in range(1, 5)]
+        share = n[0] / (n[0] + 2 * n[1])
+        out[k] = [min(max(i - (i + 1) * share * n[i] / n[i - 1], 0.1), i) for i in (1, 2, 3)]
+    return out
+
+
+def _taken(kind: str, discounts: dict[str, list[float]]) -> Column:
+    one, two, more = discounts[kind]
+    return F.when(F.col(kind) == 0, 0.0).when(F.col(kind) == 1, one).when(F.col(kind) == 2, two).otherwise(more)
+
+
+def log_ratios(docs: DataFrame, labels: DataFrame, least_seen: int = LEAST_SEEN) -> DataFrame:
     """key (hash of a word or of a pair of words) and the log ratio of the last word's
     probability under the two models.
 
-    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). Words
-    without evidence beyond the discount have a ratio of 0 and are left out. Pairs
-    without such evidence have their last word's ratio and are left out too.
+    ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1). Words and pairs
+    that neither class has ``least_seen`` times are left out.
     """
     labels = labels.select("doc_id", "toxic")
-    known = docs.join(F.broadcast(labels) if labels.count() <= FEW_LABELS else labels, "doc_id").select("text", "toxic")
-    kinds = ("toxic", "ordinary")
+    known = texts_of(docs).join(F.broadcast(labels) if labels.count() <= FEW_LABELS else labels, "doc_id").select("text", "toxic")
     folder = work_dir(docs.sparkSession, "toxicity-pairs")
     (map_texts(known, _pairs, "before long, word long, toxic long, ordinary long")
-     .groupBy("before", "word").agg(*(F.sum(k).alias(k) for k in kinds)).write.parquet(folder))
+     .groupBy("before", "word").agg(*(F.sum(k).alias(k) for k in KINDS)).write.parquet(folder))
     pairs = docs.sparkSession.read.parquet(folder)
-    words = saved(pairs.groupBy("word").agg(*(F.sum((F.col(k) > 0).cast("long")).alias(k) for k in kinds)))
+    words = saved(pairs.groupBy("word").agg(*(F.sum((F.col(k) > 0).cast("long")).alias(k) for k in KINDS)))
 
-    sums = [F.sum(k).alias(f"{k}_all") for k in kinds] + [
-        F.sum(F.least(k, F.lit(discount))).alias(f"{k}_freed") for k in kinds]
-    total = {k: v or 0 for k, v in words.agg(*sums).first().asDict().items()}
-    size = {k: max(total[f"{k}_all"], 1) for k in kinds}
+    def sums(discounts: dict[str, list[float]]) -> list[Column]:
+        return [F.sum(k).alias(f"{k}_all") for k in KINDS] + [F.sum(_taken(k, discounts)).alias(f"{k}_freed") for k in KINDS]
+
+    of_words, of_pairs = _discounts(words), _discounts(pairs)
+    total = {k: v or 0 for k, v in words.agg(*sums(of_words)).first().asDict().items()}
+    size = {k: max(total[f"{k}_all"], 1) for k in KINDS}
     # Both models back off with the same weight, so that the backoff favours neither.
-    weight = max(total[f"{k}_freed"] / size[k] for k in kinds) or 1.0
+    weight = max(total[f"{k}_freed"] / size[k] for k in KINDS) or 1.0
     shared = weight * (F.col("toxic") + F.col("ordinary")) / sum(size.values())
+    likely = saved(words.select("word", (F.greatest(*KINDS) >= least_seen).alias("seen"), *(
+        ((F.col(k) - _taken(k, of_words)) / size[k] + shared).alias(f"{k}_word") for k in KINDS)))
 
-    def kept(kind: str):
-        return F.greatest(F.col(kind) - discount, F.lit(0.0))
-
-    attested = F.greatest(*kinds) > discount
-    of_words = saved(words.where(attested).select("word", F.log(
-        (kept("toxic") / size["toxic"] + shared) / (kept("ordinary") / size["ordinary"] + shared)).alias("ratio")))
-
-    follow = pairs.where(attested).join(pairs.groupBy("before").agg(*sums), "before").join(of_words, "word", "left")
-    each = {k: F.greatest(f"{k}_all", F.lit(1)) for k in kinds}
-    weight = F.greatest(*(F.col(f"{k}_freed") / each[k] for k in kinds))
-    # The backoff is the pair's share in both classes together, tilted as its last word's ratio is.
-    shared = weight * (F.col("toxic") + F.col("ordinary")) / (F.col("toxic_all") + F.col("ordinary_all"))
-    tilt = F.exp(F.coalesce("ratio", F.lit(0.0)) / 2)
-    ratio = F.log((kept("toxic") / each["toxic"] + shared * tilt) / (kept("ordinary") / each["ordinary"] + shared / tilt))
-    of_pairs = follow.select("before", "word", ratio.alias("ratio"))
+    follow = pairs.where(F.greatest(*KINDS) >= least_seen).join(pairs.groupBy("before").agg(*sums(of_pairs)), "before").join(likely, "word")
+    each = {k: F.greatest(f"{k}_all", F.lit(1)) for k in KINDS}
+    weight = F.greatest(*(F.col(f"{k}_freed") / each[k] for k in KINDS))
+    toxic, ordinary = ((F.col(k) - _taken(k, of_pairs)) / each[k] + weight * F.col(f"{k}_word") for k in KINDS)
+    pair_ratios = follow.select("before", "word", F.log(toxic / ordinary).alias("ratio"))
 
     def keyed(batches):
         for batch in batches:
             before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
             yield pa.record_batch([pa.array(_pair_keys(before, word).view(np.int64)), batch.column("ratio")], ["key", "ratio"])
 
-    return of_words.select(F.col("word").alias("key"), "ratio").union(of_pairs.mapInArrow(keyed, "key long, ratio double"))
+    word_ratios = likely.where("seen").select(F.col("word").alias("key"), F.log(F.col("toxic_word") / F.col("ordinary_word")).alias("ratio"))
+    return word_ratios.union(pair_ratios.mapInArrow(keyed, "key long, ratio double"))
 
 
 def _look_up(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -208,16 +221,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000)
     """doc_id, held_out and score (0 to 1) of every document; null texts count as empty.
 
     A document whose crc32(doc_id) leaves 2 when divided by 4 is held out: its label
-    is not used. Remainders 0 and 1 feed the two models. Remainder 3, of which
-    ``most_rows`` at most are read, turns the log ratios into a probability.
+    is not used. Of those with remainder 3, up to ``most_rows`` turn the log ratios into a
+    probability. All other labelled documents feed the two models.
     Without labels every score is 0.5. Documents without doc_id are scored like others.
     """
     part = F.crc32(F.col("doc_id").cast("string")) % 4
     known = labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull())
-    ratios = saved(log_ratios(texts_of(docs).where(part < 2), known.where(part < 2)))
+    aside = saved(known.where(part == 3).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows))
+    ratios = saved(log_ratios(docs, known.where(part != HELD_OUT).join(aside.select("doc_id"), "doc_id", "left_anti")))
     compared = saved(compare_likelihoods(docs, ratios))
-    sample = (compared.join(known.where(part == 3), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).toPandas())
+    sample = compared.join(aside, "doc_id").toPandas()
     x = sample[MEASURES].to_numpy(float)
     scale = np.maximum(x.std(axis=0), 1e-9) if len(x) else np.ones(len(MEASURES))
     *weights, constant = fit_logistic(x / scale, sample.toxic.to_numpy(float))
