@@ -230,3 +230,22 @@ def flag_outliers(readings: DataFrame, bounds: DataFrame, keep: list[str] | None
     return readings.select(*keep, "temperature", "humidity",
                            F.when(inside, 1).otherwise(-1).alias("inlier"))
 
+
+
+def joint_outliers(readings: DataFrame, baseline: DataFrame, least_readings: int = 30, limit: float = 13.8) -> DataFrame:
+    """Add ``distance``, how far temperature and humidity together lie from the sensor's baseline
+    (squared Mahalanobis distance), and ``inlier``: -1 above the limit, else 1.
+
+    Both are null where the baseline has too few readings, or all of them lie on one line. The
+    baseline shrinks to one row per sensor, from sums that add up across partitions.
+    """
+    t, h = F.col("temperature"), F.col("humidity")
+    fitted = baseline.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("_n"), F.avg(t).alias("_t"), F.avg(h).alias("_h"),
+                                               F.var_samp(t).alias("_tt"), F.var_samp(h).alias("_hh"), F.covar_samp(t, h).alias("_th"))
+    spread = F.col("_tt") * F.col("_hh")
+    area = spread - F.col("_th") * F.col("_th")
+    dt, dh = t - F.col("_t"), h - F.col("_h")
+    distance = (dt * dt * F.col("_hh") - 2 * dt * dh * F.col("_th") + dh * dh * F.col("_tt")) / area
+    usable = (F.col("_n") >= least_readings) & (area > 1e-9 * spread)
+    return (readings.join(fitted, "sensor_id", "left").select(*readings.columns, F.when(usable, distance).alias("distance"))
+            .select("*", F.when(F.col("distance") > limit, -1).when(F.col("distance").isNotNull(), 1).alias("inlier")))

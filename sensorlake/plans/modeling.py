@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from sensorlake import rules as R
 from sensorlake.functions.text_casts import TIME_FORMAT, parse_time
 from sensorlake.ml import models as M
+from sensorlake.operators import alerts as A
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.plans import curation
-from sensorlake.plans.alerting import DECODED_CTE
+from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE
 from sensorlake.session import work_dir
 from sensorlake.sources import tables
 from sensorlake.sources.kafka import kafka_sink
@@ -142,6 +143,17 @@ def flag_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return M.flag_outliers(ok, bounds, keep=["msg_offset"])
 
 
+def flag_joint_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose temperature and humidity don't fit together for their sensor, beside whether
+    they break an alert limit."""
+    normal = curation.curated(spark, folder).where(F.col("anomaly_flag") == R.LABEL_NORMAL)
+    dec = D.decode_readings(tables.sensor_messages(spark, folder).select("msg_offset", "payload"))
+    number = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    measured = dec.where(F.col("sensor_id").isNotNull() & number("temperature") & number("humidity"))
+    flagged = A.alert_status(A.threshold_flags(measured)).select("msg_offset", "sensor_id", "temperature", "humidity", "anomaly_flag")
+    return M.joint_outliers(flagged, normal).select("msg_offset", "sensor_id", "temperature", "humidity", "distance", "inlier", "anomaly_flag")
+
+
 def publish_readings(spark: SparkSession, folder: str, servers: str | None = None,
                      topic: str = "sensor_stream") -> DataFrame:
     """Curated readings as unkeyed JSON payloads; published to ``topic`` when
@@ -187,3 +199,19 @@ SELECT msg_offset, temperature, humidity,
   CASE WHEN temperature BETWEEN t_lo AND t_hi AND humidity BETWEEN h_lo AND h_hi THEN 1 ELSE -1 END AS inlier
 FROM decoded, bounds
 WHERE temperature IS NOT NULL AND NOT isnan(temperature) AND humidity IS NOT NULL AND NOT isnan(humidity)"""
+
+
+JOINT_OUTLIERS_SQL = "WITH " + curation.CURATED_CTE + "," + DECODED_CTE + "," + FLAGS_CTE + """,
+fitted AS (
+  SELECT sensor_id, count(*) AS n, avg(temperature) AS t, avg(humidity) AS h, var_samp(temperature) AS tt,
+    var_samp(humidity) AS hh, covar_samp(temperature, humidity) AS th
+  FROM curated WHERE anomaly_flag = 'Normal' GROUP BY sensor_id),
+measured AS (
+  SELECT c.msg_offset, c.sensor_id, c.temperature, c.humidity, c.anomaly_flag,
+    CASE WHEN n >= 30 AND tt * hh - th * th > 1e-9 * tt * hh THEN
+      ((temperature - t) ** 2 * hh - 2 * (temperature - t) * (humidity - h) * th + (humidity - h) ** 2 * tt)
+      / (tt * hh - th * th) END AS distance
+  FROM classified c LEFT JOIN fitted f ON f.sensor_id = c.sensor_id
+  WHERE c.sensor_id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+    AND humidity IS NOT NULL AND NOT isnan(humidity))
+SELECT *, CASE WHEN distance > 13.8 THEN -1 WHEN distance IS NOT NULL THEN 1 END AS inlier FROM measured"""
