@@ -97,8 +97,8 @@ def sensor_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     out, cp = _paths(spark, "dedup-stream")
-    jobs.dedup_stream(tables.message_stream(spark, folder), out, cp)
-    return spark.read.parquet(out).select(*S.SENSOR_MESSAGES.fieldNames())
+    jobs.dedup_stream(tables.message_stream(spark, folder), out, cp, partitions=_topic_partitions(spark, folder))
+    return jobs.read_deduplicated(spark, out).select(*S.SENSOR_MESSAGES.fieldNames())
 
 
 def alert_loop_snapshot(spark: SparkSession, folder: str) -> DataFrame:

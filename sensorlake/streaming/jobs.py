@@ -4,9 +4,7 @@ checkpoint paths, and returns the finished or running query."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +15,11 @@ from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import reports as RP
 from sensorlake.operators.quality import redelivery_flags
-from sensorlake.sources.files import CSV_WRITE_OPTIONS, read_if_present
+from sensorlake.sources.files import CSV_WRITE_OPTIONS
 from sensorlake.streaming import sinks
 from sensorlake.streaming.control import drain, run_until_idle
 from sensorlake.streaming.keyed import KeyedTable
+from sensorlake.streaming.state import BatchTables
 
 
 def land_stream(records: DataFrame, path: str, checkpoint: str, timeout: float | None = None) -> StreamingQuery:
@@ -167,63 +166,54 @@ def read_current_state(spark, path: str) -> DataFrame:
     return current_state_table(path).read(spark)
 
 
-#: A record that later ones may repeat. ``batch`` is the micro-batch that wrote the row.
-SEEN_RECORDS = "_digest BINARY, broker_time TIMESTAMP, msg_offset BIGINT, topic_partition INT, batch BIGINT"
+MESSAGE = "msg_offset BIGINT, topic_partition INT, broker_time TIMESTAMP, payload BINARY"
+#: A record that later ones may repeat.
+SEEN = "_digest BINARY, broker_time TIMESTAMP, msg_offset BIGINT"
 
 
-def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds: int = 600,
+def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds: int = 600, partitions: int | None = None,
                  longest_lag_seconds: int = 86_400, timeout: float | None = None) -> StreamingQuery:
-    """Drop redeliveries: a record repeating a payload seen at most
-    ``window_seconds`` of broker time earlier; null payloads pass.
-
-    Each micro-batch runs the batch operator (``quality.redelivery_flags``)
-    together with the digests and times of earlier records. A partition's
-    broker times only rise, so records more than the window older than the
-    newest one of the slowest partition can have no further repeats, and leave
-    the state. A partition that lags behind thus still meets its predecessors,
-    unless it lags by more than ``longest_lag_seconds``: a silent partition must
-    not hold the state for ever. A kept record stays kept when a lagging
-    partition later brings an older copy.
-
-    Every micro-batch writes its state to a folder of its own and reads the
-    newest one before it, so a replayed batch starts from the same state and
-    overwrites only its own outputs. Folders that this run wrote go once a later
-    batch no longer needs them.
+    """Drop redeliveries: a record repeating a payload seen at most ``window_seconds`` of broker
+    time earlier; null payloads pass. :func:`read_deduplicated` reads the records that are left.
+
+    A record is settled once no topic partition can bring an older copy of it, and is then
+    appended if it stays. Later ones are held, and those that would stay stand in a table of
+    their own, which every batch replaces. So the result is that of the batch operator
+    (``quality.redelivery_flags``) however the records are cut into batches. A partition that is
+    more than ``longest_lag_seconds`` behind the fastest one is not waited for, or a silent one
+    would hold the records for ever. ``partitions`` is the number of partitions of the topic.
     """
-    cols = records.columns
-    root = path.rstrip("/")
-    state_root = f"{root}_state"
     written: list[int] = []
+    columns = [c.split()[0] for c in MESSAGE.split(", ")]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_if_present(spark, state_root, SEEN_RECORDS).where(F.col("batch") < batch_id)
-        newest = earlier.agg(F.max("batch")).first()[0]
-        known = earlier.where(F.col("batch") == F.lit(newest)).drop("batch")
-        flagged = redelivery_flags(batch, window_seconds, known).persist()
+        tables = BatchTables(batch.sparkSession, path, batch_id)
+        tables.advance(batch)
+        waited_for = tables.settled_before(partitions, longest_lag_seconds)
+        settled = F.coalesce(F.unix_micros("broker_time") < F.lit(waited_for).cast("long"), F.lit(False))
+        held = batch.select(columns).unionByName(tables.last("held", MESSAGE))
+        known = tables.last("seen", SEEN)
+        flagged = redelivery_flags(held, window_seconds, known).persist()
         try:
-            kept = flagged.where(~F.col("is_redelivery")).select(*cols).unionByName(
-                batch.where(F.col("payload").isNull()).select(*cols))
-            sinks.write_parquet_batch(kept, root, batch_id)
-            seen = known.unionByName(flagged.select(*known.columns))
-            slowest, fastest = seen.groupBy("topic_partition").agg(F.max("broker_time").alias("t")).agg(
-                F.min("t"), F.max("t")).first()
-            if fastest is not None:
-                needed = max(slowest, fastest - dt.timedelta(seconds=longest_lag_seconds))
-                oldest = F.lit(needed - dt.timedelta(seconds=window_seconds))
-                (seen.where(F.col("broker_time") >= oldest).write.mode("overwrite")
-                 .parquet(f"{state_root}/batch={batch_id}"))
-                # The batch before this one is committed, so only its state can be read again.
-                for done in [b for b in written if b < newest]:
-                    sinks.delete_folder(spark, f"{state_root}/batch={done}")
-                    written.remove(done)
-                written.append(batch_id)
+            kept = flagged.where(~F.col("is_redelivery")).select(columns).unionByName(held.where(F.col("payload").isNull()))
+            tables.write("kept", kept.where(settled))
+            tables.write("next", kept.where(~settled))
+            tables.write("held", held.where(~settled))
+            repeatable = F.unix_micros("broker_time") >= F.lit(waited_for).cast("long") - window_seconds * 1_000_000
+            tables.write("seen", known.unionByName(flagged.where(settled).select(known.columns)).where(repeatable))
+            tables.commit(written, ["next", "held", "seen"])
         finally:
             flagged.unpersist()
 
     return drain(records.writeStream.foreachBatch(write), checkpoint, timeout)
 
 
+def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
+    """All records so far that repeat no earlier one."""
+    tables = BatchTables(spark, path)
+    return tables.all("kept", MESSAGE).unionByName(tables.last("next", MESSAGE))
+
+
 def alert_loop(records: DataFrame, path: str, checkpoint: str, idle_seconds: float | None = 60.0,
                console: bool = True, timeout: float | None = None) -> StreamingQuery:
     """The alert loop: defaults for absent fields, first-breach messages,

@@ -60,6 +60,14 @@ class BatchTables:
         heard, slowest = self.clock.agg(F.count(F.lit(1)), F.min("broker_time")).first()
         return slowest if heard >= (partitions or 0) else None
 
+    def settled_before(self, partitions: int | None, longest_lag_seconds: int) -> int | None:
+        """The clock of the slowest partition, or that of the fastest less the longest lag to wait for."""
+        fastest = self.clock.agg(F.max("broker_time")).first()[0]
+        if fastest is None:
+            return None
+        waited_for = fastest - longest_lag_seconds * 1_000_000
+        return max(self.slowest(partitions) or waited_for, waited_for)
+
     def commit(self, written: list[int], replaced: list[str]) -> None:
         """Let this batch count, and delete the ``replaced`` tables of batches that this run has
         ``written`` and that no replay can need: the one before this is committed by now."""

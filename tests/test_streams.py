@@ -126,7 +126,7 @@ def test_stream_dedup_matches_batch_across_batches(spark, src):
     write_batch(spark, src, "b2", rows2)
     out, cp = work_dir(spark, "dedup"), work_dir(spark, "cp")
     jobs.dedup_stream(stream_of(spark, src), out, cp)
-    got = sorted(r.msg_offset for r in spark.read.parquet(out).collect())
+    got = sorted(r.msg_offset for r in jobs.read_deduplicated(spark, out).collect())
     batch = Q.drop_redeliveries(spark.createDataFrame(rows1 + rows2, S.SENSOR_MESSAGES))
     want = sorted(r.msg_offset for r in batch.collect())
     assert got == want == [0, 2, 4, 5, 7, 9]
@@ -143,11 +143,29 @@ def test_stream_dedup_over_lagging_partition_null_batch_and_restart(spark, src):
         write_batch(spark, src, f"b{i}", rows)
         if i != 1:  # two batches in one of the runs
             jobs.dedup_stream(stream_of(spark, src), out, cp)
-    got = sorted(r.msg_offset for r in spark.read.parquet(out).collect())
+    got = sorted(r.msg_offset for r in jobs.read_deduplicated(spark, out).collect())
     every = spark.createDataFrame([r for rows in batches for r in rows], S.SENSOR_MESSAGES)
     assert got == sorted(r.msg_offset for r in Q.drop_redeliveries(every).collect()) == [0, 1, 2, 3, 6]
 
 
+def test_stream_dedup_takes_older_copies_of_a_lagging_partition(spark, src):
+    """Partition 1 brings older copies of records that partition 0 brought in an earlier batch."""
+    p, at = payload(1, 20.0, 50.0, "2026-03-05 10:00:00"), lambda s: T0 + dt.timedelta(seconds=s)
+    batches = [[(0, 0, at(300), p), (1, 0, at(300), b"x"), (2, 0, at(2000), None)],
+               [(3, 1, at(0), p), (4, 1, at(100), b"y")],
+               [(5, 1, at(800), p), (6, 1, at(901), b"x"), (7, 0, at(2100), b"y")],
+               [(8, 1, at(3000), b"z"), (9, 0, at(3000), b"z")]]
+    out, cp = work_dir(spark, "dedup"), work_dir(spark, "cp")
+    for i, rows in enumerate(batches):
+        write_batch(spark, src, f"b{i}", rows)
+        jobs.dedup_stream(stream_of(spark, src), out, cp, partitions=2)
+        so_far = spark.createDataFrame([r for part in batches[:i + 1] for r in part], S.SENSOR_MESSAGES)
+        want = sorted(r.msg_offset for r in Q.drop_redeliveries(so_far).collect())
+        assert sorted(r.msg_offset for r in jobs.read_deduplicated(spark, out).collect()) == want
+    assert want == [1, 2, 3, 4, 6, 7, 8]
+    assert spark.read.parquet(f"{out}/held/batch=3").count() == 2  # the state follows what isn't settled
+
+
 def test_current_state_ignores_older_records(spark, src):
     new = [(0, 0, T0, payload(1, 30.0, 50.0, "2026-03-05 10:00:00"))]
     old = [(1, 0, T0 + dt.timedelta(minutes=1), payload(1, 99.0, 50.0, "2026-03-04 10:00:00"))]
