@@ -65,22 +65,22 @@ def quality_score(flagged: DataFrame) -> DataFrame:
     return flagged.select("*", quality_score_column())
 
 
-def curate(readings: DataFrame, keep_flags: bool = False) -> DataFrame:
+def curate(readings: DataFrame, keep_flags: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Complete cast readings to curated rows (label and score), with the
-    two range flags too when ``keep_flags``."""
+    two range flags too when ``keep_flags``, and the columns ``keep``."""
     flagged = range_anomalies(complete(readings))
     extra = ["temp_anomaly", "humidity_anomaly"] if keep_flags else []
-    return flagged.select("timestamp", "sensor_id", "temperature", "humidity", *extra,
+    return flagged.select(*(keep or []), "timestamp", "sensor_id", "temperature", "humidity", *extra,
                           anomaly_label_column(), quality_score_column())
 
 
-def curated_readings(lines: DataFrame, keep_flags: bool = False) -> DataFrame:
+def curated_readings(lines: DataFrame, keep_flags: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Landed text lines to the six-column curated table (unordered).
 
     A narrow projection and filter: no shuffle. Use ``sort_by_time`` where the
     written order matters.
     """
-    return curate(cast_readings(lines, keep=[]), keep_flags)
+    return curate(cast_readings(lines, keep=keep or []), keep_flags, keep)
 
 
 def sort_by_time(curated: DataFrame) -> DataFrame:

@@ -88,9 +88,9 @@ def assign_reading_id(curated: DataFrame) -> DataFrame:
 
 
 def fact_readings(numbered: DataFrame, now: dt.datetime | None = None,
-                  sensor_locations: DataFrame | None = None) -> DataFrame:
-    """The eleven-column reading fact from numbered curated rows that keep
-    their two range flags. ``location_id`` is null unless
+                  sensor_locations: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
+    """The eleven-column reading fact, after the columns ``keep``, from numbered
+    curated rows that keep their two range flags. ``location_id`` is null unless
     ``sensor_locations`` (sensor_id, location_id) is given."""
     ingestion = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     base = numbered.select("*", date_id_column().alias("date_id"))
@@ -101,7 +101,7 @@ def fact_readings(numbered: DataFrame, now: dt.datetime | None = None,
     else:
         location = F.lit(None).cast("int")
     return base.select(
-        F.col("reading_id").cast("bigint").alias("reading_id"), "sensor_id", "date_id",
+        *(keep or []), F.col("reading_id").cast("bigint").alias("reading_id"), "sensor_id", "date_id",
         location.alias("location_id"), "temperature", "humidity", "temp_anomaly", "humidity_anomaly",
         "anomaly_flag", "data_quality_score", ingestion.alias("ingestion_time"),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake import schemas as S
+from sensorlake.functions.text_casts import text_to_time
 from sensorlake.operators import curate as C
 from sensorlake.operators import warehouse as W
 from sensorlake.operators.sequence import dense_positions
@@ -100,13 +101,28 @@ class Warehouse:
         """Write a run and make it visible; returns its number. ``top`` is the highest reading_id."""
         run = self.visible_runs("dim_date")[1] + 1
         fact.write.mode("overwrite").partitionBy("date_id").parquet(f"{self.path('fact_sensor_readings')}/run={run}")
+        self._finish_run(run, days, source_files, top, is_full)
+        self._publish()
+        return run
+
+    def commit_in_turn(self, fact: DataFrame, runs: list[tuple[int, DataFrame, DataFrame, int]]) -> None:
+        """Write the facts of several runs (column ``run``) at once, then make the runs visible one
+        after the other: number, dim_date, source files and highest reading_id of each."""
+        path = self.path("fact_sensor_readings")
+        for run, *_ in runs:  # a run that failed may have left facts under this number
+            fact.drop("run").limit(0).write.mode("overwrite").partitionBy("date_id").parquet(f"{path}/run={run}")
+        fact.write.mode("append").partitionBy("run", "date_id").parquet(path)
+        for run, days, source_files, top in runs:
+            self._finish_run(run, days, source_files, top, is_full=False)
+        self._publish()
+
+    def _finish_run(self, run: int, days: DataFrame, source_files: DataFrame, top: int, is_full: bool) -> None:
+        """Write a run's dim_date and, last, the manifest that makes it count."""
         days.write.mode("overwrite").parquet(f"{self.path('dim_date')}/run={run}")
         itself = self.spark.createDataFrame([(None,)], "source_file STRING")
         (source_files.select("source_file").unionByName(itself)
          .select("source_file", F.lit(top).cast("bigint").alias("max_reading_id"), F.lit(is_full).alias("is_full"))
-         .write.mode("overwrite").parquet(f"{self.path('manifest')}/run={run}"))
-        self._publish()
-        return run
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path('manifest')}/run={run}"))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the rows of a table that is not kept by run."""
@@ -345,27 +361,45 @@ def fact_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, wh: Warehouse, landed: DataFrame,
                      now: dt.datetime | None = None) -> int | None:
-    """Load the landing files of ``landed`` that the warehouse has not loaded yet.
+    """Load the landing files of ``landed`` that the warehouse has not loaded yet, as one run.
+    Returns the run's number, or None when there was nothing new."""
+    runs = load_in_turn(spark, wh, landed, landed.select("source_file", F.lit(0).alias("turn")).distinct(), now)
+    return runs[0] if runs else None
+
 
-    Their facts are added and their days merged into dim_date as one run. A run
-    that fails part-way leaves the warehouse as it was; the next one takes its
-    number and overwrites what it left. One load may run at a time. Returns the
-    run's number, or None when there was nothing new.
+def load_in_turn(spark: SparkSession, wh: Warehouse, landed: DataFrame, turns: DataFrame,
+                 now: dt.datetime | None = None) -> list[int]:
+    """Load the landing files that the warehouse has not loaded yet, as one run for each ``turn``.
+
+    ``turns`` gives the turn of each source_file; files without one are left out. The lines are
+    read, curated and written once for all runs. Each run adds its facts and merges its days into
+    dim_date. A run that fails part-way leaves the warehouse as it was, and the runs before it
+    stand; the next load takes its number and overwrites what it left. One load may run at a
+    time. Returns the numbers of the runs.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     loaded = wh.manifest()
-    base = loaded.agg(F.max("max_reading_id")).first()[0] or 0
-    new_lines = landed.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
-    new_files = new_lines.select("source_file").distinct().persist()
+    base, last = loaded.agg(F.coalesce(F.max("max_reading_id"), F.lit(0)), F.coalesce(F.max("run"), F.lit(0))).first()
+    new_files = turns.where(F.col("turn").isNotNull()).join(loaded.select("source_file").distinct(), "source_file", "left_anti").persist()
     try:
-        if new_files.isEmpty():
-            return None
-        cur = C.curated_readings(new_lines.select("sensor_id", "temperature", "humidity", "timestamp"),
-                                 keep_flags=True)
-        numbered = dense_positions(cur, S.CURATED_ORDER, name="reading_id").withColumn(
+        run_of = {r[0]: last + k for k, r in enumerate(new_files.select("turn").distinct().orderBy("turn").collect(), 1)}
+        if not run_of:
+            return []
+        numbers = spark.createDataFrame([*run_of.items()], T.StructType([new_files.schema["turn"], T.StructField("run", T.IntegerType())]))
+        files_of_run = new_files.join(F.broadcast(numbers), "turn").select("source_file", "run")
+        cur = C.curated_readings(landed.join(files_of_run, "source_file").select("sensor_id", "temperature", "humidity", "timestamp", "run"),
+                                 keep_flags=True, keep=["run"])
+        numbered = dense_positions(cur, ["run", *S.CURATED_ORDER], name="reading_id").withColumn(
             "reading_id", F.col("reading_id") + F.lit(base))
-        days = _merge_days(wh.read("dim_date"), W.dim_date(numbered))
-        return wh.commit(W.fact_readings(numbered, now=now), days, new_files, _highest_id(numbered, base), is_full=False)
+        # A day's first reading in each run is all that dim_date needs.
+        firsts = numbered.groupBy("run", F.to_date("timestamp")).agg(F.min("timestamp").alias("timestamp"), F.max("reading_id").alias("top")).checkpoint()
+        tops = dict(firsts.groupBy("run").agg(F.max("top")).collect())
+        old_days, runs = wh.read("dim_date"), []
+        for run in run_of.values():
+            base = tops.get(run, base)
+            runs.append((run, _merge_days(old_days, W.dim_date(firsts.where(F.col("run") <= run))), files_of_run.where(F.col("run") == run), base))
+        wh.commit_in_turn(W.fact_readings(numbered, now=now, keep=["run"]), runs)
+        return [*run_of.values()]
     finally:
         new_files.unpersist()
 
@@ -382,21 +416,14 @@ def _merge_days(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def incremental_warehouse_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the landing files week by week in the order they arrived (a
-    file's arrival is the newest device time it holds), then run once more
-    over every file, which must add nothing; returns the committed fact.
-
-    Each run only reads the lines of files it has not loaded, so repeated
-    runs add each file once."""
-    from sensorlake.functions.text_casts import text_to_time
+    file's arrival is the newest device time it holds; files without any come
+    last), then run once more over every file, which must add nothing; returns
+    the committed fact."""
     wh = open_warehouse(spark, location)
     landed = tables.landed_readings(spark, folder)
-    arrivals = landed.groupBy("source_file").agg(
-        F.date_trunc("week", F.max(text_to_time(F.col("timestamp")))).alias("week"))
-    weeks = [r.week for r in arrivals.where(F.col("week").isNotNull()).select("week").distinct()
-             .orderBy("week").collect()]
-    for week in weeks:
-        files_of_week = arrivals.where(F.col("week") == F.lit(week)).select("source_file")
-        incremental_load(spark, wh, landed.join(files_of_week, "source_file", "left_semi"))
+    week = F.date_trunc("week", F.max(text_to_time(F.col("timestamp"))))
+    arrivals = landed.groupBy("source_file").agg(F.coalesce(week, F.lit(dt.date.max).cast("timestamp")).alias("turn"))
+    load_in_turn(spark, wh, landed, arrivals)
     incremental_load(spark, wh, landed)
     return wh.read("fact_sensor_readings").select(*S.FACT_COLUMNS)
 

@@ -148,6 +148,29 @@ def test_failed_run_leaves_no_trace(spark):
     assert wh.read("dim_date").count() == 2
 
 
+def test_runs_in_turn_equal_single_runs(spark):
+    """Both ways, a later file brings an earlier reading of a day that is already loaded."""
+    late = spark.createDataFrame([("c.csv", "7", "20", "50", "2024-03-01 00:00:00"), ("c.csv", "7", "20", "50", "2024-02-29 01:00:00"),
+                                  ("d.csv", "no number", "20", "50", "2024-03-01 00:00:00")], S.LANDED_READINGS)
+    landed = lines(spark).unionByName(late)
+    turns = landed.select("source_file", F.ascii("source_file").alias("turn")).distinct()
+    at_once, singly = (PW.open_warehouse(spark, work_dir(spark, "wh")) for _ in range(2))
+    # What a run leaves that stops before its manifest.
+    PW.incremental_load(spark, singly, landed.where("source_file = 'a.csv'"))
+    spark.read.parquet(f"{singly.path('fact_sensor_readings')}/run=1").write.partitionBy("date_id").parquet(
+        f"{at_once.path('fact_sensor_readings')}/run=2")
+    assert PW.load_in_turn(spark, at_once, landed, turns) == [1, 2, 3, 4]
+    for name in "bcd":
+        PW.incremental_load(spark, singly, landed.where(F.col("source_file") == f"{name}.csv"))
+    for table in ("fact_sensor_readings", "dim_date"):
+        got, want = (sorted(map(str, wh.read(table).drop("ingestion_time").collect())) for wh in (at_once, singly))
+        assert got == want
+    assert sorted(map(str, at_once.manifest().collect())) == sorted(map(str, singly.manifest().collect()))
+    by_run = spark.read.parquet(at_once.path("dim_date")).where("date_id = 20240229").orderBy("run")
+    assert [r.hour for r in by_run.collect()] == [7, 7, 1, 1]
+    assert PW.load_in_turn(spark, at_once, landed, turns) == []
+
+
 def test_full_and_incremental_loads_share_one_warehouse(spark):
     wh = PW.open_warehouse(spark, work_dir(spark, "wh"))
     a = lines(spark).where("source_file = 'a.csv'")
