@@ -10,10 +10,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake import rules as R
+from sensorlake.operators.percentiles import exact_percentiles
 from sensorlake.session import checkpoint_root
 
 SEED = 42
@@ -208,17 +209,42 @@ def ar1_forecast(hourly: DataFrame, horizon: int = 24, min_pairs: int = 3) -> Da
         value.alias("forecast"), "intercept", "slope")
 
 
+def past_forecasts(hourly: DataFrame, horizon: int = 24, min_pairs: int = 3) -> DataFrame:
+    """What each hour's mean temperature would have been forecast as from the hours before its date.
+
+    Returns sensor_id, hour_start, ``actual`` and the forecasts ``autoregression`` (as
+    :func:`ar1_forecast` gives it), ``same_hour`` (the mean at that hour of the day) and
+    ``last_value``, for hours that have all three. The fits of all dates come from one running
+    aggregate over a sensor's hours, of which there are few.
+    """
+    hours = hourly.select("sensor_id", "hour_start", F.col("avg_temperature").alias("actual"), F.hour("hour_start").alias("hour"),
+                          F.unix_date(F.to_date("hour_start")).alias("day"))
+    in_order = Window.partitionBy("sensor_id").orderBy("hour_start")
+    follows = F.lag("hour_start").over(in_order) == F.col("hour_start") - F.expr("INTERVAL 1 HOUR")
+    hours = hours.select("*", F.when(follows, F.lag("actual").over(in_order)).alias("previous"))
+    before = lambda *key: Window.partitionBy(*key).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    known = before("sensor_id")
+    fit = F.when((F.count("previous").over(known) >= min_pairs) & (F.min("previous").over(known) < F.max("previous").over(known)), F.struct(
+        F.regr_intercept("actual", "previous").over(known).alias("intercept"), F.regr_slope("actual", "previous").over(known).alias("slope")))
+    fitted = hours.select("sensor_id", "hour_start", "actual", fit.alias("fit"), F.max(F.struct("hour_start", "actual")).over(known).alias("last"),
+                          F.avg("actual").over(before("sensor_id", "hour")).alias("same_hour"))
+    steps = ((F.unix_seconds("hour_start") - F.unix_seconds("last.hour_start")) / 3600).cast("int")
+    value = F.aggregate(F.sequence(F.lit(1), steps), F.col("last.actual"), lambda x, _: F.col("fit.intercept") + F.col("fit.slope") * x)
+    return fitted.select("sensor_id", "hour_start", "actual", F.when(steps.between(1, horizon), value).alias("autoregression"), "same_hour",
+                         F.col("last.actual").alias("last_value")).dropna()
+
+
 # ---------------------------------------------------------------- outliers
 
 
 def outlier_bounds(baseline: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:
-    """One row of exact percentile bounds (linear interpolation between
-    closest ranks) for temperature and humidity. Spark's exact ``percentile``
-    keeps a count per distinct value, which stays small for measures with
-    two decimals."""
-    return baseline.agg(
-        F.percentile("temperature", F.lit(low)).alias("t_lo"), F.percentile("temperature", F.lit(high)).alias("t_hi"),
-        F.percentile("humidity", F.lit(low)).alias("h_lo"), F.percentile("humidity", F.lit(high)).alias("h_hi"))
+    """One row of exact percentile bounds (linear interpolation between closest
+    ranks) for temperature and humidity; nulls without a baseline."""
+    measures = baseline.select(F.explode(F.create_map(F.lit("t"), "temperature", F.lit("h"), "humidity")).alias("measure", "value"))
+    bounds = exact_percentiles(measures, "measure", "value", [low, high])
+    none = [None, None]
+    return baseline.sparkSession.createDataFrame([(*bounds.get("t", none), *bounds.get("h", none))],
+                                                 "t_lo double, t_hi double, h_lo double, h_hi double")
 
 
 def flag_outliers(readings: DataFrame, bounds: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparisons across the fleet: firmware versions, and sensors of one floor."""
+"""Comparisons across the fleet: firmware versions, sensors of one floor, registry and traffic."""
 
 from __future__ import annotations
 
@@ -57,3 +57,58 @@ def floor_peer_gaps(hourly: DataFrame, floors: DataFrame, least_peers: int = 2)
         rows = rows.withColumn(f"{measure}_gap", F.col(value) - others)
     return rows.groupBy("sensor_id", "building", "floor").agg(
         F.count(F.lit(1)).alias("hours"), F.avg("temperature_gap").alias("temperature_gap"), F.avg("humidity_gap").alias("humidity_gap"))
+
+
+def registry_findings(records: DataFrame, registrations: DataFrame, live_seconds: int = 86_400) -> DataFrame:
+    """Devices whose registration and traffic disagree: sensor_id, finding, status and last_seen.
+
+    A device is live if its last record is at most ``live_seconds`` older than the newest of all.
+    ``unregistered`` devices send without a registration, ``should_be_silent`` ones are live though
+    inactive or retired, and ``silent`` ones are active but not live. ``records`` has sensor_id and
+    broker_time, ``registrations`` one row per sensor_id with its status.
+    """
+    seen = records.groupBy(F.col("sensor_id").cast("long").alias("sensor_id")).agg(F.max("broker_time").alias("last_seen"))
+    newest = records.agg(F.max("broker_time")).scalar()
+    known = registrations.select("sensor_id", "status", F.lit(True).alias("registered"))
+    live = F.coalesce(F.unix_micros(newest) - F.unix_micros("last_seen") <= live_seconds * 1_000_000, F.lit(False))
+    status = F.lower(F.trim("status"))
+    finding = (F.when(F.col("registered").isNull(), "unregistered").when(live & status.isin("inactive", "retired"), "should_be_silent")
+               .when(~live & (status == "active"), "silent"))
+    both = seen.where(F.col("sensor_id").isNotNull()).join(known, "sensor_id", "full")
+    return both.select("sensor_id", finding.alias("finding"), "status", "last_seen").where(F.col("finding").isNotNull())
+
+
+def floor_alert_peaks(records: DataFrame, floors: DataFrame, longest_seconds: int = 3600) -> DataFrame:
+    """Per floor and date, how many sensors were in alert, the most at once, and the first moment of that.
+
+    An alert lasts until the sensor's next record, but no longer than ``longest_seconds``.
+    ``records`` has sensor_id, event_time (whole seconds), msg_offset and anomaly_flag, ``floors``
+    has sensor_id, building and floor.
+
+    Records are put in order within cells of the longest duration, so a sensor with very many
+    records spreads over many tasks: what ends an alert lies in its own cell or the next. A floor's
+    day has one row for each second at most when alerts are added up.
+    """
+    known = records.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "sensor_id", F.unix_seconds("event_time").alias("start"), "msg_offset", (F.col("anomaly_flag") == R.STATUS_ALERT).alias("alert"))
+    known = known.select("*", F.floor(F.col("start") / longest_seconds).alias("cell"))
+    order = Window.partitionBy("sensor_id", "cell").orderBy("start", "msg_offset")
+    following = known.groupBy("sensor_id", (F.col("cell") - 1).alias("cell")).agg(F.min("start").alias("after_cell"))
+    alerts = known.select("*", F.lead("start").over(order).alias("next")).where("alert").join(following, ["sensor_id", "cell"], "left")
+    end = F.least(F.coalesce("next", "after_cell"), F.col("start") + longest_seconds)  # least skips nulls
+    lasting = alerts.select("sensor_id", "start", end.alias("end")).where(F.col("end") > F.col("start")).join(floors, "sensor_id")
+
+    day = 86_400
+    days = F.sequence(F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))
+    pieces = lasting.select("*", F.explode(days).alias("day")).select(
+        "building", "floor", "day", "sensor_id", F.greatest("start", F.col("day") * day).alias("start"),
+        F.least("end", (F.col("day") + 1) * day).alias("end"))
+    floor_day = ["building", "floor", "day"]
+    turns = F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))
+    changes = pieces.select(*floor_day, turns).groupBy(*floor_day, "at").agg(F.sum("change").alias("change"))
+    at_once = changes.select("*", F.sum("change").over(Window.partitionBy(*floor_day).orderBy("at")).alias("n"))
+    peaks = at_once.groupBy(*floor_day).agg(F.min(F.struct((-F.col("n")).alias("n"), "at")).alias("peak"))
+    counts = pieces.select(*floor_day, "sensor_id").distinct().groupBy(*floor_day).agg(F.count(F.lit(1)).alias("sensors"))
+    return peaks.join(counts, floor_day).select(
+        "building", "floor", F.date_from_unix_date(F.col("day").cast("int")).alias("event_date"), "sensors",
+        (-F.col("peak.n")).alias("peak_sensors"), F.timestamp_seconds("peak.at").alias("peak_time"))

@@ -15,6 +15,7 @@ from sensorlake.ml import models as M
 from sensorlake.operators import alerts as A
 from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
+from sensorlake.operators.percentiles import exact_percentiles
 from sensorlake.plans import curation
 from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE
 from sensorlake.session import work_dir
@@ -96,6 +97,19 @@ def forecast_readings(spark: SparkSession, folder: str, horizon: int = 24) -> Da
     return M.ar1_forecast(curation.hourly_resample(spark, folder), horizon)
 
 
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Median error of the temperature forecast for past days, by hour of the day, beside those of two
+    simple guesses."""
+    forecasts = M.past_forecasts(curation.hourly_resample(spark, folder))
+    methods = ["autoregression", "same_hour", "last_value"]
+    errors = forecasts.select(F.hour("hour_start").alias("hour"), F.inline(F.array(*[
+        F.struct(F.lit(m).alias("method"), F.abs(F.col(m) - F.col("actual")).alias("error")) for m in methods]))).select(
+        F.struct("method", "hour").alias("of"), "error").checkpoint()
+    counts = errors.groupBy("of").agg(F.count(F.lit(1))).collect()
+    medians = exact_percentiles(errors, "of", "error", [0.5], bins=64)
+    return spark.createDataFrame([(*of, n, *medians[of]) for of, n in counts], "method string, hour int, forecasts bigint, median_error double")
+
+
 def train_scoring_models(spark: SparkSession, folder: str, root: str) -> None:
     """Fit both scoring models on all curated rows and save them under ``root``."""
     feats = curation.training_features(spark, folder).checkpoint(eager=True)
@@ -215,3 +229,21 @@ measured AS (
   WHERE c.sensor_id IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
     AND humidity IS NOT NULL AND NOT isnan(humidity))
 SELECT *, CASE WHEN distance > 13.8 THEN -1 WHEN distance IS NOT NULL THEN 1 END AS inlier FROM measured"""
+
+PAST_FORECAST_ERRORS_SQL = "WITH " + curation.CURATED_CTE + """,
+hourly AS (SELECT sensor_id, date_trunc('hour', "timestamp") AS h, avg(temperature) AS x FROM curated GROUP BY ALL),
+pairs AS (SELECT a.sensor_id, a.h, a.x, b.x AS x_prev FROM hourly a JOIN hourly b
+          ON a.sensor_id = b.sensor_id AND a.h = b.h + INTERVAL 1 HOUR),
+days AS (SELECT DISTINCT CAST(h AS DATE) AS d FROM hourly),
+fit AS (SELECT d, sensor_id, regr_intercept(x, x_prev) AS a, regr_slope(x, x_prev) AS b
+        FROM days JOIN pairs ON h < d GROUP BY d, sensor_id HAVING count(*) >= 3 AND count(DISTINCT x_prev) >= 2),
+last AS (SELECT d, sensor_id, arg_max(x, h) AS x, max(h) AS h FROM days JOIN hourly ON h < d GROUP BY d, sensor_id),
+same AS (SELECT d, sensor_id, hour(h) AS hour, avg(x) AS x FROM days JOIN hourly ON h < d GROUP BY ALL),
+steps AS (SELECT o.sensor_id, o.h, o.x AS actual, f.a, f.b, l.x AS last_value, s.x AS same_hour, date_diff('hour', l.h, o.h) AS k
+  FROM hourly o JOIN fit f ON f.sensor_id = o.sensor_id AND f.d = CAST(o.h AS DATE)
+  JOIN last l ON l.sensor_id = o.sensor_id AND l.d = f.d JOIN same s ON s.sensor_id = o.sensor_id AND s.d = f.d AND s.hour = hour(o.h)),
+errors AS (
+  SELECT hour(h) AS hour, unnest(['autoregression', 'same_hour', 'last_value']) AS method, unnest([
+    abs(CASE WHEN b = 1 THEN last_value + k * a ELSE a * (1 - b ** k) / (1 - b) + b ** k * last_value END - actual),
+    abs(same_hour - actual), abs(last_value - actual)]) AS error FROM steps WHERE k <= 24)
+SELECT method, CAST(hour AS INTEGER) AS hour, count(*) AS forecasts, median(error) AS median_error FROM errors GROUP BY method, hour"""

@@ -120,11 +120,26 @@ def firmware_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return FL.firmware_quality(A.alert_status(A.threshold_flags(timed_records)))
 
 
+def sensor_floors(spark: SparkSession, folder: str) -> DataFrame:
+    """sensor_id, building and floor by each sensor's current registration; sensors without a floor have no row."""
+    floors = tables.locations(spark, folder).where("building IS NOT NULL AND floor IS NOT NULL").select("location_id", "building", "floor")
+    return current_registrations(tables.sensors(spark, folder)).join(floors, "location_id").select("sensor_id", "building", "floor")
+
+
 def compare_floor_peers(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's distance from the others on its floor, to tell faulty devices from hot rooms."""
-    floors = tables.locations(spark, folder).where("building IS NOT NULL AND floor IS NOT NULL").select("location_id", "building", "floor")
-    placed = current_registrations(tables.sensors(spark, folder)).join(floors, "location_id").select("sensor_id", "building", "floor")
-    return FL.floor_peer_gaps(hourly_resample(spark, folder), placed)
+    return FL.floor_peer_gaps(hourly_resample(spark, folder), sensor_floors(spark, folder))
+
+
+def floor_alert_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """When the most sensors of a floor were in alert at once, to tell trouble in the building from faulty devices."""
+    return FL.floor_alert_peaks(records(spark, folder, keep=["msg_offset"]), sensor_floors(spark, folder))
+
+
+def audit_device_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices to correct in the registry, or to visit."""
+    dec = D.decode_readings(tables.sensor_messages(spark, folder).select("broker_time", "payload"), keep=["broker_time"])
+    return FL.registry_findings(dec, current_registrations(tables.sensors(spark, folder)))
 
 
 # ------------------------------------------------------------------ SQL
@@ -334,3 +349,40 @@ gaps AS (
   GROUP BY ALL HAVING count(*) >= 2)
 SELECT sensor_id, building, floor, CAST(count(*) AS BIGINT) AS hours, avg(t) AS temperature_gap, avg(h) AS humidity_gap
 FROM gaps GROUP BY ALL"""
+
+CURRENT_CTE = """
+current AS (
+  SELECT * FROM sensors QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY creation_date DESC NULLS LAST,
+    status DESC NULLS LAST, sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST, model DESC NULLS LAST,
+    location_id DESC NULLS LAST) = 1)"""
+
+REGISTRY_FINDINGS_SQL = "WITH " + DECODED_CTE + "," + CURRENT_CTE + """,
+seen AS (SELECT sensor_id, max(broker_time) AS last_seen FROM decoded WHERE sensor_id IS NOT NULL GROUP BY sensor_id),
+devices AS (
+  SELECT COALESCE(c.sensor_id, s.sensor_id) AS sensor_id, c.sensor_id IS NOT NULL AS registered, c.status, s.last_seen,
+    COALESCE(s.last_seen >= (SELECT max(broker_time) FROM sensor_messages) - INTERVAL 24 HOUR, false) AS live
+  FROM current c FULL JOIN seen s ON c.sensor_id = s.sensor_id)
+SELECT * FROM (
+  SELECT CAST(sensor_id AS BIGINT) AS sensor_id, CASE WHEN NOT registered THEN 'unregistered'
+    WHEN live AND lower(trim(status)) IN ('inactive', 'retired') THEN 'should_be_silent'
+    WHEN NOT live AND lower(trim(status)) = 'active' THEN 'silent' END AS finding, status, last_seen FROM devices)
+WHERE finding IS NOT NULL"""
+
+# The most sensors are in alert at once when an alert begins, or at midnight.
+FLOOR_ALERT_PEAKS_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + "," + CURRENT_CTE + """,
+followed AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time, msg_offset) AS next
+  FROM classified WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL),
+alerts AS (
+  SELECT f.sensor_id, l.building, l.floor, event_time AS a, least(COALESCE(next, event_time + INTERVAL 1 HOUR), event_time + INTERVAL 1 HOUR) AS b
+  FROM followed f JOIN current c ON c.sensor_id = f.sensor_id JOIN locations l ON l.location_id = c.location_id
+  WHERE anomaly_flag = 'ALERT' AND l.building IS NOT NULL AND l.floor IS NOT NULL),
+pieces AS (
+  SELECT sensor_id, building, floor, a, b, CAST(a AS DATE) AS d FROM alerts WHERE b > a
+  UNION ALL SELECT sensor_id, building, floor, CAST(b AS DATE), b, CAST(b AS DATE) FROM alerts WHERE b > CAST(b AS DATE) AND CAST(b AS DATE) > CAST(a AS DATE)),
+moments AS (
+  SELECT m.building, m.floor, m.d, m.a, count(DISTINCT p.sensor_id) AS n FROM (SELECT DISTINCT building, floor, d, a FROM pieces) m
+  JOIN pieces p ON p.building = m.building AND p.floor = m.floor AND p.d = m.d AND p.a <= m.a AND p.b > m.a GROUP BY ALL)
+SELECT building, floor, d AS event_date, any_value(s.sensors) AS sensors, max(n) AS peak_sensors, arg_min(a, (-n, a)) AS peak_time
+FROM moments JOIN (SELECT building, floor, d, count(DISTINCT sensor_id) AS sensors FROM pieces GROUP BY ALL) s USING (building, floor, d)
+GROUP BY building, floor, d"""

@@ -11,6 +11,7 @@ from tests.compare import assert_same_bag
 CASES = [
     (modeling.flag_joint_outliers, modeling.JOINT_OUTLIERS_SQL),
     (modeling.forecast_readings, modeling.AR1_FORECAST_SQL),
+    (modeling.backtest_forecasts, modeling.PAST_FORECAST_ERRORS_SQL),
     (modeling.flag_outliers, modeling.OUTLIER_FLAGS_SQL),
     (curation.union_readings, curation.UNION_READINGS_SQL),
 ]

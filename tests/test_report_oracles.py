@@ -22,6 +22,8 @@ CASES = [
     (P.sensor_drift_report, P.SENSOR_DRIFT_SQL),
     (P.firmware_quality_report, P.FIRMWARE_QUALITY_SQL),
     (P.compare_floor_peers, P.FLOOR_PEER_GAPS_SQL),
+    (P.audit_device_registry, P.REGISTRY_FINDINGS_SQL),
+    (P.floor_alert_peaks, P.FLOOR_ALERT_PEAKS_SQL),
 ]
 
 
