@@ -128,8 +128,8 @@ def registration_periods(sensors: DataFrame) -> DataFrame:
                        F.lead("creation_date").over(later).alias("holds_until"), "_r.status", "_r.location_id")
 
 
-def locate_in_time(readings: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each reading with the status and place its sensor had at the reading's time.
+def registered_in_time(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add ``registered``, ``status`` and ``location_id`` as the sensor's registration had them at the reading's time.
 
     A sensor has few registrations, so the join by sensor with its time condition
     makes no more than one row per reading; adaptive execution splits hot sensors.
@@ -138,11 +138,15 @@ def locate_in_time(readings: DataFrame, sensors: DataFrame, locations: DataFrame
     holds = ((F.col("sensor_id") == F.col("_registered_id"))
              & (F.col("holds_from").isNull() | (F.col("timestamp") >= F.col("holds_from")))
              & (F.col("holds_until").isNull() | (F.col("timestamp") < F.col("holds_until"))))
+    return readings.join(p, holds, "left").select(*readings.columns, F.col("_registered_id").isNotNull().alias("registered"), "status", "location_id")
+
+
+def locate_in_time(readings: DataFrame, sensors: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each reading with the status and place its sensor had at the reading's time."""
     place = ["location_name", "building", "floor", "room"]
     places = locations.groupBy("location_id").agg(F.max(F.struct(*place)).alias("_place"))
-    return (readings.join(p, holds, "left").join(places, "location_id", "left")
-            .select(*readings.columns, F.col("_registered_id").isNotNull().alias("registered"), "status", "location_id",
-                    *[F.col("_place")[c].alias(c) for c in place]))
+    placed = registered_in_time(readings, sensors)
+    return placed.join(places, "location_id", "left").select(*placed.columns, *[F.col("_place")[c].alias(c) for c in place])
 
 
 def _limit_breaches(limits: dict[str, int]) -> Column:

@@ -10,6 +10,7 @@ from sensorlake.operators import curate as C
 from sensorlake.operators import decode as D
 from sensorlake.operators import warehouse as W
 from sensorlake.operators.sequence import dense_positions, lagged_values
+from sensorlake.operators.series import hourly_series, without_spikes
 from sensorlake.session import work_dir
 from sensorlake.sources import tables
 
@@ -122,6 +123,11 @@ def hourly_resample(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def prepare_forecast_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's readings as a regular hourly series, without spikes and short gaps, for forecasting models."""
+    return hourly_series(without_spikes(curated(spark, folder)))
+
+
 def training_features(spark: SparkSession, folder: str, min_quality: int | None = None) -> DataFrame:
     """Curated rows with hour, calendar features and a 0/1 label."""
     c = curated(spark, folder)
@@ -284,6 +290,35 @@ SELECT sensor_id, date_trunc('hour', "timestamp") AS hour_start, CAST(count(*) A
   avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity
 FROM curated GROUP BY sensor_id, date_trunc('hour', "timestamp")"""
 
+FORECAST_SERIES_SQL = "WITH " + CURATED_CTE + """,
+near AS (
+  SELECT *, list(temperature) OVER w AS ts, list(humidity) OVER w AS hs
+  FROM (SELECT DISTINCT "timestamp", sensor_id, temperature, humidity FROM curated)
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY "timestamp", temperature, humidity ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
+medians AS (SELECT *, list_median(ts) AS tm, list_median(hs) AS hm FROM near),
+usual AS (
+  SELECT sensor_id, date_trunc('hour', "timestamp") AS hour,
+    avg(CASE WHEN abs(temperature - tm) <= 4.4478::DOUBLE * list_median(list_transform(ts, lambda x: abs(x - tm))) THEN temperature END) AS t,
+    avg(CASE WHEN abs(humidity - hm) <= 4.4478::DOUBLE * list_median(list_transform(hs, lambda x: abs(x - hm))) THEN humidity END) AS h
+  FROM medians GROUP BY ALL),
+hours AS (SELECT sensor_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM usual GROUP BY sensor_id),
+nearest AS (
+  SELECT s.sensor_id, s.hour, t, h, last_value(CASE WHEN t IS NOT NULL THEN {'at': s.hour, 'v': t} END IGNORE NULLS) OVER b AS t0,
+    first_value(CASE WHEN t IS NOT NULL THEN {'at': s.hour, 'v': t} END IGNORE NULLS) OVER a AS t1,
+    last_value(CASE WHEN h IS NOT NULL THEN {'at': s.hour, 'v': h} END IGNORE NULLS) OVER b AS h0,
+    first_value(CASE WHEN h IS NOT NULL THEN {'at': s.hour, 'v': h} END IGNORE NULLS) OVER a AS h1
+  FROM hours s LEFT JOIN usual u ON u.sensor_id = s.sensor_id AND u.hour = s.hour
+  WINDOW b AS (PARTITION BY s.sensor_id ORDER BY s.hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         a AS (PARTITION BY s.sensor_id ORDER BY s.hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+lines AS (
+  SELECT sensor_id, hour, t, h,
+    CASE WHEN t1.at - t0.at <= INTERVAL 24 HOUR THEN t0.v + (t1.v - t0.v) * date_diff('hour', t0.at, hour) / date_diff('hour', t0.at, t1.at) END AS tl,
+    CASE WHEN h1.at - h0.at <= INTERVAL 24 HOUR THEN h0.v + (h1.v - h0.v) * date_diff('hour', h0.at, hour) / date_diff('hour', h0.at, h1.at) END AS hl
+  FROM nearest)
+SELECT sensor_id, hour AS hour_start, COALESCE(t, tl) AS temperature, COALESCE(h, hl) AS humidity,
+  t IS NULL AND tl IS NOT NULL AS temperature_filled, h IS NULL AND hl IS NOT NULL AS humidity_filled
+FROM lines WHERE COALESCE(t, tl, h, hl) IS NOT NULL"""
+
 TRAINING_FEATURES_SQL = "WITH " + CURATED_CTE + """
 SELECT "timestamp", sensor_id, temperature, humidity, anomaly_flag, data_quality_score,
   CAST(hour("timestamp") AS INTEGER) AS hour, CAST(day("timestamp") AS INTEGER) AS day_of_month,

@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 from sensorlake import schemas as S
 from sensorlake.operators.warehouse import current_registrations
 from sensorlake.plans.alerting import DECODED_CTE, FLAGS_CTE, MESSAGE_FIRST_SQL
+from sensorlake.plans.reports import REDELIVERY_DEDUP_SQL
 from sensorlake.session import work_dir
 from sensorlake.sources import tables
 from sensorlake.sources.files import CSV_READ_OPTIONS, read_if_present
-from sensorlake.streaming import alert_jobs, jobs
+from sensorlake.streaming import alert_jobs, jobs, warehouse_jobs
 from sensorlake.streaming.sinks import latest_per_key
 
 ALERT_RECORD_SCHEMA = T.StructType([
@@ -139,6 +140,14 @@ def stream_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
     return alert_jobs.read_notifications(spark, out)
 
 
+def stream_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading fact as loaded from the stream, each reading once and placed where its sensor was."""
+    out, cp = _paths(spark, "stream-warehouse")
+    warehouse_jobs.load_facts(tables.message_stream(spark, folder), tables.sensors(spark, folder), out, cp,
+                              partitions=_topic_partitions(spark, folder))
+    return warehouse_jobs.read_facts(spark, out)
+
+
 # ------------------------------------------------------------------ SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; tests compare the two.
@@ -180,3 +189,20 @@ current AS (
 SELECT a.msg_offset, a.broker_time, a.sensor_id, a.alert_type, a.alert_message, s.suppressed, c.sensor_name, l.location_name
 FROM sent s JOIN alerts a USING (sensor_id, alert_type, place) LEFT JOIN current c ON c.sensor_id = a.sensor_id
 LEFT JOIN locations l ON l.location_id = c.location_id"""
+
+STREAMED_FACTS_SQL = "WITH " + DECODED_CTE + "," + FLAGS_CTE + ", deduplicated AS (" + REDELIVERY_DEDUP_SQL + """),
+periods AS (
+  SELECT *, lead(creation_date) OVER (PARTITION BY sensor_id ORDER BY creation_date NULLS FIRST) AS holds_until
+  FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, creation_date ORDER BY status DESC NULLS LAST,
+      sensor_name DESC NULLS LAST, sensor_type DESC NULLS LAST, model DESC NULLS LAST,
+      location_id DESC NULLS LAST) AS rn FROM sensors) WHERE rn = 1),
+ranged AS (
+  SELECT *, CAST(temperature < 0 OR temperature > 40 AS INTEGER) AS temp_anomaly, CAST(humidity < 10 OR humidity > 90 AS INTEGER) AS humidity_anomaly
+  FROM classified WHERE msg_offset IN (SELECT msg_offset FROM deduplicated) AND sensor_id IS NOT NULL AND event_time IS NOT NULL
+    AND temperature IS NOT NULL AND NOT isnan(temperature) AND humidity IS NOT NULL AND NOT isnan(humidity))
+SELECT r.msg_offset AS reading_id, r.sensor_id, CAST(strftime(event_time, '%Y%m%d') AS INTEGER) AS date_id,
+  TRY_CAST(p.location_id AS INTEGER) AS location_id, temperature, humidity, temp_anomaly, humidity_anomaly,
+  CASE WHEN temp_anomaly + humidity_anomaly > 0 THEN 'Anomaly' ELSE 'Normal' END AS anomaly_flag,
+  CAST(100 - 50 * (temp_anomaly + humidity_anomaly) AS INTEGER) AS data_quality_score
+FROM ranged r LEFT JOIN periods p ON p.sensor_id = r.sensor_id AND (p.creation_date IS NULL OR r.event_time >= p.creation_date)
+  AND (p.holds_until IS NULL OR r.event_time < p.holds_until)"""

@@ -4,7 +4,9 @@ checkpoint paths, and returns the finished or running query."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -172,7 +174,8 @@ SEEN = "_digest BINARY, broker_time TIMESTAMP, msg_offset BIGINT"
 
 
 def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds: int = 600, partitions: int | None = None,
-                 longest_lag_seconds: int = 86_400, timeout: float | None = None) -> StreamingQuery:
+                 longest_lag_seconds: int = 86_400, timeout: float | None = None,
+                 write_kept: Callable[[BatchTables, DataFrame, Column], list[str]] | None = None) -> StreamingQuery:
     """Drop redeliveries: a record repeating a payload seen at most ``window_seconds`` of broker
     time earlier; null payloads pass. :func:`read_deduplicated` reads the records that are left.
 
@@ -182,9 +185,14 @@ def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds:
     (``quality.redelivery_flags``) however the records are cut into batches. A partition that is
     more than ``longest_lag_seconds`` behind the fastest one is not waited for, or a silent one
     would hold the records for ever. ``partitions`` is the number of partitions of the topic.
+
+    A job that makes other tables of the records gives ``write_kept``. It takes the batch's
+    tables, the records that stay and the condition that they are settled, and returns the names
+    of the tables that every batch replaces.
     """
     written: list[int] = []
     columns = [c.split()[0] for c in MESSAGE.split(", ")]
+    write_kept = write_kept or _write_records
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables = BatchTables(batch.sparkSession, path, batch_id)
@@ -196,18 +204,23 @@ def dedup_stream(records: DataFrame, path: str, checkpoint: str, window_seconds:
         flagged = redelivery_flags(held, window_seconds, known).persist()
         try:
             kept = flagged.where(~F.col("is_redelivery")).select(columns).unionByName(held.where(F.col("payload").isNull()))
-            tables.write("kept", kept.where(settled))
-            tables.write("next", kept.where(~settled))
+            replaced = write_kept(tables, kept, settled)
             tables.write("held", held.where(~settled))
             repeatable = F.unix_micros("broker_time") >= F.lit(waited_for).cast("long") - window_seconds * 1_000_000
             tables.write("seen", known.unionByName(flagged.where(settled).select(known.columns)).where(repeatable))
-            tables.commit(written, ["next", "held", "seen"])
+            tables.commit(written, [*replaced, "held", "seen"])
         finally:
             flagged.unpersist()
 
     return drain(records.writeStream.foreachBatch(write), checkpoint, timeout)
 
 
+def _write_records(tables: BatchTables, kept: DataFrame, settled: Column) -> list[str]:
+    tables.write("kept", kept.where(settled))
+    tables.write("next", kept.where(~settled))
+    return ["next"]
+
+
 def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
     """All records so far that repeat no earlier one."""
     tables = BatchTables(spark, path)

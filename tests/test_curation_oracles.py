@@ -19,6 +19,7 @@ CASES = [
     (P.daily_sensor_summary, P.DAILY_SENSOR_SUMMARY_SQL, False),
     (P.dashboard_daily_kpis, P.DAILY_KPIS_SQL, False),
     (P.hourly_resample, P.HOURLY_MEANS_SQL, False),
+    (P.prepare_forecast_series, P.FORECAST_SERIES_SQL, False),
     (P.training_features, P.TRAINING_FEATURES_SQL, False),
     (P.lag_features, P.LAG_FEATURES_SQL, False),
     (P.remove_replayed_files, P.REPLAYED_FILES_SQL, False),
