@@ -46,6 +46,19 @@ def test_stages_keep_what_they_should(spark, odd, labels, tmp_path):
     assert {r.doc_id for r in encoded.collect()} <= {1, 3} and encoded.where("not restored").isEmpty()
 
 
+def test_columns_with_clashing_names_change_nothing(spark, odd, labels, tmp_path):
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    extra = ["slot", "_slot", "row", "spans", "score", "component_id", "size", "words", "begin"]
+    plain = odd.where("doc_id in (1, 3)")
+    docs = plain.selectExpr("*", *[f"doc_id * 10 as `{c}`" for c in extra])
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept, expected = stage(spark, docs, str(tmp_path)), stage(spark, plain, str(tmp_path)).collect()
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert expected and [tuple(r)[:len(plain.columns)] for r in rows] == [tuple(r) for r in expected], name
+        assert all(r[c] == r.doc_id * 10 for r in rows for c in extra)
+
+
 def test_toxic_documents_go_from_the_limit_of_the_score(spark, monkeypatch, tmp_path):
     docs = spark.createDataFrame([(1, 0.29), (2, 0.3), (3, 0.45), (4, 0.5)], "doc_id long, score double")
     docs.write.parquet(str(tmp_path / "labels.parquet"))
