@@ -45,8 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mix. A document stands where its first word does,
     as often as the mix takes it; one without words has no place in the mix."""
     _, mix = mix_documents(docs)
-    places = mix.where("begin = 0").select("doc_id", F.col("slot").alias("_slot"))
-    return docs.join(places, "doc_id").orderBy("_slot", "doc_id").select(docs.columns)
+    # Whole rows in one column, so that no column of theirs can clash with the slot.
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(mix.where("begin = 0").select("doc_id", "slot"), "doc_id").orderBy("slot", "doc_id").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
