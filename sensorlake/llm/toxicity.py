@@ -7,12 +7,14 @@ count a discount is taken, which is estimated for counts of one, two and more. T
 mass goes to the backoff. Single words back off to the counts of both classes together.
 
 Expressions that occur less than LEAST_SEEN times in both classes have no ratio of their
-own but that of what they back off to, so only well-attested differences move the score. A
-table of few ratios is sent to the workers; a larger one is joined to the words of the texts.
+own but that of what they back off to, so only well-attested differences move the score. The
+ratios are sent to the workers in parts, which keep them in files, and the texts stay in place.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +31,10 @@ KINDS = ("toxic", "ordinary")
 TOXIC_FROM = 0.3
 #: Up to so many labels are sent to every task, so that texts stay in place; more are joined.
 FEW_LABELS = 200_000
-#: Up to so many log ratios are sent to every task; more are joined.
+#: Up to so many log ratios are sent to the workers at once; more go in several parts.
 FEW_RATIOS = 2_000_000
+#: A part has room for so many ratios at least, since each one costs a message.
+SMALLEST_PART = 4096
 #: Words (by the words they follow) and pairs need such a count in one of the classes.
 LEAST_SEEN = 5
 #: What the score is made of: log ratios by single words and by pairs.
@@ -120,18 +124,33 @@ def log_ratios(docs: DataFrame, labels: DataFrame, least_seen: int = LEAST_SEEN)
     return word_ratios.union(pair_ratios.mapInArrow(keyed, "key long, ratio double"))
 
 
-def _look_up(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The ratio of each wanted key, and NaN for keys that are not among the (sorted) ones."""
-    if not len(keys):
-        return np.full(len(wanted), np.nan, np.float32)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, ratios[at], np.float32(np.nan))
+def _in_file(values: np.ndarray) -> np.ndarray:
+    """The same values in a temporary file, of which memory holds what is looked at."""
+    if not len(values):
+        return values
+    with tempfile.TemporaryFile() as file:
+        values.tofile(file)
+        file.flush()
+        return np.memmap(file, values.dtype, "r", shape=values.shape)
+
+
+class RatioPart:
+    """Some of the ratios, by ascending key. A worker that receives them puts them in a file."""
+
+    def __init__(self, table: pa.Table):
+        keys, ratios = table["key"].to_numpy(), table["ratio"].to_numpy().astype(np.float32)
+        order = np.argsort(keys)
+        self.keys, self.ratios = keys[order], ratios[order]
 
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        self.__dict__ = {name: _in_file(values) for name, values in state.items()}
 
-def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, ratios = table["key"].to_numpy(), table["ratio"].to_numpy().astype(np.float32)
-    order = np.argsort(keys)
-    return keys[order], ratios[order]
+    def look_up(self, wanted: np.ndarray) -> np.ndarray:
+        """The ratio of each wanted key, and NaN for keys that are not in this part."""
+        if not len(self.keys):
+            return np.full(wanted.shape, np.nan, np.float32)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ratios[at], np.float32(np.nan))
 
 
 def _keys(t: Texts) -> np.ndarray:
@@ -164,48 +183,25 @@ def compare_likelihoods(docs: DataFrame, ratios: DataFrame, few: int = FEW_RATIO
     toxic SPAN words (``peak``), over the whole text; the same for words given the word
     before them (``pair_mean``, ``pair_peak``). Texts without words get 0.
 
-    Up to ``few`` ratios are sent to every task. More are joined to the distinct keys
-    of each slice of texts.
+    The ratios are sent in parts of about ``few``, so that the driver holds one part at a time.
     """
-    if ratios.count() > few:
-        return _compare_joined(docs, ratios)
-    shared = docs.sparkSession.sparkContext.broadcast(_sorted(ratios.select("key", "ratio").toArrow()))
+    parts = max(-(-ratios.count() // max(few, SMALLEST_PART)), 1)
+    part_of = F.pmod("key", F.lit(parts))
+    send = docs.sparkSession.sparkContext.broadcast
+    shared = [send(RatioPart(ratios.where(part_of == k).select("key", "ratio").toArrow())) for k in range(parts)]
 
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         t = Texts(batch.column("text"), lower=True)
         t.split_words(BARE)
-        sums = _summed(t.first, np.stack([_look_up(*shared.value, k) for k in _keys(t)]))
-        return pa.record_batch([batch.column("doc_id"), *map(pa.array, sums)], ["doc_id", *MEASURES])
+        keys = _keys(t)
+        part, found = keys % parts, np.empty(keys.shape, np.float32)
+        for k, ratios_of in enumerate(shared):
+            found[part == k] = ratios_of.value.look_up(keys[part == k])
+        return pa.record_batch([batch.column("doc_id"), *map(pa.array, _summed(t.first, found))], ["doc_id", *MEASURES])
 
     return map_texts(texts_of(docs), kernel, COMPARED)
 
 
-def _compare_joined(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    def code(batch: pa.RecordBatch) -> pa.RecordBatch:
-        t = Texts(batch.column("text"), lower=True)
-        t.split_words(BARE)
-        keys, codes = np.unique(_keys(t), return_inverse=True)
-        row = [batch.column("doc_id"), pa.array(t.first.astype(np.int64)), pa.array(keys),
-               pa.array(codes.ravel().astype(np.int32))]
-        return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in row],
-                               ["ids", "first", "keys", "codes"])
-
-    folder = work_dir(docs.sparkSession, "toxicity-slices")
-    (map_texts(texts_of(docs), code, "ids array<long>, first array<long>, keys array<long>, codes array<int>")
-     .withColumn("slice", F.monotonically_increasing_id()).write.parquet(folder))
-    coded = docs.sparkSession.read.parquet(folder)
-    found = (coded.select("slice", F.explode("keys").alias("key")).join(ratios, "key")
-             .groupBy("slice").agg(F.collect_list(F.struct("key", "ratio")).alias("found")))
-
-    def compare(one: pa.Table) -> pa.Table:
-        ids, first, keys, codes, pairs = (one[c].combine_chunks().flatten() for c in ("ids", "first", "keys", "codes", "found"))
-        known = _sorted(pa.table({"key": pairs.field("key"), "ratio": pairs.field("ratio")}))
-        ratio = _look_up(*known, keys.to_numpy())[codes.to_numpy()].reshape(2, -1)
-        return pa.table([ids, *map(pa.array, _summed(first.to_numpy(), ratio))], ["doc_id", *MEASURES])
-
-    return coded.join(found, "slice", "left").groupBy("slice").applyInArrow(compare, COMPARED)
-
-
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights of a logistic regression by Newton steps; the last one is the constant."""
     x = np.column_stack([x, np.ones(len(x))])
