@@ -122,7 +122,7 @@ class Warehouse:
         itself = self.spark.createDataFrame([(None,)], "source_file STRING")
         (source_files.select("source_file").unionByName(itself)
          .select("source_file", F.lit(top).cast("bigint").alias("max_reading_id"), F.lit(is_full).alias("is_full"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path('manifest')}/run={run}"))
+         .repartition(1).write.mode("overwrite").parquet(f"{self.path('manifest')}/run={run}"))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the rows of a table that is not kept by run."""

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sensorlake import schemas as S
@@ -34,6 +36,18 @@ def lines(spark):
     return spark.createDataFrame(LINES, S.LANDED_READINGS)
 
 
+def test_listing_loaded_files_takes_many_tasks(spark):
+    """One file lists them, but what finds them must not run in one task."""
+    def task(batches):
+        for _ in batches:
+            yield pa.record_batch([pa.array([f"task {TaskContext.get().partitionId()}"])], ["source_file"])
+
+    wh = PW.open_warehouse(spark)
+    cur = C.curated_readings(lines(spark), keep_flags=True).withColumn("reading_id", F.lit(1))
+    wh.commit(W.fact_readings(cur), W.dim_date(cur), spark.range(0, 4, 1, 4).mapInArrow(task, "source_file string"), 1, is_full=True)
+    assert {r.source_file for r in wh.manifest().collect()} == {None, *(f"task {k}" for k in range(4))}
+
+
 def test_casts(spark):
     cast = C.cast_readings(lines(spark)).collect()
     assert len(cast) == len(LINES)
