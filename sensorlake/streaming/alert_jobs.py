@@ -93,28 +93,27 @@ def alert_notifications(records: DataFrame, names: DataFrame, path: str, checkpo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tables = BatchTables(batch.sparkSession, path, batch_id)
+        checkpoint_root(batch.sparkSession)
         tables.advance(batch)
         settled = F.coalesce(F.unix_micros("broker_time") < F.lit(tables.slowest(partitions)).cast("long"), F.lit(False))
         columns = [c.split()[0] for c in ALERTS.split(", ")]
         fresh = A.filter_status(_alerts(batch, "first")).where(F.col("sensor_id").isNotNull()).select(*columns)
-        alerts = fresh.unionByName(tables.last("pending", ALERTS)).persist()
-        try:
-            last = tables.last("last", LAST_SENT)
-            events = alerts.select(*key, F.unix_micros("broker_time").alias("time"), F.col("msg_offset").alias("id"))
-            chosen = throttle(events, last, key, pause_seconds).select(F.col("id").alias("msg_offset"), F.col("held").alias("suppressed"), "place")
-            sent = alerts.join(chosen, "msg_offset").join(names, "sensor_id", "left").checkpoint()
-            notification = [c.split()[0] for c in NOTIFICATION.split(", ")]
-            tables.write("sent", sent.where(settled).select(notification))
-            tables.write("next", sent.where(~settled).select(notification))
-            tables.write("pending", alerts.where(~settled))
-            newest = sent.where(settled).select(*key, F.unix_micros("broker_time").alias("time"), F.col("msg_offset").alias("id"), "place").unionByName(
-                last.select(*key, "time", "id", (-F.col("held")).alias("place"))).groupBy(*key).agg(F.max(F.struct("time", "id", "place")).alias("r"))
-            counts = alerts.where(settled).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-            tables.write("last", newest.join(counts, key, "left").select(
-                *key, "r.time", "r.id", (F.coalesce("n", F.lit(0)) - F.col("r.place")).alias("held")))
-            tables.commit(written, ["next", "pending", "last"])
-        finally:
-            alerts.unpersist()
+        # Several steps start from the alerts; none of them may decode the records again.
+        alerts = fresh.unionByName(tables.last("pending", ALERTS)).checkpoint()
+        last = tables.last("last", LAST_SENT)
+        events = alerts.select(*key, F.unix_micros("broker_time").alias("time"), F.col("msg_offset").alias("id"))
+        chosen = throttle(events, last, key, pause_seconds).select(F.col("id").alias("msg_offset"), F.col("held").alias("suppressed"), "place")
+        sent = alerts.join(chosen, "msg_offset").join(names, "sensor_id", "left").checkpoint()
+        notification = [c.split()[0] for c in NOTIFICATION.split(", ")]
+        tables.write("sent", sent.where(settled).select(notification))
+        tables.write("next", sent.where(~settled).select(notification))
+        tables.write("pending", alerts.where(~settled))
+        newest = sent.where(settled).select(*key, F.unix_micros("broker_time").alias("time"), F.col("msg_offset").alias("id"), "place").unionByName(
+            last.select(*key, "time", "id", (-F.col("held")).alias("place"))).groupBy(*key).agg(F.max(F.struct("time", "id", "place")).alias("r"))
+        counts = alerts.where(settled).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        tables.write("last", newest.join(counts, key, "left").select(
+            *key, "r.time", "r.id", (F.coalesce("n", F.lit(0)) - F.col("r.place")).alias("held")))
+        tables.commit(written, ["next", "pending", "last"])
 
     return drain(records.writeStream.foreachBatch(write), checkpoint, timeout)
 

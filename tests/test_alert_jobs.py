@@ -1,7 +1,9 @@
 """Alert episodes and notifications from the stream: equal to plain versions, however the
 records are cut into micro-batches, with partitions that lag behind, and after restarts."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import random
 
@@ -9,6 +11,7 @@ import pytest
 
 from sensorlake import schemas as S
 from sensorlake.plans import streams as P
+from sensorlake.sources.tables import message_stream
 from sensorlake.streaming import alert_jobs as J
 from tests.compare import assert_same_bag
 
@@ -67,6 +70,21 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, seed, batches, res
     assert held.groupBy("batch").count().agg({"count": "min"}).first()[0] < 200  # the state follows what is open
 
 
+def plan_of(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
+def test_alerts_are_decoded_once_per_batch(spark, sf0001, tmp_path, monkeypatch):
+    """What follows starts from alerts that are saved, not from a cache that several steps fill at once."""
+    plans, throttle = [], J.throttle
+    monkeypatch.setattr(J, "throttle", lambda events, *rest: plans.append(plan_of(events)) or throttle(events, *rest))
+    names = spark.createDataFrame([(1, "one", "hall")], "sensor_id long, sensor_name string, location_name string")
+    J.alert_notifications(message_stream(spark, sf0001), names, str(tmp_path / "out"), str(tmp_path / "cp"))
+    assert plans and not any("InMemory" in p or "payload" in p for p in plans)
+
+
 def duck_over(folder):
     import duckdb
     con = duckdb.connect()
