@@ -72,7 +72,8 @@ def compare_models(spark: SparkSession, folder: str, model_path: str | None = No
     root = model_path or work_dir(spark, "compared-models")
     labelled = C.anomaly_label(C.range_anomalies(regression_rows(spark, folder))).withColumn(
         "label", (F.col("anomaly_flag") == R.LABEL_ANOMALY).cast("int"))
-    train, held = M.time_split(labelled.checkpoint(eager=True))
+    # Both parts are saved, or every pass over one would look for the latest date in all rows again.
+    train, held = (part.checkpoint() for part in M.time_split(labelled.checkpoint()))
     commonest = R.LABEL_ANOMALY if (train.agg(F.avg("label")).first()[0] or 0) > 0.5 else R.LABEL_NORMAL
     results = []
     for algo in ("random_forest", "logistic_regression", "boosted_trees"):

@@ -4,6 +4,7 @@ decode back to the curated readings."""
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.ml import models
 from sensorlake.operators.decode import decode_readings
 from sensorlake.plans import curation, modeling
 from tests.compare import assert_same_bag
@@ -28,3 +29,19 @@ def test_published_payloads_decode_to_curated(spark, sf001):
     cur = curation.curated(spark, sf001).select(
         "sensor_id", "temperature", "humidity", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"))
     assert back.exceptAll(cur).isEmpty() and cur.exceptAll(back).isEmpty()
+
+
+def test_compared_models_learn_from_saved_rows(spark, sf0001, monkeypatch, capsys):
+    """A fit passes over its rows many times, so they must not be split by date each time."""
+    class Seen(Exception):
+        pass
+
+    def fit(train, algo):
+        train.explain()
+        raise Seen
+
+    monkeypatch.setattr(models, "fit_anomaly_classifier", fit)
+    with pytest.raises(Seen):
+        modeling.compare_models(spark, sf0001)
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan and "ubquery" not in plan and "Filter" not in plan
