@@ -4,7 +4,7 @@ The pieces lie in a double-array trie over UTF-8 bytes, in which a space stands
 the whitespace marker. Since no piece goes on after a marker that follows other
 text, a document splits into units (spaces and what follows up to the next ones)
 that are encoded on their own. A slice of documents has many units in common: each
-distinct one is matched and solved once, all of them together in numpy.
+distinct one is matched and solved once, many of them together in numpy.
 
 Characters without a piece become byte pieces. So does the marker character itself
 where a text contains it, which makes decoding exact for every text.
@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from sensorlake.llm.texts import Texts, map_texts, texts_of
 
 MARKER = "▁"
+#: Units are solved in blocks of about so many bytes, since each byte begins several pieces
+#: and every one of them takes some hundred bytes of memory.
+BLOCK_BYTES = 1 << 17
 
 
 class Trie:
@@ -103,8 +106,7 @@ class Pieces:
         self.unknown = scores[list(keys.values())].min() - 10  # of each byte without a piece
         self.trie, self.longest = Trie(keys), max(map(len, keys))
         self.sizes = np.array([len(b) for b in self.bytes_of], np.int64)
-        self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
-        self.at = np.cumsum(self.sizes) - self.sizes
+        self.spelled = pa.array(self.bytes_of, pa.large_binary())
 
     def _edges(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, length, piece and score of each piece found in the units;
@@ -177,14 +179,17 @@ class Pieces:
         leads = np.isin(starts, head)
         keys = t.hash_spans(starts, ends) + leads.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)
         _, which, same = np.unique(keys, return_index=True, return_inverse=True)
-        # Lay out the distinct units, those that begin a text with one more space.
-        extra, size = leads[which].astype(np.int64), (ends - starts)[which]
-        sizes = size + extra
-        data = np.full(sizes.sum(), 0x20, np.uint8)
-        to = np.cumsum(sizes) - size
-        within = _within(size)
-        data[np.repeat(to, size) + within] = t.data[np.repeat(starts[which], size) + within]
-        ids, count = self.best_pieces(data, sizes)
+        size = (ends - starts)[which]
+        sizes = size + leads[which]
+        block = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
+        solved = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        for units in np.split(np.arange(len(which)), np.flatnonzero(np.diff(block)) + 1):
+            # Lay out the distinct units, those that begin a text with one more space.
+            data = np.full(sizes[units].sum(), 0x20, np.uint8)
+            to, within = np.cumsum(sizes[units]) - size[units], _within(size[units])
+            data[np.repeat(to, size[units]) + within] = t.data[np.repeat(starts[which[units]], size[units]) + within]
+            solved.append(self.best_pieces(data, sizes[units]))
+        ids, count = map(np.concatenate, zip(*solved))
         of_unit = count[same]
         ids = ids[np.repeat((np.cumsum(count) - count)[same], of_unit) + _within(of_unit)]
         total = np.concatenate([[0], np.cumsum(of_unit)])
@@ -194,7 +199,7 @@ class Pieces:
         """Texts of lists of piece ids, without the space in front."""
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         size = self.sizes[ids]
-        data = self.flat[np.repeat(self.at[ids], size) + _within(size)]
+        data = np.frombuffer(self.spelled.take(pa.array(ids)).buffers()[2] or b"", np.uint8)[:size.sum()]
         count = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
         border = np.concatenate([[0], np.cumsum(size)])[count]
         keep = np.ones(len(data), bool)
