@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Records of a sensor are put in order within cells of this many seconds.
 CELL_SECONDS = 900
+#: About so many records are sorted by one task, so that its memory does not grow with the input.
+TASK_RECORDS = 200_000
 EPISODE = ("sensor_id INT, first_offset BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, readings BIGINT, "
            "max_temperature DOUBLE, min_humidity DOUBLE")
 
@@ -33,13 +35,15 @@ def episodes_so_far(records: DataFrame, carried: DataFrame, settled_before: int
     A sensor's records are first joined to runs within short cells of time. Only the first
     and the last run of a cell can go on in another one, so a sensor with very many records
     spreads over many tasks, and few runs are left to put in order per sensor.
+    The number of tasks follows that of ``records``, which are read twice: keep them cached.
     """
+    tasks = records.count() // TASK_RECORDS + 1
     settled_before = F.lit(settled_before).cast("long")
     pending = F.coalesce(F.unix_micros("event_time") >= settled_before, F.lit(True))
     cell = ["sensor_id", "cell", "pending"]
     order = Window.partitionBy(*cell).orderBy("event_time", "msg_offset")
     timed = records.select("*", pending.alias("pending"), F.floor(F.unix_seconds("event_time") / CELL_SECONDS).alias("cell"))
-    turned = timed.select("*", F.coalesce(F.col("is_alert") != F.lag("is_alert").over(order), F.lit(False)).cast("int").alias("turn"))
+    turned = timed.repartition(tasks, *cell).select("*", F.coalesce(F.col("is_alert") != F.lag("is_alert").over(order), F.lit(False)).cast("int").alias("turn"))
     runs = turned.select("*", F.sum("turn").over(order).alias("run")).groupBy(*cell, "run", "is_alert").agg(
         F.min(F.struct("event_time", "msg_offset")).alias("first"), F.max("event_time").alias("end_time"),
         F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temperature"), F.min("humidity").alias("min_humidity"))
@@ -54,7 +58,7 @@ def episodes_so_far(records: DataFrame, carried: DataFrame, settled_before: int
     gap = F.unix_micros("start_time") - F.unix_micros(F.lag("end_time").over(per_sensor))
     # Only a cell's first run can go on from an earlier one.
     goes_on = F.col("is_alert") & (F.col("run") == 0) & F.lag("is_alert").over(per_sensor) & (gap <= timeout_seconds * 1_000_000)
-    parts = edges.select("*", (~F.coalesce(goes_on, F.lit(False))).cast("int").alias("begins"),
+    parts = edges.repartition(tasks, "sensor_id").select("*", (~F.coalesce(goes_on, F.lit(False))).cast("int").alias("begins"),
                          (~F.col("pending") & F.coalesce(F.lead("pending").over(per_sensor), F.lit(True))).alias("settled_last"))
     parts = parts.select("*", F.sum("begins").over(per_sensor).alias("episode")).where("is_alert")
     whole = parts.groupBy("sensor_id", "episode").agg(

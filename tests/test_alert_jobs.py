@@ -10,6 +10,7 @@ import random
 import pytest
 
 from sensorlake import schemas as S
+from sensorlake.operators import episodes
 from sensorlake.plans import streams as P
 from sensorlake.sources.tables import message_stream
 from sensorlake.streaming import alert_jobs as J
@@ -94,3 +95,17 @@ def duck_over(folder):
                 "NULL::TIMESTAMP AS creation_date, 1::BIGINT AS location_id")
     con.execute("CREATE TABLE locations AS SELECT 1::BIGINT AS location_id, 'hall' AS location_name")
     return con
+
+
+def test_more_records_take_more_tasks(spark, monkeypatch):
+    """Each task sorts about as many records however many there are, so its memory stays the same."""
+    records = spark.range(3000).selectExpr(
+        "CAST(id % 50 AS INT) AS sensor_id", "timestamp_seconds(id * 60) AS event_time", "id AS msg_offset",
+        "id % 7 < 5 AS is_alert", "45D AS temperature", "50D AS humidity")
+    none = spark.createDataFrame([], episodes.EPISODE)
+    whole = episodes.episodes_so_far(records, none, None)
+    monkeypatch.setattr(episodes, "TASK_RECORDS", 100)
+    spread = episodes.episodes_so_far(records, none, None)
+    assert spread.rdd.getNumPartitions() >= 3000 // 100
+    key = lambda r: (r.sensor_id, r.first_offset)
+    assert sorted(spread.collect(), key=key) == sorted(whole.collect(), key=key)
