@@ -14,13 +14,14 @@ ratios are sent to the workers in parts, which keep them in files, and the texts
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.texts import BARE, Texts, map_texts, mix, saved, texts_of
+from sensorlake.llm.texts import BARE, Texts, map_texts, mix, saved, slices, texts_of
 from sensorlake.session import work_dir
 
 #: Words of the spans whose log-likelihood ratio is compared with the whole text's.
@@ -30,7 +31,12 @@ KINDS = ("toxic", "ordinary")
 #: Documents count as toxic from this score.
 TOXIC_FROM = 0.3
 #: Up to so many labels are sent to every task, so that texts stay in place; more are joined.
-FEW_LABELS = 200_000
+#: An executor holds them once for all its tasks.
+FEW_LABELS = 2_000_000
+#: A task that counts pairs of words holds about so many of them before it passes them on.
+HELD_PAIRS = 500_000
+#: One task adds up the pairs of about so many labelled texts.
+TEXTS_PER_TASK = 2_000
 #: Up to so many log ratios are sent to the workers at once; more go in several parts.
 FEW_RATIOS = 2_000_000
 #: A part has room for so many ratios at least, since each one costs a message.
@@ -65,6 +71,23 @@ def _pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
                            ["before", "word", "toxic", "ordinary"])
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of a whole partition. They are added up over several slices, but not over
+    all, so that memory does not follow the partition; a pair can come more than once."""
+    def added_up() -> Iterator[pa.RecordBatch]:
+        counts = pa.Table.from_batches(held).group_by(["before", "word"], use_threads=False)
+        yield from counts.aggregate([(k, "sum") for k in KINDS]).rename_columns(["before", "word", *KINDS]).to_batches(1 << 16)
+
+    held: list[pa.RecordBatch] = []
+    for part in (part for batch in batches for part in slices(batch)):
+        held.append(_pairs(part))
+        if sum(map(len, held)) >= HELD_PAIRS:
+            yield from added_up()
+            held = []
+    if held:
+        yield from added_up()
+
+
 def _discounts(counts: DataFrame) -> dict[str, list[float]]:
     """For each class, what to take from counts of 1, of 2 and of more, by how many counts of
     1 to 4 there are. Without any, the estimate is as if there were one of each."""
@@ -90,9 +113,13 @@ def log_ratios(docs: DataFrame, labels: DataFrame, least_seen: int = LEAST_SEEN)
     that neither class has ``least_seen`` times are left out.
     """
     labels = labels.select("doc_id", "toxic")
-    known = texts_of(docs).join(F.broadcast(labels) if labels.count() <= FEW_LABELS else labels, "doc_id").select("text", "toxic")
+    n_labels = labels.count()
+    known = texts_of(docs).join(F.broadcast(labels) if n_labels <= FEW_LABELS else labels, "doc_id").select("text", "toxic")
     folder = work_dir(docs.sparkSession, "toxicity-pairs")
-    (map_texts(known, _pairs, "before long, word long, toxic long, ordinary long")
+    # Dealt out before they are grouped: most pairs of a partition differ, so a table of them would
+    # save little there and grow with the partition.
+    (known.mapInArrow(_count_pairs, "before long, word long, toxic long, ordinary long")
+     .repartition(max(-(-n_labels // TEXTS_PER_TASK), 1), "before", "word")
      .groupBy("before", "word").agg(*(F.sum(k).alias(k) for k in KINDS)).write.parquet(folder))
     pairs = docs.sparkSession.read.parquet(folder)
     words = saved(pairs.groupBy("word").agg(*(F.sum((F.col(k) > 0).cast("long")).alias(k) for k in KINDS)))
